@@ -88,12 +88,18 @@ def numbered_log_rows(
 
 
 class AuditLog:
-    """The ``logs`` table of a warehouse."""
+    """The ``logs`` table of a warehouse, written by one job at a time.
+
+    Entries written by the job itself are few and known on the driver, so they are
+    validated there and appended as one small file per call; the largest id is read
+    once and then counted forward.
+    """
 
     def __init__(self, warehouse: Warehouse, user: str | None = None, clock=job_clock):
         self.wh = warehouse
         self.user = user
         self.clock = clock
+        self._last_id: int | None = None
         warehouse.ensure(LOGS)
 
     @property
@@ -103,21 +109,21 @@ class AuditLog:
     def table(self) -> DataFrame:
         return self.wh.table(LOGS.name)
 
-    def write(self, entries: list[tuple[str, str, str]]) -> None:
+    def write(self, entries: list[tuple[str, str | None, str]]) -> None:
         """Append ``(type, message, location)`` entries in order, normalised as events."""
-        schema = "request_id bigint, log_type string, log_msg string, log_location string"
-        rows = [(i + 1, t, m, loc) for i, (t, m, loc) in enumerate(entries)]
-        events = self.spark.createDataFrame(rows, schema)
-        classified = classify_requests(events)
-        bad = classified.where(F.col("reasons").isNotNull()).count()
-        if bad:
-            raise ValueError(f"{bad} invalid log entries")
-        base = max_log_id(self.table())
+        rows = []
+        if self._last_id is None:
+            self._last_id = max_log_id(self.table())
+        now = self.clock()
         user = self.user if self.user is not None else self.spark.sparkContext.sparkUser()
-        out = normalise(classified.drop("reasons"), self.clock(), user).withColumn(
-            "log_id", F.lit(base) + F.col("request_id")
-        )
-        self.wh.append(LOGS, out)
+        for log_type, message, location in entries:
+            kind = (log_type or "").upper()
+            if kind not in LOG_TYPES or location is None:
+                raise ValueError(f"invalid log entry: {(log_type, message, location)!r}")
+            self._last_id += 1
+            msg = EMPTY_MESSAGE if message is None else message
+            rows.append((self._last_id, now, kind, msg, location.lower(), kind == "ERROR", user))
+        self.wh.append_rows(LOGS, rows)
 
     def info(self, location: str, *messages: str) -> None:
         self.write([("INFO", m, location) for m in messages])

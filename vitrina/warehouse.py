@@ -45,6 +45,18 @@ def _lit(value: str) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _sql_value(value, dtype: str) -> str:
+    if value is None:
+        return f"CAST(NULL AS {dtype})"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, int):
+        return f"CAST({value} AS {dtype})"
+    if dtype == "timestamp_ntz":
+        return f"TIMESTAMP_NTZ {_lit(value.isoformat(sep=' '))}"
+    return _lit(value)
+
+
 class Warehouse:
     """A Spark database whose tables live under one root folder on shared storage."""
 
@@ -59,7 +71,7 @@ class Warehouse:
         return f"{self.database}.{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
@@ -98,7 +110,13 @@ class Warehouse:
         return WriteStats(int(got.get("rows", 0)), sorted(got.get("parts", []) or []), path)
 
     def write_empty(self, spec: TableSpec, path: str) -> None:
-        self.spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(path)
+        """An empty version: a new folder with no data files (reads as no rows)."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(folder):
+            raise FileExistsError(path)
+        fs.mkdirs(folder)
 
     # -- publishing ------------------------------------------------------------------
     def publish(self, spec: TableSpec, location: str, table: str | None = None) -> None:
@@ -127,8 +145,8 @@ class Warehouse:
         if self.exists(table):
             return
         path = self.new_path(table)
-        if spec.partition_by is None:
-            self.write_empty(spec, path)
+        data_cols = TableSpec(spec.name, tuple(c for c in spec.columns if c.name != spec.partition_by))
+        self.write_empty(data_cols, path)
         self.publish(spec, path, table)
 
     def replace(
@@ -193,6 +211,15 @@ class Warehouse:
                 return r[1]
         raise KeyError(f"no location for {table}")
 
+    def append_rows(self, spec: TableSpec, rows: list[tuple], table: str | None = None) -> None:
+        """Append a few driver-side rows (such as log entries) with ``INSERT INTO ... VALUES``."""
+        table = table or spec.name
+        self.ensure(spec, table)
+        values = ", ".join(
+            "(" + ", ".join(_sql_value(v, c.dtype) for v, c in zip(r, spec.columns)) + ")" for r in rows
+        )
+        self.spark.sql(f"INSERT INTO {_q(self.name(table))} VALUES {values}")
+
     def view(self, name: str, select_sql: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {_q(self.name(name))} AS {select_sql}")
 
