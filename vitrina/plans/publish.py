@@ -69,6 +69,38 @@ def publish_mart(wh: Warehouse, log: AuditLog, month: str, mart: DataFrame, with
     return stats.rows
 
 
+def publish_marts(wh: Warehouse, log: AuditLog, months: list[str], marts_df: DataFrame) -> dict[str, int]:
+    """Publish several months' marts (with a ``month`` column) from one write.
+
+    The rows are written once, partitioned by month, and each month's folder becomes
+    its own ``plan_fact_<month>`` table; a month without rows gets an empty version.
+    """
+    for m in months:
+        log.info(f"plan_fact_mart:{m}", f"start building plan_fact_{m}")
+    stats = wh.write_version("plan_fact_months", marts_df.select("month", *MART_COLUMNS), "month")
+    counts = {}
+    per_month = {r[0]: r[1] for r in wh.spark.read.parquet(stats.path).groupBy("month").count().collect()} if stats.rows else {}
+    for m in months:
+        spec = mart_spec(m)
+        folder = f"{stats.path}/month={m}"
+        if m not in stats.partitions:
+            folder = wh.new_path(spec.name)
+            wh.write_empty(spec, folder)
+        wh.publish(spec, folder)
+        counts[m] = int(per_month.get(m, 0))
+    log.write(
+        [
+            entry
+            for m in months
+            for entry in (
+                ("INFO", f"plan_fact_{m} rows: {counts[m]}", f"plan_fact_mart:{m}"),
+                ("INFO", f"end building plan_fact_{m}", f"plan_fact_mart:{m}"),
+            )
+        ]
+    )
+    return counts
+
+
 def bind_report_view(wh: Warehouse, month: str) -> None:
     for dim in ("region", "chanel", "product", "price"):
         if not wh.exists(dim):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitrina.audit import AuditLog
 from vitrina.functions.months import month_first_day, months_between_keys, shift_months
 from vitrina.plans import loads, marts
-from vitrina.plans.publish import REPORT_VIEW, bind_report_view, mart_spec, publish_mart
+from vitrina.plans.publish import REPORT_VIEW, bind_report_view, mart_spec, publish_mart, publish_marts
 from vitrina.specs import DIMENSIONS
 from vitrina.warehouse import Warehouse
 
@@ -64,25 +64,30 @@ def mart_backfill(
     """Reload the dimensions, load each month of both facts by partition, then build
     the plan-fact mart of every month; returns the marts tagged with their month.
 
-    The month loads go partition by partition (one per table and month), all
-    before any mart. Months whose mart table already exists are not rebuilt, so a
-    rerun after a stop finishes only the missing months; the partition loads replace
-    whole partitions and never duplicate rows. The view ends bound to the last month.
+    Each fact table is read once for the whole window and written once; every month
+    then becomes its own partition of the table (one partition load per table and
+    month, all before any mart). The marts of all months missing so far are computed
+    in one pass, with the month as one more grouping key, and written once; each
+    month's folder is published as ``plan_fact_<month>``. A rerun after a stop
+    rebuilds only the months without a mart table, and the partition loads replace
+    whole partitions, so nothing is duplicated. The view ends bound to the last month.
     """
-    months = months_between_keys(first_month, shift_months(month_first_day(last_month), 1))
+    first = month_first_day(first_month)
+    end = shift_months(month_first_day(last_month), 1)
+    months = months_between_keys(first, end)
     log.info("backfill", f"start backfill {months[0]}..{months[-1]}")
     load_dimensions(wh, log, dim_lines)
-    for month in months:
-        first = month_first_day(month)
-        nxt = shift_months(first, 1)
-        loads.replace_months(wh, log, loads.SALES_TABLE, sales, first, nxt)
-        loads.replace_months(wh, log, loads.PLAN_TABLE, plan, first, nxt)
-    for month in months:
-        if not wh.exists(mart_spec(month).name):
-            build_month(wh, log, month, with_view=False)
+    loads.replace_months(wh, log, loads.SALES_TABLE, sales, first, end)
+    loads.replace_months(wh, log, loads.PLAN_TABLE, plan, first, end)
+    missing = [m for m in months if not wh.exists(mart_spec(m).name)]
+    if missing:
+        built = marts.plan_fact_months(
+            wh.table("sales").drop("part_id"), wh.table("plan").drop("part_id"), wh.table("product"), missing
+        )
+        publish_marts(wh, log, missing, built)
     bind_report_view(wh, months[-1])
     log.info("backfill", f"end backfill {months[0]}..{months[-1]}")
-    tagged = [wh.table(mart_spec(m).name).select(F.lit(m).alias("month"), "*") for m in months]
+    tagged = [wh.table(mart_spec(m).name).select(F.lit(m).alias("month"), *marts.MART_COLUMNS) for m in months]
     out = tagged[0]
     for t in tagged[1:]:
         out = out.unionByName(t)
