@@ -131,3 +131,17 @@ def test_any_year_takes_one_month(spark):
     s, p, pr = frames(spark, [], [], PRODUCTS)
     with pytest.raises(ValueError):
         marts.plan_fact_months(s, p, pr, ["202101", "202102"], any_year=True)
+
+
+def test_approximate_receipt_counts_stay_within_bounds(spark, data_dir):
+    s = spark.read.parquet(str(data_dir / "sf0.01" / "receipt_lines.parquet"))
+    keys = ["region", "material", "distr_chan"]
+    a = marts.sales_trailing_mart(s, "202108", approx=True).alias("a")
+    e = marts.sales_trailing_mart(s, "202108").alias("e")
+    cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"e.{k}")) for k in keys]
+    got = a.join(e, cond, "full_outer").select(
+        F.col("a.chk_cnt").alias("x"), F.col("e.chk_cnt").alias("y"), F.col("a.qnt").eqNullSafe(F.col("e.qnt")).alias("q")
+    ).collect()
+    assert all(r.x is not None and r.y is not None and r.q for r in got)
+    assert all(abs(r.x - r.y) <= max(0.15 * r.y, 2) for r in got)
+    assert sum(abs(r.x - r.y) <= 0.05 * r.y for r in got) >= 0.99 * len(got)

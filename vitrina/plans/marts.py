@@ -281,12 +281,18 @@ def _trailing_aggs(approx: bool, rsd: float):
     return [F.sum("quantity").alias("qnt"), distinct]
 
 
-def sales_trailing_mart(sales: DataFrame, month: str, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+# Relative standard deviation of the approximate receipt count: 4,096 registers per
+# group, about 3 KB of sketch, and a standard error near 1.6%.
+APPROX_RSD = 0.02
+
+
+def sales_trailing_mart(sales: DataFrame, month: str, approx: bool = False, rsd: float = APPROX_RSD) -> DataFrame:
     """Quantity and distinct receipts per (region, material, channel) over the three
     months before ``month``, day one of ``month`` included. No product join.
 
     ``approx`` swaps the exact distinct count (a second aggregation level keyed by
-    receipt) for a HyperLogLog++ sketch merged map-side, for very large tables.
+    receipt, whose shuffle grows with the number of receipts) for a HyperLogLog++
+    sketch per group merged map-side, whose shuffle grows only with the groups.
     """
     return (
         sales.where(trailing_window(F.col("date"), month))
