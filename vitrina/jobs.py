@@ -41,10 +41,10 @@ ANY_YEAR_MONTH = "202101"
 YEAR_START, YEAR_END = dt.date(2021, 1, 1), dt.date(2022, 1, 1)
 
 
-def new_warehouse(spark: SparkSession, label: str) -> tuple[Warehouse, AuditLog]:
+def new_warehouse(spark: SparkSession, label: str, with_log: bool = True) -> tuple[Warehouse, AuditLog | None]:
     """A fresh warehouse for one run, with its audit log."""
     wh = Warehouse(spark, fresh_dir(spark, label), f"vitrina_{uuid.uuid4().hex[:10]}")
-    return wh, AuditLog(wh)
+    return wh, (AuditLog(wh) if with_log else None)
 
 
 def _src(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -443,4 +443,69 @@ def mart_backfill(spark: SparkSession, source_dir: str, first: str = "202101", l
     )
 
 
+# -- streams --------------------------------------------------------------------------
+def _stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    from vitrina.streaming.sources import stream_files
+
+    schema = _src(spark, source_dir, name).schema
+    return stream_files(spark, source_dir, schema, file_glob=f"{name}.parquet")
+
+
+def _await(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def sales_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest arriving receipt lines continuously (here: until the stream is drained)."""
+    from vitrina.streaming.ingest import read_ingested, start_ingest
+
+    base = fresh_dir(spark, "sales_stream_ingest")
+    table, rejects = f"{base}/sales", f"{base}/sales_rejects"
+    _await(start_ingest(_stream(spark, source_dir, "receipt_lines"), table, rejects, f"{base}/checkpoints"))
+    return read_ingested(spark, table)
+
+
+def plan_fact_mart_stream(spark: SparkSession, source_dir: str, month: str = MART_MONTH) -> DataFrame:
+    """Keep the month's mart current from streams of sales and plan rows."""
+    from vitrina.streaming.mart import start_mart_stream
+
+    wh, _ = new_warehouse(spark, "plan_fact_mart_stream")
+    query = start_mart_stream(
+        wh,
+        _stream(spark, source_dir, "receipt_lines").select(*SALES.names),
+        _stream(spark, source_dir, "sales_plan"),
+        _src(spark, source_dir, "product_dict"),
+        month,
+        f"{wh.root}/checkpoints/mart",
+    )
+    _await([query])
+    return wh.table(f"plan_fact_{month}")
+
+
+def audit_log_stream_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append arriving log events to the audit log continuously; return the new rows."""
+    from vitrina.streaming.audit import start_audit_stream, streamed_rows
+
+    wh, _ = new_warehouse(spark, "audit_log_stream", with_log=False)
+    query = start_audit_stream(
+        wh, _stream(spark, source_dir, "audit_requests"), _src(spark, source_dir, "audit_log"), f"{wh.root}/checkpoints/audit"
+    )
+    _await([query])
+    return streamed_rows(wh)
+
+
+def sales_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the sales table, then apply the stream of new and corrected lines by key."""
+    from vitrina.streaming.upsert import start_upsert_stream
+
+    wh, log = new_warehouse(spark, "sales_stream_upsert")
+    loads.load_sales_full(wh, log, _sales(spark, source_dir))
+    query = start_upsert_stream(wh, _stream(spark, source_dir, "receipt_line_delta"), f"{wh.root}/checkpoints/upsert")
+    _await([query])
+    return wh.table("sales")
+
+
 __all__ = [n for n in dir() if not n.startswith("_")] + ["_lit", "_q", "read_records"]
