@@ -12,10 +12,15 @@ def stream_files(
     schema: T.StructType,
     file_glob: str | None = None,
     files_per_batch: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream (optionally only names
-    matching ``file_glob``); each micro-batch takes up to ``files_per_batch`` files."""
+    matching ``file_glob``); each micro-batch takes up to ``files_per_batch`` files.
+    ``recursive`` also picks up files inside sub-folders, for deliveries that arrive
+    as one folder per batch."""
     reader = spark.readStream.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
