@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vitrina.audit import AuditLog
 from vitrina.functions.months import month_first_day, months_between_keys, shift_months
+from vitrina.operators.joins import broadcast_if_small
 from vitrina.operators.layout import DEFAULT_PART, RangeSpec, route_by_list
 from vitrina.operators.quality import rule_reasons
 from vitrina.sources.delimited import parse_records
@@ -38,6 +39,7 @@ SALES_TABLE = SALES.with_partition()
 PLAN_TABLE = PLAN.with_partition()
 PRICE_TABLE = PRICE.with_partition()
 DEFAULT_REJECT_LIMIT = 10
+UPSERT_KEYS_BROADCAST_MAX = 5_000_000
 
 
 class LoadRejected(RuntimeError):
@@ -211,7 +213,9 @@ def upsert(
     if staged is None:
         return wh.table(spec.name).count()
     staged = staged.select(*base.names, F.col("part_id").cast("string"))
-    keys = staged.select(*key).distinct()
+    # The batch's keys meet the table twice (which months lose rows, which rows stay);
+    # broadcast them when their count is proven small, else both joins shuffle.
+    keys = broadcast_if_small(staged.select(*key).distinct(), UPSERT_KEYS_BROADCAST_MAX)
     table = wh.table(spec.name)
     losing = [r[0] for r in table.join(keys, key, "left_semi").select("part_id").distinct().collect()]
     touched = sorted(set(losing) | set(got.get("parts") or []))

@@ -4,6 +4,7 @@ and INFO log rows around each build."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitrina.audit import AuditLog
 from vitrina.plans.marts import MART_COLUMNS, REPORT_COLUMNS
@@ -79,7 +80,10 @@ def publish_marts(wh: Warehouse, log: AuditLog, months: list[str], marts_df: Dat
         log.info(f"plan_fact_mart:{m}", f"start building plan_fact_{m}")
     stats = wh.write_version("plan_fact_months", marts_df.select("month", *MART_COLUMNS), "month")
     counts = {}
-    per_month = {r[0]: r[1] for r in wh.spark.read.parquet(stats.path).groupBy("month").count().collect()} if stats.rows else {}
+    per_month = {}
+    if stats.rows:
+        written = wh.spark.read.parquet(stats.path).groupBy(F.col("month").cast("string")).count().collect()
+        per_month = {r[0]: r[1] for r in written}
     for m in months:
         spec = mart_spec(m)
         folder = f"{stats.path}/month={m}"
