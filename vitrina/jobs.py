@@ -128,6 +128,16 @@ def plan_fact_full_reconcile(spark: SparkSession, source_dir: str, month: str =
     )
 
 
+def plan_fact_year(spark: SparkSession, source_dir: str, first: str = "202101", last: str = "202112") -> DataFrame:
+    """The plan-fact mart of every month from ``first`` to ``last`` in one pass, tagged with its month."""
+    from vitrina.functions.months import month_first_day, months_between_keys, shift_months
+
+    months = months_between_keys(month_first_day(first), shift_months(month_first_day(last), 1))
+    return marts.plan_fact_months(
+        _sales(spark, source_dir), _src(spark, source_dir, "sales_plan"), _src(spark, source_dir, "product_dict"), months
+    )
+
+
 def sales_trailing_mart(spark: SparkSession, source_dir: str, month: str = TRAILING_MONTH) -> DataFrame:
     """Build and publish the trailing three-month mart (table ``mart``)."""
     wh, log = new_warehouse(spark, "sales_trailing_mart")
@@ -204,6 +214,19 @@ def price_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+def price_csv_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the price table as delimited text and read the files back with the
+    delimited reader; the rows equal the price table's (empty text stays distinct
+    from NULL)."""
+    path = fresh_dir(spark, "price_csv_reload")
+    write_records(_src(spark, source_dir, "price_dict"), PRICE, path)
+    parsed = read_records(spark, path, PRICE, header=False)
+    bad = parsed.where(F.col("reasons").isNotNull()).count()
+    if bad:
+        raise ValueError(f"{bad} exported lines do not read back")
+    return parsed.select(*PRICE.names)
+
+
 def _dim_load(spark, source_dir, spec, file_name):
     wh, log = new_warehouse(spark, f"{spec.name}_csv_load")
     lines = loads.file_lines(_src(spark, source_dir, "dim_csv_lines"), file_name)
