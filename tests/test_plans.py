@@ -66,3 +66,14 @@ def test_partition_scan_prunes_partitions(spark, data_dir):
 def test_no_python_evaluation(spark, data_dir, name):
     plan = executed_plan(getattr(jobs, name)(spark, str(data_dir / "sf0.001")))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_mart_over_loaded_sales_reads_one_partition(spark, data_dir, warehouse):
+    from vitrina.plans import loads
+
+    wh, log = warehouse
+    loads.load_sales_full(wh, log, source(spark, data_dir, "receipt_lines"))
+    rows = loads.month_rows(wh, "sales", ["202105"])
+    plan = executed_plan(rows)
+    assert re.search(r"PartitionFilters: \[[^\]]*part_id[^\]]*202105", plan)
+    assert loads.partitions_for_months(loads.fact_partitions(), ["202105", "202201"]) == ["202105", "def"]

@@ -67,6 +67,26 @@ def declared_partitions(wh: Warehouse, table: str) -> RangeSpec:
     return fact_partitions()
 
 
+def partitions_for_months(declared: RangeSpec, months: list[str]) -> list[str]:
+    """Partitions that can hold rows dated in ``months``: the declared month
+    partitions among them, plus the default when some month is not declared."""
+    names = {n for n, _, _ in declared.ranges}
+    parts = sorted(set(months) & names)
+    if declared.default and any(m not in names for m in months):
+        parts.append(declared.default)
+    return parts
+
+
+def month_rows(wh: Warehouse, table: str, months: list[str]) -> DataFrame:
+    """A fact table restricted, by partition pruning, to the partitions of ``months``.
+
+    A date filter alone cannot prune the derived month partitions, so the partition
+    filter is added explicitly; the date filter of the mart still applies inside.
+    """
+    parts = partitions_for_months(declared_partitions(wh, table), months)
+    return wh.table(table).where(F.col("part_id").isin(parts)).drop("part_id")
+
+
 def declare_partitions(wh: Warehouse, table: str, parts: RangeSpec) -> None:
     wh.spark.sql(
         f"ALTER TABLE {_q(wh.name(table))} SET TBLPROPERTIES ({_lit(PARTS_PROPERTY)} = {_lit(parts.to_json())})"

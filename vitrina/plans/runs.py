@@ -29,7 +29,7 @@ def load_dimensions(wh: Warehouse, log: AuditLog, dim_lines: DataFrame) -> dict[
 def build_month(wh: Warehouse, log: AuditLog, month: str, with_view: bool = True) -> int:
     """Build ``plan_fact_<month>`` over the loaded sales, plan and product tables."""
     mart = marts.plan_fact_mart(
-        wh.table("sales").drop("part_id"), wh.table("plan").drop("part_id"), wh.table("product"), month
+        loads.month_rows(wh, "sales", [month]), loads.month_rows(wh, "plan", [month]), wh.table("product"), month
     )
     return publish_mart(wh, log, month, mart, with_view=with_view)
 
@@ -82,7 +82,7 @@ def mart_backfill(
     missing = [m for m in months if not wh.exists(mart_spec(m).name)]
     if missing:
         built = marts.plan_fact_months(
-            wh.table("sales").drop("part_id"), wh.table("plan").drop("part_id"), wh.table("product"), missing
+            loads.month_rows(wh, "sales", missing), loads.month_rows(wh, "plan", missing), wh.table("product"), missing
         )
         publish_marts(wh, log, missing, built)
     bind_report_view(wh, months[-1])
