@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from vitrina.audit import AuditLog, numbered_log_rows
 from vitrina.jobs import split_default_partition

@@ -1,8 +1,5 @@
 """Streaming jobs: results independent of the split into batches and of restarts."""
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import functions as F
 
 from compare import diff

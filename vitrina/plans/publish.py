@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.audit import AuditLog
-from vitrina.plans.marts import MART_COLUMNS, REPORT_COLUMNS
+from vitrina.plans.marts import MART_COLUMNS
 from vitrina.specs import Column, TableSpec
 from vitrina.warehouse import Warehouse
 
@@ -119,5 +119,3 @@ def publish_trailing(wh: Warehouse, log: AuditLog, month: str, mart: DataFrame)
     log.info(location, f"mart rows: {stats.rows}", f"end building mart for {month}")
     return stats.rows
 
-
-__all__ = ["REPORT_COLUMNS", "publish_mart", "publish_trailing", "mart_spec", "report_sql"]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,10 +90,3 @@ def mart_backfill(
     for t in tagged[1:]:
         out = out.unionByName(t)
     return out
-
-
-def plan_fact_by_month(sales: DataFrame, plan: DataFrame, product: DataFrame, months: list[str]) -> list[DataFrame]:
-    return [marts.plan_fact_mart(sales, plan, product, m).select(F.lit(m).alias("month"), "*") for m in months]
-
-
-__all__ = ["warehouse_refresh", "mart_backfill", "load_dimensions", "build_month", "dt"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators.layout import random_shard
 from vitrina.specs import Column, TableSpec
-from vitrina.warehouse import Warehouse, _lit, _q
+from vitrina.warehouse import Warehouse, _q
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -90,5 +90,3 @@ def _exists_folder(wh: Warehouse, folder: str) -> bool:
     fs = path.getFileSystem(wh.spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(path))
 
-
-__all__ = ["SERVING", "publish_serving", "publish_shards", "serving_rows", "_lit"]
