@@ -122,3 +122,36 @@ def unmatched_codes(lines: DataFrame, dim: DataFrame, code: str, dim_code: str,
     keys = dim.select(F.col(dim_code).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     cand = per_code.withColumn("_k", code_as_int(F.col(code)))
     return cand.join(keys, "_k", "left_anti").select(code, "line_count", "qty")
+
+
+def fill_omitted(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
+    """Add each column the input lacks with its default; a column that is present
+    keeps its values, NULLs included (a default fills only what was omitted)."""
+    out = df
+    for name, value in defaults.items():
+        if name not in df.columns:
+            out = out.withColumn(name, value)
+    return out
+
+
+def conform(df: DataFrame, spec: TableSpec, out: str = "reasons") -> DataFrame:
+    """Coerce columns to the declared types and flag what does not fit.
+
+    A non-NULL value whose conversion fails (bad text, numeric overflow, too many
+    decimal places for a decimal) becomes NULL and is reported as ``<col>:type``;
+    text longer than its limit is reported as ``<col>:length``. Missing columns are
+    an error: use ``fill_omitted`` first.
+    """
+    cols, checks = [], []
+    for c in spec.columns:
+        src = F.col(c.name)
+        converted = src if df.schema[c.name].dataType.simpleString() == c.dtype else src.try_cast(c.dtype)
+        if c.dtype.startswith("decimal"):
+            exact = src.cast("string").try_cast(c.dtype)
+            converted = F.when(exact.cast("string").try_cast("double") == src.try_cast("double"), exact)
+        checks.append(F.when(src.isNotNull() & converted.isNull(), F.lit(f"{c.name}:type")))
+        if c.max_len is not None:
+            checks.append(F.when(F.char_length(converted) > c.max_len, F.lit(f"{c.name}:length")))
+        cols.append(converted.alias(c.name))
+    reasons = F.concat_ws(",", *checks)
+    return df.select(*cols, F.when(reasons != "", reasons).alias(out))

@@ -55,6 +55,15 @@ def report_sql(wh: Warehouse, month: str, price_by_channel: bool = False) -> str
     )
 
 
+def ordered_mart(mart: DataFrame) -> DataFrame:
+    """Mart rows ordered by region, direction and channel (NULLs last) for storage.
+
+    A mart has one row per plan group, so this global sort is a small range shuffle.
+    """
+    keys = [F.asc_nulls_last(c) for c in ("region", "matdirec", "distr_chan")]
+    return mart.select(*MART_COLUMNS).orderBy(*keys)
+
+
 def publish_mart(wh: Warehouse, log: AuditLog, month: str, mart: DataFrame, with_view: bool = True) -> int:
     """Replace ``plan_fact_<month>`` with ``mart``, log start/count/end, rebind the view.
 
@@ -63,7 +72,7 @@ def publish_mart(wh: Warehouse, log: AuditLog, month: str, mart: DataFrame, with
     """
     location = f"plan_fact_mart:{month}"
     log.info(location, f"start building plan_fact_{month}")
-    stats = wh.replace(mart_spec(month), mart.select(*MART_COLUMNS))
+    stats = wh.replace(mart_spec(month), ordered_mart(mart))
     log.info(location, f"plan_fact_{month} rows: {stats.rows}", f"end building plan_fact_{month}")
     if with_view:
         bind_report_view(wh, month)
