@@ -57,9 +57,11 @@ def test_percent_is_exact_and_rounds_half_away_from_zero(spark):
 
 
 def test_code_as_int_is_strict(spark):
-    df = spark.createDataFrame([(" 0123 ",), ("12a",), ("1.5",), ("N/A",), ("",), (None,), ("99999999999",), ("-4",)], "c string")
+    df = spark.createDataFrame(
+        [(" 0123 ",), ("12a",), ("1.5",), ("N/A",), ("",), (None,), ("99999999999",), ("-4",), ("12\n",), ("\t7",)], "c string"
+    )
     got = [r[0] for r in df.select(code_as_int("c")).collect()]
-    assert got == [123, None, None, None, None, None, None, -4]
+    assert got == [123, None, None, None, None, None, None, -4, None, None]
 
 
 def test_month_helpers():

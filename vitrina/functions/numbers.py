@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-SIGNED_DIGITS = r"^-?[0-9]+$"
+# "\z" is the true end of input ("$" would also accept a trailing line break).
+INT_TEXT = r"^[+-]?[0-9]+\z"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
 
 
 def _c(col: Column | str) -> Column:

@@ -43,7 +43,7 @@ def report_sql(wh: Warehouse, month: str, price_by_channel: bool = False) -> str
     """SQL of the reporting view over one month's mart (same joins as ``plan_fact_report``)."""
     mart = wh.name(f"plan_fact_{month}")
     channel_key = " AND pr.distr_chan = m.distr_chan" if price_by_channel else ""
-    code = "CASE WHEN trim(m.top_material) RLIKE '^[+-]?[0-9]+$' THEN try_cast(trim(m.top_material) AS INT) END"
+    code = "CASE WHEN trim(m.top_material) RLIKE '^[+-]?[0-9]+\\\\z' THEN try_cast(trim(m.top_material) AS INT) END"
     return (
         "SELECT m.region, r.txt AS region_name, m.matdirec, m.distr_chan, c.txtsh AS channel_name, "
         "m.pct_achieved, m.top_material, p.brand AS top_brand, p.txt AS top_name, pr.price AS top_price "
