@@ -180,3 +180,14 @@ def test_audit_log_rejects_bad_entries(spark, warehouse):
     with pytest.raises(ValueError):
         log.write([("warn", "x", "there")])
     assert [(r.log_type, r.log_msg, r.log_location) for r in log.table().collect()] == [("INFO", "empty", "here")]
+
+
+def test_month_window_load_is_idempotent(spark, warehouse, data_dir):
+    wh, log = warehouse
+    plan = spark.read.parquet(str(data_dir / "odd" / "sales_plan.parquet"))
+    first = loads.replace_months(wh, log, loads.PLAN_TABLE, plan, D(2021, 1, 1), D(2021, 8, 1))
+    before = content(wh.table("plan"))
+    second = loads.replace_months(wh, log, loads.PLAN_TABLE, plan, D(2021, 1, 1), D(2021, 8, 1))
+    assert first == second == len(before)
+    assert content(wh.table("plan")) == before
+    assert {r.part_id for r in wh.table("plan").collect()} <= {f"2021{m:02d}" for m in range(1, 8)}
