@@ -191,3 +191,43 @@ def test_month_window_load_is_idempotent(spark, warehouse, data_dir):
     assert first == second == len(before)
     assert content(wh.table("plan")) == before
     assert {r.part_id for r in wh.table("plan").collect()} <= {f"2021{m:02d}" for m in range(1, 8)}
+
+
+def test_bucketed_sales_upsert_matches_and_skips_table_shuffle(spark, warehouse, data_dir):
+    from compare import diff
+
+    wh, log = warehouse
+    d = data_dir / "sf0.001"
+    lines = spark.read.parquet(str(d / "receipt_lines.parquet"))
+    delta = spark.read.parquet(str(d / "receipt_line_delta.parquet"))
+    key = ["check_nm", "check_pos"]
+    spec = loads.SALES_TABLE.bucketed(8, tuple(key))
+    loads.replace_validated(wh, log, spec, lines, loads.route_fact_month)
+    table = wh.table("sales")
+    batch_keys = delta.select(*key).distinct()
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k in settings:
+            spark.conf.set(k, "-1")
+        joined = table.join(batch_keys, key, "left_anti")
+        joined.collect()
+        final = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        for k, v in saved.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    table_scan = next(line for line in final.splitlines() if "FileScan" in line and ".sales[" in line)
+    assert "Bucketed: true" in table_scan
+    assert final.count("Exchange hashpartitioning") == 1
+    loads.upsert(wh, log, spec, delta, key)
+    got = [tuple(r) for r in wh.table("sales").collect()]
+    wh2, log2 = jobs_warehouse(spark)
+    loads.load_sales_full(wh2, log2, lines)
+    loads.upsert(wh2, log2, loads.SALES_TABLE, delta, key)
+    assert not diff(got, [tuple(r) for r in wh2.table("sales").collect()])
+
+
+def jobs_warehouse(spark):
+    from vitrina import jobs
+
+    return jobs.new_warehouse(spark, "test-plain")

@@ -111,10 +111,7 @@ def _write_classified(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> tuple[
     if part:
         aggs.append(F.collect_set(F.when(ok, F.col(part))).alias("parts"))
     out = rows.withColumn("is_valid", ok).observe(obs, *aggs)
-    writer = out.write.mode("errorifexists").option("compression", "zstd").option(
-        "parquet.compression.codec.zstd.level", "1"
-    )
-    writer.partitionBy("is_valid", *([part] if part else [])).parquet(path)
+    wh.write_files(out, path, ["is_valid", *([part] if part else [])], "zstd", spec.bucket_by, spec.buckets)
     return path, obs.get
 
 
@@ -241,7 +238,9 @@ def upsert(
     touched = sorted(set(losing) | set(got.get("parts") or []))
     kept = table.where(F.col("part_id").isin(touched)).join(keys, key, "left_anti")
     new_rows = kept.select(*spec.names).unionByName(staged.select(*spec.names))
-    stats = wh.write_version(spec.name, new_rows, spec.partition_by)
+    stats = wh.write_version(
+        spec.name, new_rows, spec.partition_by, bucket_by=spec.bucket_by, buckets=spec.buckets
+    )
     wh.swap_partitions(spec, stats.path, stats.partitions, touched)
     total = wh.table(spec.name).count()
     if log:

@@ -28,6 +28,7 @@ class TableSpec:
     partition_by: str | None = None
     bucket_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    buckets: int = 0  # stored bucketed by ``bucket_by`` into this many buckets when > 0
     extra: dict = field(default_factory=dict)
 
     @property
@@ -45,7 +46,15 @@ class TableSpec:
 
     def with_partition(self, name: str = "part_id") -> "TableSpec":
         cols = self.columns + (Column(name, "string"),)
-        return TableSpec(self.name, cols, partition_by=name, bucket_by=self.bucket_by, sort_by=self.sort_by)
+        return TableSpec(
+            self.name, cols, partition_by=name, bucket_by=self.bucket_by, sort_by=self.sort_by, buckets=self.buckets
+        )
+
+    def bucketed(self, buckets: int, by: tuple[str, ...]) -> "TableSpec":
+        """The same table stored in ``buckets`` hash buckets of ``by``."""
+        return TableSpec(
+            self.name, self.columns, partition_by=self.partition_by, bucket_by=tuple(by), sort_by=self.sort_by, buckets=buckets
+        )
 
 
 # Warehouse fact tables, as the loads store them (before the partition column).

@@ -57,6 +57,13 @@ def _sql_value(value, dtype: str) -> str:
     return _lit(value)
 
 
+def _buckets_clause(spec: TableSpec) -> str:
+    if not spec.buckets:
+        return ""
+    cols = ", ".join(f"`{c}`" for c in spec.bucket_by)
+    return f" CLUSTERED BY ({cols}) SORTED BY ({cols}) INTO {spec.buckets} BUCKETS"
+
+
 class Warehouse:
     """A Spark database whose tables live under one root folder on shared storage."""
 
@@ -89,6 +96,8 @@ class Warehouse:
         compression: str = "zstd",
         sort_within: list[str] | None = None,
         path: str | None = None,
+        bucket_by: tuple[str, ...] = (),
+        buckets: int = 0,
     ) -> WriteStats:
         """Write ``df`` once into a new version folder; count rows and partitions on the way."""
         path = path or self.new_path(table)
@@ -100,14 +109,42 @@ class Warehouse:
         observed = df.observe(observation, *aggs)
         if sort_within:
             observed = observed.sortWithinPartitions(*sort_within)
-        writer = observed.write.mode("errorifexists").option("compression", compression)
+        self.write_files(observed, path, parts, compression, bucket_by, buckets)
+        got = observation.get
+        return WriteStats(int(got.get("rows", 0)), sorted(got.get("parts", []) or []), path)
+
+    def write_files(
+        self,
+        df: DataFrame,
+        path: str,
+        parts: list[str],
+        compression: str = "zstd",
+        bucket_by: tuple[str, ...] = (),
+        buckets: int = 0,
+    ) -> None:
+        """Write Parquet files into a new folder, optionally hash-bucketed.
+
+        A bucketed write first shuffles rows by the bucket columns into exactly
+        ``buckets`` tasks (the same hash Spark uses for bucket ids), so every bucket of
+        every partition is one file; later joins on those columns then read the table
+        already co-partitioned, without shuffling it. The table definition used for
+        the write is dropped right after; being external, its files stay.
+        """
+        if buckets:
+            df = df.repartition(buckets, *bucket_by)
+        writer = df.write.mode("errorifexists").option("compression", compression)
         if compression == "zstd":
             writer = writer.option("parquet.compression.codec.zstd.level", str(ZSTD_LEVEL))
         if parts:
             writer = writer.partitionBy(*parts)
-        writer.parquet(path)
-        got = observation.get
-        return WriteStats(int(got.get("rows", 0)), sorted(got.get("parts", []) or []), path)
+        if not buckets:
+            writer.parquet(path)
+            return
+        holder = self.name(f"write_{uuid.uuid4().hex[:12]}")
+        writer.format("parquet").option("path", path).bucketBy(buckets, *bucket_by).sortBy(*bucket_by).saveAsTable(
+            holder
+        )
+        self.spark.sql(f"DROP TABLE {_q(holder)}")
 
     def write_empty(self, spec: TableSpec, path: str) -> None:
         """An empty version: a new folder with no data files (reads as no rows)."""
@@ -134,7 +171,7 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
             self.spark.sql(
                 f"CREATE TABLE {qualified} ({spec.ddl()}) USING parquet "
-                f"PARTITIONED BY (`{spec.partition_by}`) LOCATION {_lit(location)}"
+                f"PARTITIONED BY (`{spec.partition_by}`){_buckets_clause(spec)} LOCATION {_lit(location)}"
             )
             self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {qualified}")
