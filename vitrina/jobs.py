@@ -325,11 +325,17 @@ def sales_partition_scan(spark: SparkSession, source_dir: str, part: str = DEFAU
 
 
 def sales_bucketed_write(spark: SparkSession, source_dir: str, buckets: int = 64) -> DataFrame:
-    """Store the sales rows as a table bucketed (and sorted) by receipt number."""
+    """Store the sales rows as a table bucketed (and sorted) by receipt number.
+
+    The rows are first shuffled by receipt number into exactly ``buckets`` tasks (the
+    hash of the bucket ids), so each bucket is written as one file rather than one
+    file per input task and bucket.
+    """
     wh, _ = new_warehouse(spark, "sales_bucketed")
     path = wh.new_path("sales_bucketed")
     (
         _sales(spark, source_dir)
+        .repartition(buckets, "check_nm")
         .write.mode("errorifexists")
         .option("path", path)
         .bucketBy(buckets, "check_nm")
