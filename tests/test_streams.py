@@ -114,3 +114,27 @@ def test_stream_upsert_equals_batch_upsert(spark, data_dir):
     loads.load_sales_full(wh2, log2, lines)
     loads.upsert(wh2, log2, loads.SALES_TABLE, delta, ["check_nm", "check_pos"])
     assert not diff(got, [tuple(r) for r in wh2.table("sales").collect()])
+
+
+def test_audit_stream_with_bounded_dedup_state(spark, data_dir):
+    d = data_dir / "sf0.001"
+    requests = spark.read.parquet(str(d / "audit_requests.parquet"))
+    existing = spark.read.parquet(str(d / "audit_log.parquet"))
+    from vitrina import jobs
+
+    wh, _ = jobs.new_warehouse(spark, "test-audit-watermark", with_log=False)
+    base = f"{wh.root}/input"
+    requests.unionByName(requests).coalesce(1).write.parquet(f"{base}/arriving/0.parquet")
+    q = audit_stream.start_audit_stream(
+        wh,
+        stream_files(spark, f"{base}/arriving", requests.schema, recursive=True),
+        existing,
+        f"{wh.root}/ckpt",
+        dedup_delay="3650 days",
+    )
+    drain([q])
+    rows = audit_stream.streamed_rows(wh).collect()
+    accepted = requests.dropDuplicates(["request_id"]).where(
+        F.upper("log_type").isin("INFO", "ERROR") & F.col("log_location").isNotNull()
+    )
+    assert sorted(r.request_id for r in rows) == sorted(r.request_id for r in accepted.collect())

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrina.audit import classify_requests, job_clock, normalise
+from vitrina.audit import classify_requests, job_clock, normalise, rejection_reason
 from vitrina.operators.sequence import number_rows
 from vitrina.specs import LOGS, Column, TableSpec
 from vitrina.warehouse import Warehouse, _lit, _q
@@ -68,7 +68,12 @@ def start_audit_stream(
     user: str | None = None,
     clock=job_clock,
     once: bool = True,
+    dedup_delay: str | None = None,
 ) -> StreamingQuery:
+    """Start the stream. By default every request id ever seen is kept in state, so a
+    repeat is dropped however late it comes; with ``dedup_delay`` (e.g. ``"7 days"``)
+    the state keeps only ids whose ``requested_at`` is within that delay of the
+    latest event, bounding it for streams that run indefinitely."""
     base = prepare_log(wh, existing)
     spark = wh.spark
     who = user if user is not None else spark.sparkContext.sparkUser()
@@ -95,8 +100,18 @@ def start_audit_stream(
         for spec, location in ((REJECTS, rejected_folder), (STREAM_KEYS, folder), (STREAM_LOG, folder)):
             spark.sql(f"ALTER TABLE {_q(wh.name(spec.name))} ADD IF NOT EXISTS {clause} LOCATION {_lit(location)}")
 
+    if dedup_delay:
+        timed = requests.withColumn("_event_time", F.col("requested_at").cast("timestamp"))
+        unique = (
+            timed.withWatermark("_event_time", dedup_delay)
+            .dropDuplicatesWithinWatermark(["request_id"])
+            .drop("_event_time")
+        )
+        classified = unique.withColumn("reasons", rejection_reason(F.col("log_type"), F.col("log_location")))
+    else:
+        classified = classify_requests(requests)
     writer = (
-        classify_requests(requests)
+        classified
         .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )
