@@ -5,7 +5,6 @@ import datetime as dt
 import pytest
 
 from vitrina.audit import AuditLog, numbered_log_rows
-from vitrina.jobs import split_default_partition
 from vitrina.operators.sequence import number_rows
 from vitrina.plans import loads
 from vitrina.plans.publish import publish_mart
@@ -124,8 +123,8 @@ def test_split_default_moves_rows_and_refuses_overlap(spark, warehouse):
         sales(spark, [(D(2022, 1, 2), "R1", "9", "1", 1, "a", "1"), (D(2019, 1, 2), "R1", "9", "1", 1, "b", "1")]),
     )
     with pytest.raises(ValueError):
-        split_default_partition(wh, "sales", "x", D(2021, 12, 15), D(2022, 1, 15))
-    split_default_partition(wh, "sales", "202201", D(2022, 1, 1), D(2022, 2, 1))
+        loads.split_default_partition(wh, loads.SALES_TABLE, "x", D(2021, 12, 15), D(2022, 1, 15))
+    loads.split_default_partition(wh, loads.SALES_TABLE, "202201", D(2022, 1, 1), D(2022, 2, 1))
     assert sorted((r.check_nm, r.part_id) for r in wh.table("sales").collect()) == [("a", "202201"), ("b", "def")]
     assert "202201" in loads.declared_partitions(wh, "sales").names()
 

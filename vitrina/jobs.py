@@ -291,26 +291,9 @@ def price_list_partition_write(spark: SparkSession, source_dir: str) -> DataFram
     return wh.table("price")
 
 
-def split_default_partition(wh: Warehouse, table: str, name: str, start: dt.date, end: dt.date) -> None:
-    """Move ``[start, end)`` out of the default partition into partition ``name``.
-
-    Only the default partition's rows are read (partition pruning) and rewritten,
-    into the default and the new partition; the range is added to the declared
-    partitions. A range overlapping a declared partition is refused.
-    """
-    declared = loads.declared_partitions(wh, table)
-    extended = declared.with_range(name, start, end)
-    spec = MONTHLY_SALES if table == "sales" else TableSpec(table, MONTHLY_SALES.columns, partition_by="part_id")
-    default_rows = wh.table(table).where(F.col("part_id") == declared.default)
-    rerouted = default_rows.withColumn("part_id", extended.route(F.col("date")))
-    stats = wh.write_version(table, rerouted, "part_id")
-    wh.swap_partitions(spec, stats.path, stats.partitions, [declared.default, name])
-    loads.declare_partitions(wh, table, extended)
-
-
 def partition_split_default(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _monthly_sales_table(spark, source_dir)
-    split_default_partition(wh, "sales", "202201", dt.date(2022, 1, 1), dt.date(2022, 2, 1))
+    loads.split_default_partition(wh, MONTHLY_SALES, "202201", dt.date(2022, 1, 1), dt.date(2022, 2, 1))
     return wh.table("sales")
 
 

@@ -134,7 +134,7 @@ def replace_validated(
     location = f"load:{spec.name}"
     if log:
         log.info(location, f"start full load of {spec.name}")
-    base = SALES if spec.name == "sales" else PLAN if spec.name == "plan" else spec
+    base = spec.without_partition()
     rows = route(source.select(*base.names).withColumn("reasons", rule_reasons(base)))
     path, got = _write_classified(wh, spec, rows)
     valid, total = int(got["valid"]), int(got["rows"])
@@ -178,7 +178,7 @@ def replace_months(
     window = months_between_keys(start, end)
     if not window:
         raise ValueError("empty window of months")
-    base = SALES if spec.name == "sales" else PLAN if spec.name == "plan" else spec
+    base = spec.without_partition()
     if not wh.exists(spec.name):
         wh.ensure(spec)
         declare_partitions(wh, spec.name, fact_partitions())
@@ -216,7 +216,7 @@ def upsert(
     compare as exact text; repeats of a key inside the batch are all inserted.
     Returns the table's total row count.
     """
-    base = SALES if spec.name == "sales" else PLAN if spec.name == "plan" else spec
+    base = spec.without_partition()
     location = f"upsert:{spec.name}"
     if log:
         log.info(location, f"start upsert into {spec.name}")
@@ -325,6 +325,23 @@ def load_dimension(
     return LoadResult(spec.name, stats.rows, rejected, stats.partitions)
 
 
+def split_default_partition(wh: Warehouse, spec: TableSpec, name: str, start: dt.date, end: dt.date) -> None:
+    """Move ``[start, end)`` out of the default partition into partition ``name``.
+
+    Only the default partition's rows are read (partition pruning) and rewritten,
+    into the default and the new partition; the range is added to the declared
+    partitions. A range overlapping a declared partition is refused.
+    """
+    table, key = spec.name, spec.partition_by
+    declared = declared_partitions(wh, table)
+    extended = declared.with_range(name, start, end)
+    default_rows = wh.table(table).where(F.col(key) == declared.default)
+    rerouted = default_rows.withColumn(key, extended.route(F.col("date")))
+    stats = wh.write_version(table, rerouted, key)
+    wh.swap_partitions(spec, stats.path, stats.partitions, [declared.default, name])
+    declare_partitions(wh, table, extended)
+
+
 def valid_rows_in_month(rows: DataFrame, month: str) -> DataFrame:
     """Rows dated in ``month`` that pass the sales table's rules."""
     first = month_first_day(month)

@@ -50,6 +50,11 @@ class TableSpec:
             self.name, cols, partition_by=name, bucket_by=self.bucket_by, sort_by=self.sort_by, buckets=self.buckets
         )
 
+    def without_partition(self) -> "TableSpec":
+        """The stored data columns with their rules, without the partition column."""
+        cols = tuple(c for c in self.columns if c.name != self.partition_by)
+        return TableSpec(self.name, cols, bucket_by=self.bucket_by, sort_by=self.sort_by)
+
     def bucketed(self, buckets: int, by: tuple[str, ...]) -> "TableSpec":
         """The same table stored in ``buckets`` hash buckets of ``by``."""
         return TableSpec(
