@@ -230,3 +230,21 @@ def jobs_warehouse(spark):
     from vitrina import jobs
 
     return jobs.new_warehouse(spark, "test-plain")
+
+
+def test_backfill_rerun_finishes_missing_months_only(spark, warehouse, data_dir):
+    from compare import diff
+    from vitrina.plans import runs
+
+    wh, log = warehouse
+    d = data_dir / "sf0.001"
+    sales, plan, dim_lines = (
+        spark.read.parquet(str(d / f"{n}.parquet")) for n in ("receipt_lines", "sales_plan", "dim_csv_lines")
+    )
+    first = [tuple(r) for r in runs.mart_backfill(wh, log, sales, plan, dim_lines, "202101", "202103").collect()]
+    kept = wh.location("plan_fact_202101")
+    wh.drop("plan_fact_202102")
+    again = [tuple(r) for r in runs.mart_backfill(wh, log, sales, plan, dim_lines, "202101", "202103").collect()]
+    assert not diff(first, again)
+    assert wh.location("plan_fact_202101") == kept
+    assert wh.exists("plan_fact_202102")

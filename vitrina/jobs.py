@@ -68,6 +68,7 @@ def plan_fact_mart(spark: SparkSession, source_dir: str, month: str = MART_MONTH
 
 
 def region_bestseller(spark: SparkSession, source_dir: str, month: str = MART_MONTH) -> DataFrame:
+    """Top product by quantity per region for the month, among products in the dimension."""
     return marts.region_bestseller(_sales(spark, source_dir), _src(spark, source_dir, "product_dict"), month)
 
 
@@ -105,10 +106,12 @@ def _pure_report(spark, source_dir, month, price_by_channel):
 
 
 def plan_fact_report_channel_price(spark: SparkSession, source_dir: str, month: str = MART_MONTH) -> DataFrame:
+    """The reporting rows with the bestseller priced for the row's own sales channel."""
     return _pure_report(spark, source_dir, month, True)
 
 
 def plan_fact_mart_any_year(spark: SparkSession, source_dir: str, month: str = ANY_YEAR_MONTH) -> DataFrame:
+    """The plan-fact mart with the original filter: the month number in any year."""
     return marts.plan_fact_mart(
         _sales(spark, source_dir),
         _src(spark, source_dir, "sales_plan"),
@@ -119,6 +122,7 @@ def plan_fact_mart_any_year(spark: SparkSession, source_dir: str, month: str = A
 
 
 def plan_fact_full_reconcile(spark: SparkSession, source_dir: str, month: str = MART_MONTH) -> DataFrame:
+    """Plan and fact fully reconciled: unplanned sales kept, placeholder bestseller where a region has none."""
     return marts.plan_fact_mart(
         _sales(spark, source_dir),
         _src(spark, source_dir, "sales_plan"),
@@ -146,52 +150,64 @@ def sales_trailing_mart(spark: SparkSession, source_dir: str, month: str = TRAIL
 
 
 def sales_trailing_mart_approx(spark: SparkSession, source_dir: str, month: str = TRAILING_MONTH) -> DataFrame:
+    """The trailing mart with sketched distinct receipt counts, for very large sales tables."""
     return marts.sales_trailing_mart(_sales(spark, source_dir), month, approx=True)
 
 
 def sales_trailing_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trailing mart for every month of 2021 in one pass."""
     return marts.sales_trailing_by_month(_sales(spark, source_dir), "202101", "202112")
 
 
 # -- checks ---------------------------------------------------------------------------
 def sales_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source sales rows the load would quarantine, with the rules they break."""
     return checks.sales_load_rejects(_sales(spark, source_dir))
 
 
 def sales_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipt and line number pairs carried by more than one sales row."""
     return checks.sales_key_check(_sales(spark, source_dir))
 
 
 def delta_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys of the delta batch already present in the sales source, before an upsert replaces them."""
     return checks.delta_key_conflicts(_src(spark, source_dir, "receipt_line_delta"), _sales(spark, source_dir))
 
 
 def product_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product codes listed more than once, which would multiply joined sales."""
     return checks.product_key_check(_src(spark, source_dir, "product_dict"))
 
 
 def sales_quantity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines failing the positive-quantity check (NULL passes)."""
     return checks.sales_quantity_check(_sales(spark, source_dir))
 
 
 def sales_orphan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales product codes that match no product and so drop out of every mart."""
     return checks.sales_orphan_lines(_sales(spark, source_dir), _src(spark, source_dir, "product_dict"))
 
 
 def sales_duplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines extracted more than once, with their number of copies."""
     return checks.sales_duplicate_lines(_sales(spark, source_dir))
 
 
 def dim_csv_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Malformed lines of the delivered dimension files, with each file's reject count."""
     return checks.dimension_file_rejects(_src(spark, source_dir, "dim_csv_lines"))
 
 
 def distribution_skew(spark: SparkSession, source_dir: str, shards: int = 16) -> DataFrame:
+    """Rows per shard when sales are distributed by product code, to expose hot products."""
     return shard_skew(_sales(spark, source_dir), code_shard(F.col("material"), shards), shards)
 
 
 # -- text -----------------------------------------------------------------------------
 def text_caesar_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encrypt or decrypt each message with the letter-shift cipher."""
     m = _src(spark, source_dir, "cipher_messages")
     return m.select(
         "msg_id", caesar_shift(F.col("msg"), F.col("lang"), F.col("mode"), F.col("step")).alias("result")
@@ -200,10 +216,12 @@ def text_caesar_shift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- sources and sinks ------------------------------------------------------------------
 def sales_monthly_slices_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The remote sales table read in monthly slices of 2021 plus one for all other dates."""
     return read_monthly_slices(spark, _sales(spark, source_dir), "date", YEAR_START, YEAR_END)
 
 
 def federated_chanel_read(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The channel dimension read in place under a declared integer channel code."""
     return read_declared(_src(spark, source_dir, "chanel_dict"), {"distr_chan": "int", "txtsh": "string"})
 
 
@@ -235,18 +253,22 @@ def _dim_load(spark, source_dir, spec, file_name):
 
 
 def product_csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the product dimension from its delivered file."""
     return _dim_load(spark, source_dir, PRODUCT, "product.csv")
 
 
 def price_csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the price dimension from its delivered file, stored in region list partitions."""
     return _dim_load(spark, source_dir, PRICE, "price.csv")
 
 
 def region_csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the region dimension from its delivered file."""
     return _dim_load(spark, source_dir, REGION, "region.csv")
 
 
 def chanel_csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the sales channel dimension from its delivered file."""
     return _dim_load(spark, source_dir, CHANEL, "chanel.csv")
 
 
@@ -273,10 +295,12 @@ def _monthly_sales_table(spark, source_dir) -> Warehouse:
 
 
 def sales_month_partition_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales rows stored in monthly partitions of 2021 plus a default partition."""
     return _monthly_sales_table(spark, source_dir).table("sales")
 
 
 def sales_year_partition_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales rows routed to two-year integer ranges of their year plus a default."""
     wh, _ = new_warehouse(spark, "sales_by_year")
     spec = RangeSpec.every(2019, 2023, 2)
     routed = _sales(spark, source_dir).withColumn("part_id", spec.route(F.year("date")))
@@ -285,6 +309,7 @@ def sales_year_partition_write(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def price_list_partition_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The price rows stored in list partitions by region code plus a default."""
     wh, _ = new_warehouse(spark, "price_by_region")
     routed = route_by_list(_src(spark, source_dir, "price_dict"), "region", loads.PRICE_LISTS, DEFAULT_PART)
     wh.replace(loads.PRICE_TABLE, routed)
@@ -292,17 +317,20 @@ def price_list_partition_write(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def partition_split_default(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Move January 2022 out of the default partition of the monthly sales table."""
     wh = _monthly_sales_table(spark, source_dir)
     loads.split_default_partition(wh, MONTHLY_SALES, "202201", dt.date(2022, 1, 1), dt.date(2022, 2, 1))
     return wh.table("sales")
 
 
 def partition_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared partitions of the monthly sales table with bounds and row counts."""
     wh = _monthly_sales_table(spark, source_dir)
     return profile_of(spark, loads.declared_partitions(wh, "sales"), wh.table("sales"))
 
 
 def sales_partition_scan(spark: SparkSession, source_dir: str, part: str = DEFAULT_PART) -> DataFrame:
+    """The rows of one partition of the monthly sales table (default: the default partition)."""
     wh = _monthly_sales_table(spark, source_dir)
     return wh.table("sales").where(F.col("part_id") == part).select(*SALES.names)
 
@@ -345,12 +373,14 @@ def table_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- loads ----------------------------------------------------------------------------
 def sales_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the sales table with the valid rows of the remote extract."""
     wh, log = new_warehouse(spark, "sales_full_load")
     loads.load_sales_full(wh, log, _sales(spark, source_dir))
     return wh.table("sales")
 
 
 def plan_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the plan table with the valid rows of the remote plan extract."""
     wh, log = new_warehouse(spark, "plan_full_load")
     loads.load_plan_full(wh, log, _src(spark, source_dir, "sales_plan"))
     return wh.table("plan")
@@ -359,6 +389,7 @@ def plan_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_delta_partition_load(
     spark: SparkSession, source_dir: str, start: str = "2021-03-01", end: str = "2021-06-01"
 ) -> DataFrame:
+    """Replace the months of a window of the sales table with a later extract's rows."""
     wh, log = new_warehouse(spark, "sales_delta_partition_load")
     loads.load_sales_full(wh, log, _sales(spark, source_dir))
     delta = _src(spark, source_dir, "receipt_line_delta")
@@ -367,6 +398,7 @@ def sales_delta_partition_load(
 
 
 def sales_delta_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the delta batch to the sales table by receipt and line number."""
     wh, log = new_warehouse(spark, "sales_delta_upsert")
     loads.load_sales_full(wh, log, _sales(spark, source_dir))
     loads.upsert(wh, log, loads.SALES_TABLE, _src(spark, source_dir, "receipt_line_delta"), checks.SALES_KEY)
@@ -388,6 +420,7 @@ def partition_exchange(spark: SparkSession, source_dir: str, part: str = "202105
 def plan_delta_partition_load(
     spark: SparkSession, source_dir: str, start: str = "2021-01-01", end: str = "2021-08-01"
 ) -> DataFrame:
+    """Load a window of months of the plan table partition by partition."""
     wh, log = new_warehouse(spark, "plan_delta_partition_load")
     loads.replace_months(
         wh, log, loads.PLAN_TABLE, _src(spark, source_dir, "sales_plan"),
@@ -408,10 +441,12 @@ def _serving(spark, source_dir, month):
 
 
 def serving_copy(spark: SparkSession, source_dir: str, month: str = MART_MONTH) -> DataFrame:
+    """Copy the month's mart to the serving table with 32-bit quantities, sorted by region."""
     return _serving(spark, source_dir, month).table(serving.SERVING.name)
 
 
 def serving_sharded_copy(spark: SparkSession, source_dir: str, month: str = MART_MONTH, shards: int = 4) -> DataFrame:
+    """Spread the serving copy over random shards and read it back as one table."""
     wh = _serving(spark, source_dir, month)
     view = serving.publish_shards(wh, wh.table(serving.SERVING.name), shards)
     return wh.table(view)
@@ -432,6 +467,7 @@ def audit_log_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- whole runs -----------------------------------------------------------------------
 def warehouse_refresh(spark: SparkSession, source_dir: str, month: str = MART_MONTH) -> DataFrame:
+    """Refresh run: both facts, four dimensions from their files, the month's mart and view."""
     wh, log = new_warehouse(spark, "warehouse_refresh")
     return runs.warehouse_refresh(
         wh,
@@ -444,6 +480,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, month: str = MART_MO
 
 
 def mart_backfill(spark: SparkSession, source_dir: str, first: str = "202101", last: str = "202107") -> DataFrame:
+    """Backfill run: dimensions, months of both facts by partition, one mart per month."""
     wh, log = new_warehouse(spark, "mart_backfill")
     return runs.mart_backfill(
         wh,
