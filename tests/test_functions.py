@@ -120,3 +120,16 @@ def test_product_line_with_quotes(spark):
     got = parse(spark, ['2006597;245;35;F016;4;"Шампунь ""Зугу 1 л""; senlan"', "1000003;104"], PRODUCT)
     assert got[0] == (2006597, 245, 35, "F016", 4, 'Шампунь "Зугу 1 л"; senlan', None)
     assert got[1][-1] == "fields"
+
+
+def test_monthly_slice_predicates_cover_each_row_once(spark, data_dir):
+    from vitrina.sources.remote import OTHER_SLICE, monthly_slices
+
+    lines = spark.read.parquet(str(data_dir / "odd" / "receipt_lines.parquet"))
+    slices = monthly_slices("date", dt.date(2021, 1, 1), dt.date(2022, 1, 1))
+    assert len(slices) == 13 and slices[-1][0] == OTHER_SLICE
+    hits = F.lit(0)
+    for _, predicate in slices:
+        hits = hits + F.when(F.expr(predicate), 1).otherwise(0)
+    counted = lines.select(hits.alias("hits")).groupBy("hits").count().collect()
+    assert [(r.hits, r["count"]) for r in counted] == [(1, lines.count())]
