@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrina.audit import classify_requests, job_clock, normalise, rejection_reason
 from vitrina.operators.sequence import number_rows
 from vitrina.specs import LOGS, Column, TableSpec
+from vitrina.streaming.sources import state_partitions
 from vitrina.warehouse import Warehouse, _lit, _q
 
 BATCH_SHIFT = 32
@@ -69,6 +70,7 @@ def start_audit_stream(
     clock=job_clock,
     once: bool = True,
     dedup_delay: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the stream. By default every request id ever seen is kept in state, so a
     repeat is dropped however late it comes; with ``dedup_delay`` (e.g. ``"7 days"``)
@@ -116,7 +118,8 @@ def start_audit_stream(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def streamed_rows(wh: Warehouse) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrina.functions.months import month_first_day
 from vitrina.plans import marts
 from vitrina.plans.publish import mart_spec
+from vitrina.streaming.sources import state_partitions
 from vitrina.warehouse import Warehouse
 
 
@@ -51,6 +52,7 @@ def start_mart_stream(
     month: str,
     checkpoint: str,
     once: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     spec = mart_spec(month)
 
@@ -68,4 +70,5 @@ def start_mart_stream(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with state_partitions(wh.spark, partitions):
+        return writer.start()

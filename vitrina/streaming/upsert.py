@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrina.plans import loads
+from vitrina.streaming.sources import state_partitions
 from vitrina.warehouse import Warehouse
 
 KEY = ["check_nm", "check_pos"]
 
 
-def start_upsert_stream(wh: Warehouse, batches: DataFrame, checkpoint: str, once: bool = True) -> StreamingQuery:
+def start_upsert_stream(
+    wh: Warehouse, batches: DataFrame, checkpoint: str, once: bool = True, partitions: int | None = None
+) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
@@ -27,4 +30,5 @@ def start_upsert_stream(wh: Warehouse, batches: DataFrame, checkpoint: str, once
 
     writer = batches.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with state_partitions(wh.spark, partitions):
+        return writer.start()
