@@ -19,10 +19,14 @@ POSITION_BITS = 33
 
 
 def number_rows(df: DataFrame, order_by: str, out: str = "seq", parts: int | None = None) -> DataFrame:
-    """Add ``out`` = 1, 2, ... following ``order_by`` (which must be unique)."""
+    """Add ``out`` = 1, 2, ... following ``order_by`` (which must be unique).
+
+    ``parts`` range partitions (default: the cluster's default parallelism) share the
+    work; each holds a contiguous run of the ordering key.
+    """
     spark = df.sparkSession
     shared_dir(spark)
-    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = parts or spark.sparkContext.defaultParallelism
     tagged = (
         df.repartitionByRange(n, order_by)
         .sortWithinPartitions(order_by)
