@@ -248,3 +248,14 @@ def test_backfill_rerun_finishes_missing_months_only(spark, warehouse, data_dir)
     assert not diff(first, again)
     assert wh.location("plan_fact_202101") == kept
     assert wh.exists("plan_fact_202102")
+
+
+def test_table_and_quarantine_hold_every_source_row_once(spark, warehouse, data_dir):
+    from compare import diff
+
+    wh, log = warehouse
+    src = spark.read.parquet(str(data_dir / "odd" / "receipt_lines.parquet")).select(*SALES.names)
+    loads.load_sales_full(wh, log, src)
+    both = wh.table("sales").select(*SALES.names).unionByName(wh.table("sales_rejects").select(*SALES.names))
+    assert not diff([tuple(r) for r in both.collect()], [tuple(r) for r in src.collect()])
+    assert wh.table("sales_rejects").where("reasons IS NULL").count() == 0
