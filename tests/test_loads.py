@@ -259,3 +259,20 @@ def test_table_and_quarantine_hold_every_source_row_once(spark, warehouse, data_
     both = wh.table("sales").select(*SALES.names).unionByName(wh.table("sales_rejects").select(*SALES.names))
     assert not diff([tuple(r) for r in both.collect()], [tuple(r) for r in src.collect()])
     assert wh.table("sales_rejects").where("reasons IS NULL").count() == 0
+
+
+def test_refresh_rerun_gives_the_same_tables(spark, warehouse, data_dir):
+    from compare import diff
+    from vitrina.plans import runs
+
+    wh, log = warehouse
+    d = data_dir / "sf0.001"
+    sales, plan, dim_lines = (
+        spark.read.parquet(str(d / f"{n}.parquet")) for n in ("receipt_lines", "sales_plan", "dim_csv_lines")
+    )
+    first = [tuple(r) for r in runs.warehouse_refresh(wh, log, sales, plan, dim_lines, "202105").collect()]
+    tables = {t: [tuple(r) for r in wh.table(t).collect()] for t in ("sales", "plan", "product", "price", "region", "chanel")}
+    again = [tuple(r) for r in runs.warehouse_refresh(wh, log, sales, plan, dim_lines, "202105").collect()]
+    assert not diff(first, again)
+    for t, rows in tables.items():
+        assert not diff([tuple(r) for r in wh.table(t).collect()], rows), t
