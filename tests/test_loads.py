@@ -276,3 +276,24 @@ def test_refresh_rerun_gives_the_same_tables(spark, warehouse, data_dir):
     assert not diff(first, again)
     for t, rows in tables.items():
         assert not diff([tuple(r) for r in wh.table(t).collect()], rows), t
+
+
+def test_failed_refresh_keeps_earlier_tables(spark, warehouse, data_dir):
+    from vitrina.plans import runs
+
+    wh, log = warehouse
+    d = data_dir / "sf0.001"
+    sales, plan, dim_lines = (
+        spark.read.parquet(str(d / f"{n}.parquet")) for n in ("receipt_lines", "sales_plan", "dim_csv_lines")
+    )
+    runs.warehouse_refresh(wh, log, sales, plan, dim_lines, "202105")
+    product_before = content(wh.table("product"))
+    mart_before = wh.location("plan_fact_202105")
+    # made-up malformed product lines, enough to reach the reject limit
+    broken = spark.createDataFrame(
+        [("product.csv", 10_000 + i, f"not;a;valid;line{i}") for i in range(10)], "file_name string, line_no int, line string"
+    )
+    with pytest.raises(loads.LoadRejected):
+        runs.warehouse_refresh(wh, log, sales, plan, dim_lines.unionByName(broken), "202105")
+    assert content(wh.table("product")) == product_before
+    assert wh.location("plan_fact_202105") == mart_before
