@@ -71,7 +71,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)} LOCATION {_lit(self.root + '/_database')}")
 
     # -- names and paths -------------------------------------------------------------
     def name(self, table: str) -> str:
