@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .languages import predict_languages, train_languages
 from .leaks import find_leaks
 from .mixing import plan_mix, word_count
 from .near_texts import near_text_groups
 from .sharding import assign_shards, text_bytes
 from .store import keep
+from .toxicity import score_toxicity, train_toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +59,26 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
     )
+
+
+def _remainder(divisor: int) -> Column:
+    """Rest of a document id's CRC-32, by which rows are held out from learning."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor, F.lit(0))
+
+
+def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from two thirds of the labels."""
+    docs = table(spark, folder, "documents")
+    model = train_toxicity(docs.select("doc_id", "text"), table(spark, folder, "labels").where(_remainder(3) != 1))
+    return score_toxicity(docs, model, ["doc_id"]).select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of them."""
+    docs = table(spark, folder, "documents")
+    model = train_languages(docs.where(_remainder(4) != 2))
+    return predict_languages(docs, model, ["doc_id"]).select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score"
+    )
