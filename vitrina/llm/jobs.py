@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .archives import find_revisits, read_archives, write_archives
+from .disclosure import KINDS, find_disclosures
 from .languages import predict_languages, train_languages
 from .leaks import find_leaks
 from .mixing import plan_mix, word_count
@@ -82,3 +84,27 @@ def text_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predict_languages(docs, model, ["doc_id"]).select(
         "doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score"
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, and the terms near it that reveal it."""
+    found = find_disclosures(table(spark, folder, "documents"))
+
+    def listed(spans: str) -> Column:
+        rank = F.create_map(*[F.lit(x) for pair in zip(KINDS, range(len(KINDS)), strict=True) for x in pair])
+        ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], rank[s["kind"]].alias("rank"), s["end"], s["kind"])))
+        return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.withColumn("everything", F.concat("spans", "terms")).select(
+        "doc_id", *map(count, KINDS[:4]), F.sha2(listed("spans"), 256).alias("base_sha256"), listed("everything").alias("spans")
+    )
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record as read back from the archives written for all pages."""
+    pages = table(spark, folder, "pages").select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    chunks = read_archives(write_archives(pages, find_revisits(pages)), payloads=False)
+    return chunks.where("last").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
