@@ -14,6 +14,7 @@ from .near_texts import near_text_groups
 from .sharding import assign_shards, text_bytes
 from .store import keep
 from .toxicity import score_toxicity, train_toxicity
+from .vectors import link_vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -108,3 +109,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages").select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     chunks = read_archives(write_archives(pages, find_revisits(pages)), payloads=False)
     return chunks.where("last").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, at a cosine of 0.9 or more."""
+    return link_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding"))
