@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .archives import find_revisits, read_archives, write_archives
+from .class_model import score_texts, train_class_model
 from .disclosure import KINDS, find_disclosures
 from .languages import predict_languages, train_languages
 from .leaks import find_leaks
@@ -114,3 +115,12 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate group of every embedding, at a cosine of 0.9 or more."""
     return link_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a class-based model of six sevenths of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = train_class_model(docs.where(_remainder(7) != 2))
+    return score_texts(docs, model).select(
+        "doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
