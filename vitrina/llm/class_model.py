@@ -123,6 +123,19 @@ def _neighbour_counts(docs: DataFrame, shared, clustered: int):
     return pairs.reshape(size, size)
 
 
+def _frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The words above the lowest frequency that no more than ``most`` words reach."""
+    step = F.floor(F.log2("count") * 16)
+    steps = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()  # a few hundred at most
+    lowest, held = float("inf"), 0
+    for row in steps:
+        held += row["count"]
+        if held > most:
+            break
+        lowest = row["step"]
+    return counts.where(step >= lowest) if steps and lowest < float("inf") else counts.limit(0)
+
+
 def train_class_model(docs: DataFrame, clustered: int = CLUSTERED, classes: int = CLASSES, dictionary: int = DICTIONARY) -> ClassModel:
     """Learn from all whole texts of ``docs``; NULL texts are empty, an empty table is allowed."""
     import numpy as np
@@ -131,7 +144,7 @@ def train_class_model(docs: DataFrame, clustered: int = CLUSTERED, classes: int
     counts = word_counts(docs, None)
     texts = docs.count()
     types, words = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(dictionary).toArrow()
+    top = _frequent(counts, dictionary).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     known, frequency = top.column("word").to_pylist(), top.column("count").to_numpy()
     clustered = min(clustered, len(known))
     pairs = _neighbour_counts(docs, context.broadcast((known[:clustered],)), clustered)
