@@ -232,9 +232,10 @@ def jobs_warehouse(spark):
     return jobs.new_warehouse(spark, "test-plain")
 
 
-def test_backfill_rerun_finishes_missing_months_only(spark, warehouse, data_dir):
+def test_backfill_rerun_builds_marts_over_the_new_facts(spark, warehouse, data_dir):
     from compare import diff
-    from vitrina.plans import runs
+    from pyspark.sql import functions as F
+    from vitrina.plans import marts, runs
 
     wh, log = warehouse
     d = data_dir / "sf0.001"
@@ -242,12 +243,14 @@ def test_backfill_rerun_finishes_missing_months_only(spark, warehouse, data_dir)
         spark.read.parquet(str(d / f"{n}.parquet")) for n in ("receipt_lines", "sales_plan", "dim_csv_lines")
     )
     first = [tuple(r) for r in runs.mart_backfill(wh, log, sales, plan, dim_lines, "202101", "202103").collect()]
-    kept = wh.location("plan_fact_202101")
     wh.drop("plan_fact_202102")
     again = [tuple(r) for r in runs.mart_backfill(wh, log, sales, plan, dim_lines, "202101", "202103").collect()]
     assert not diff(first, again)
-    assert wh.location("plan_fact_202101") == kept
     assert wh.exists("plan_fact_202102")
+    doubled = sales.withColumn("quantity", F.col("quantity") * 2)
+    changed = runs.mart_backfill(wh, log, doubled, plan, dim_lines, "202101", "202103")
+    sold = marts.MART_COLUMNS.index("fact_qty") + 1
+    assert sum(r[sold] for r in changed.collect()) == 2 * sum(r[sold] for r in first) != 0
 
 
 def test_table_and_quarantine_hold_every_source_row_once(spark, warehouse, data_dir):

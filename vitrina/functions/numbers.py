@@ -39,5 +39,5 @@ def percent_achieved(fact: Column | str, plan: Column | str) -> Column:
     p = _c(plan).cast("decimal(38,0)")
     n = f * F.lit(1000)
     sign = F.signum(n) * F.signum(p)
-    rounded = F.floor((F.abs(n) * 2 + F.abs(p)) / (F.abs(p) * 2))
+    rounded = F.call_function("div", F.abs(n) * 2 + F.abs(p), F.abs(p) * 2)  # "/" would round the quotient first
     return F.when(p != 0, (sign * rounded / F.lit(10)).cast("double"))

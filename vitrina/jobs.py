@@ -495,9 +495,11 @@ def mart_backfill(spark: SparkSession, source_dir: str, first: str = "202101", l
 
 # -- streams --------------------------------------------------------------------------
 def _stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    from vitrina.streaming.sources import stream_files
+    from vitrina.streaming.sources import is_folder, stream_files
 
     schema = _src(spark, source_dir, name).schema
+    if is_folder(spark, f"{source_dir}/{name}.parquet"):
+        return stream_files(spark, f"{source_dir}/{name}.parquet", schema)
     return stream_files(spark, source_dir, schema, file_glob=f"{name}.parquet")
 
 

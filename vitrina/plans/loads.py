@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from vitrina.audit import AuditLog
 from vitrina.functions.months import month_first_day, months_between_keys, shift_months
-from vitrina.operators.joins import broadcast_if_small
 from vitrina.operators.layout import DEFAULT_PART, RangeSpec, route_by_list
 from vitrina.operators.quality import rule_reasons
 from vitrina.sources.delimited import parse_records
@@ -39,7 +38,6 @@ SALES_TABLE = SALES.with_partition()
 PLAN_TABLE = PLAN.with_partition()
 PRICE_TABLE = PRICE.with_partition()
 DEFAULT_REJECT_LIMIT = 10
-UPSERT_KEYS_BROADCAST_MAX = 5_000_000
 
 
 class LoadRejected(RuntimeError):
@@ -110,7 +108,8 @@ def _write_classified(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> tuple[
     aggs = [F.count(F.lit(1)).alias("rows"), F.count(F.when(ok, 1)).alias("valid")]
     if part:
         aggs.append(F.collect_set(F.when(ok, F.col(part))).alias("parts"))
-    out = rows.withColumn("is_valid", ok).observe(obs, *aggs)
+    out = wh.one_task_a_partition(rows.withColumn("is_valid", ok), ["is_valid", *([part] if part else [])], spec.buckets)
+    out = out.observe(obs, *aggs)
     wh.write_files(out, path, ["is_valid", *([part] if part else [])], "zstd", spec.bucket_by, spec.buckets)
     return path, obs.get
 
@@ -230,9 +229,8 @@ def upsert(
     if staged is None:
         return wh.table(spec.name).count()
     staged = staged.select(*base.names, F.col("part_id").cast("string"))
-    # The batch's keys meet the table twice (which months lose rows, which rows stay);
-    # broadcast them when their count is proven small, else both joins shuffle.
-    keys = broadcast_if_small(staged.select(*key).distinct(), UPSERT_KEYS_BROADCAST_MAX)
+    # The batch's keys meet the table twice: which months lose rows, and which rows stay.
+    keys = staged.select(*key).distinct()
     table = wh.table(spec.name)
     losing = [r[0] for r in table.join(keys, key, "left_semi").select("part_id").distinct().collect()]
     touched = sorted(set(losing) | set(got.get("parts") or []))
@@ -282,6 +280,19 @@ def exchange_partition(wh: Warehouse, spec: TableSpec, part: str, staging: str)
     wh.spark.sql(f"REFRESH TABLE {_q(wh.name(staging))}")
 
 
+def refuse_bad_files(files: dict[str, tuple[TableSpec, DataFrame]], reject_limit: int = DEFAULT_REJECT_LIMIT) -> None:
+    """Raise LoadRejected if any dimension file (with a header) has too many malformed lines.
+
+    Reads the files and changes no table, so a run can make sure of all its dimensions
+    before it replaces anything.
+    """
+    for name, (spec, lines) in files.items():
+        parsed = parse_records(lines.where(F.col("line_no") > 1).select("line_no", "line"), spec)
+        rejected = parsed.where(F.col("reasons").isNotNull()).count()
+        if rejected >= reject_limit:
+            raise LoadRejected(f"{name}: {rejected} rejected lines (limit {reject_limit})")
+
+
 def load_dimension(
     wh: Warehouse,
     log: AuditLog | None,

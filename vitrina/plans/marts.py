@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.months import month_first_day, month_range, shift_months
 from vitrina.functions.numbers import code_as_int, percent_achieved
-from vitrina.operators.joins import broadcast_if_small
 
 # Bestseller text for rows whose region sold nothing ("absent").
 NO_BESTSELLER = "Отсутствует"
@@ -88,10 +87,8 @@ def joined_sales(sales: DataFrame, product: DataFrame, months: list[str], any_ye
     row per matching product row (duplicate product codes join twice).
     """
     codes = sales_by_code(sales, months, any_year).withColumn("material_int", code_as_int("material"))
-    dim = broadcast_if_small(
-        product.select(F.col("material").alias("material_int"), F.col("matdirec").alias("p_matdirec")).where(
-            F.col("material_int").isNotNull()
-        )
+    dim = product.select(F.col("material").alias("material_int"), F.col("matdirec").alias("p_matdirec")).where(
+        F.col("material_int").isNotNull()
     )
     return codes.join(dim, "material_int", "inner")
 
@@ -260,8 +257,8 @@ def plan_fact_report(
         F.col("price").alias("top_price"),
     ).select(*keys, "top_price")
     out = (
-        m.join(F.broadcast(r), "region", "inner")
-        .join(F.broadcast(c), "distr_chan", "inner")
+        m.join(r, "region", "inner")
+        .join(c, "distr_chan", "inner")
         .join(p, "_code", "inner")
         .join(pr, keys, "inner")
     )

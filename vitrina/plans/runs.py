@@ -37,11 +37,12 @@ def warehouse_refresh(
 ) -> DataFrame:
     """Reload both facts and all four dimensions, then build the month's mart and view.
 
-    Facts first, then dimensions, then the mart; if any load fails the exception
-    propagates before the mart is built, and the earlier tables stay readable. A
+    The dimension files are checked before any table changes, so a bad file leaves all
+    earlier tables as they were. Facts are loaded first, then dimensions, then the mart. A
     rerun replaces each table again and gives the same tables.
     """
     log.info("refresh", f"start refresh for {month}")
+    loads.refuse_bad_files({n: (DIMENSIONS[n], loads.file_lines(dim_lines, f)) for n, f in DIMENSION_FILES.items()})
     loads.load_sales_full(wh, log, sales)
     loads.load_plan_full(wh, log, plan)
     load_dimensions(wh, log, dim_lines)
@@ -64,11 +65,10 @@ def mart_backfill(
 
     Each fact table is read once for the whole window and written once; every month
     then becomes its own partition of the table (one partition load per table and
-    month, all before any mart). The marts of all months missing so far are computed
+    month, all before any mart). As the facts are new, the marts of all months are computed
     in one pass, with the month as one more grouping key, and written once; each
-    month's folder is published as ``plan_fact_<month>``. A rerun after a stop
-    rebuilds only the months without a mart table, and the partition loads replace
-    whole partitions, so nothing is duplicated. The view ends bound to the last month.
+    month's folder is published as ``plan_fact_<month>``. A rerun replaces whole
+    partitions and marts, so nothing is duplicated. The view ends bound to the last month.
     """
     first = month_first_day(first_month)
     end = shift_months(month_first_day(last_month), 1)
@@ -77,12 +77,10 @@ def mart_backfill(
     load_dimensions(wh, log, dim_lines)
     loads.replace_months(wh, log, loads.SALES_TABLE, sales, first, end)
     loads.replace_months(wh, log, loads.PLAN_TABLE, plan, first, end)
-    missing = [m for m in months if not wh.exists(mart_spec(m).name)]
-    if missing:
-        built = marts.plan_fact_months(
-            loads.month_rows(wh, "sales", missing), loads.month_rows(wh, "plan", missing), wh.table("product"), missing
-        )
-        publish_marts(wh, log, missing, built)
+    built = marts.plan_fact_months(
+        loads.month_rows(wh, "sales", months), loads.month_rows(wh, "plan", months), wh.table("product"), months
+    )
+    publish_marts(wh, log, months, built)
     bind_report_view(wh, months[-1])
     log.info("backfill", f"end backfill {months[0]}..{months[-1]}")
     tagged = [wh.table(mart_spec(m).name).select(F.lit(m).alias("month"), *marts.MART_COLUMNS) for m in months]

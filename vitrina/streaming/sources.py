@@ -30,6 +30,12 @@ def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iter
         spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a delivered table is a folder of part files, on any storage Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def stream_files(
     spark: SparkSession,
     folder: str,

@@ -106,13 +106,23 @@ class Warehouse:
         aggs = [F.count(F.lit(1)).alias("rows")]
         if parts:
             aggs.append(F.collect_set(F.col(parts[-1]).cast("string")).alias("parts"))
-        observed = df.observe(observation, *aggs)
+        # counted where the rows are written: a task that runs again counts once
+        observed = self.one_task_a_partition(df, parts, buckets).observe(observation, *aggs)
         if sort_within:
             observed = observed.sortWithinPartitions(*sort_within)
         self.write_files(observed, path, parts, compression, bucket_by, buckets)
         got = observation.get
         return WriteStats(int(got.get("rows", 0)), sorted(got.get("parts", []) or []), path)
 
+    @staticmethod
+    def one_task_a_partition(df: DataFrame, parts: list[str], buckets: int = 0) -> DataFrame:
+        """Bring the rows of a table partition together, so that it gets few files.
+
+        Adaptive execution splits large partitions over several tasks. Bucketed writes
+        are dealt out by their buckets instead.
+        """
+        return df.hint("rebalance", *parts) if parts and not buckets else df
+
     def write_files(
         self,
         df: DataFrame,
@@ -168,14 +178,34 @@ class Warehouse:
                     f"CREATE TABLE {qualified} ({spec.ddl()}) USING parquet LOCATION {_lit(location)}"
                 )
         else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            self.spark.sql(
-                f"CREATE TABLE {qualified} ({spec.ddl()}) USING parquet "
-                f"PARTITIONED BY (`{spec.partition_by}`){_buckets_clause(spec)} LOCATION {_lit(location)}"
-            )
-            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+            self._replace_partitioned(spec, location, table)
         self.spark.sql(f"REFRESH TABLE {qualified}")
 
+    def _replace_partitioned(self, spec: TableSpec, location: str, table: str) -> None:
+        """Complete the new table under another name, then let it take the public name.
+
+        If that fails, the former table gets its name back. Only a process that ends
+        between the two renames leaves the former rows under ``<table>__former_<id>``.
+        """
+        mark = uuid.uuid4().hex[:8]
+        public, new, former = (_q(self.name(n)) for n in (table, f"{table}__new_{mark}", f"{table}__former_{mark}"))
+        self.spark.sql(
+            f"CREATE TABLE {new} ({spec.ddl()}) USING parquet "
+            f"PARTITIONED BY (`{spec.partition_by}`){_buckets_clause(spec)} LOCATION {_lit(location)}"
+        )
+        self.spark.sql(f"ALTER TABLE {new} RECOVER PARTITIONS")
+        replaces = self.exists(table)
+        if replaces:
+            self.spark.sql(f"ALTER TABLE {public} RENAME TO {former}")
+        try:
+            self.spark.sql(f"ALTER TABLE {new} RENAME TO {public}")
+        except Exception:
+            if replaces:
+                self.spark.sql(f"ALTER TABLE {former} RENAME TO {public}")
+            raise
+        if replaces:
+            self.spark.sql(f"DROP TABLE {former}")
+
     def ensure(self, spec: TableSpec, table: str | None = None) -> None:
         """Create an empty table for ``spec`` if it does not exist yet."""
         table = table or spec.name
