@@ -215,7 +215,7 @@ def test_bucketed_sales_upsert_matches_and_skips_table_shuffle(spark, warehouse,
     finally:
         for k, v in saved.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
-    table_scan = next(line for line in final.splitlines() if "FileScan" in line and ".sales[" in line)
+    table_scan = next(line for line in final.splitlines() if "FileScan" in line and ".sales__" in line)
     assert "Bucketed: true" in table_scan
     assert final.count("Exchange hashpartitioning") == 1
     loads.upsert(wh, log, spec, delta, key)

@@ -289,8 +289,7 @@ MONTHLY_SALES = SALES.with_partition()
 def _monthly_sales_table(spark, source_dir) -> Warehouse:
     wh, _ = new_warehouse(spark, "sales_monthly")
     routed = _sales(spark, source_dir).withColumn("part_id", loads.fact_partitions().route(F.col("date")))
-    wh.replace(MONTHLY_SALES, routed)
-    loads.declare_partitions(wh, "sales", loads.fact_partitions())
+    wh.replace(MONTHLY_SALES, routed, properties=loads.declaration(loads.fact_partitions()))
     return wh
 
 

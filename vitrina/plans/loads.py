@@ -24,7 +24,7 @@ from vitrina.operators.layout import DEFAULT_PART, RangeSpec, route_by_list
 from vitrina.operators.quality import rule_reasons
 from vitrina.sources.delimited import parse_records
 from vitrina.specs import PLAN, PRICE, SALES, Column, TableSpec
-from vitrina.warehouse import Warehouse, _lit, _q
+from vitrina.warehouse import Warehouse, _lit
 
 # Declared partitions of the fact tables: the months of 2021 and a default.
 FACT_YEAR_START = dt.date(2021, 1, 1)
@@ -57,12 +57,9 @@ def fact_partitions() -> RangeSpec:
 
 
 def declared_partitions(wh: Warehouse, table: str) -> RangeSpec:
-    """The table's declared range partitions, kept as a table property."""
-    rows = wh.spark.sql(f"SHOW TBLPROPERTIES {_q(wh.name(table))}").collect()
-    for r in rows:
-        if r[0] == PARTS_PROPERTY:
-            return RangeSpec.from_json(r[1])
-    return fact_partitions()
+    """The range partitions declared for the table, kept with its public name."""
+    found = wh.properties(table).get(PARTS_PROPERTY)
+    return RangeSpec.from_json(found) if found else fact_partitions()
 
 
 def partitions_for_months(declared: RangeSpec, months: list[str]) -> list[str]:
@@ -85,10 +82,9 @@ def month_rows(wh: Warehouse, table: str, months: list[str]) -> DataFrame:
     return wh.table(table).where(F.col("part_id").isin(parts)).drop("part_id")
 
 
-def declare_partitions(wh: Warehouse, table: str, parts: RangeSpec) -> None:
-    wh.spark.sql(
-        f"ALTER TABLE {_q(wh.name(table))} SET TBLPROPERTIES ({_lit(PARTS_PROPERTY)} = {_lit(parts.to_json())})"
-    )
+def declaration(parts: RangeSpec) -> dict[str, str]:
+    """The table property that declares ``parts``."""
+    return {PARTS_PROPERTY: parts.to_json()}
 
 
 def _rejects_spec(spec: TableSpec) -> TableSpec:
@@ -141,8 +137,7 @@ def replace_validated(
     if valid == 0:
         folder = wh.new_path(spec.name)
         wh.write_empty(base, folder)
-    wh.publish(spec, folder)
-    declare_partitions(wh, spec.name, fact_partitions())
+    wh.publish(spec, folder, properties=declaration(fact_partitions()))
     _publish_rejects(wh, spec, path, total - valid)
     if log:
         log.info(location, f"{spec.name} rows loaded: {valid}", f"end full load of {spec.name}")
@@ -179,8 +174,7 @@ def replace_months(
         raise ValueError("empty window of months")
     base = spec.without_partition()
     if not wh.exists(spec.name):
-        wh.ensure(spec)
-        declare_partitions(wh, spec.name, fact_partitions())
+        wh.ensure(spec, properties=declaration(fact_partitions()))
     declared = declared_partitions(wh, spec.name)
     missing = [m for m in window if m not in declared.names()]
     if missing:
@@ -250,7 +244,9 @@ def exchange_partition(wh: Warehouse, spec: TableSpec, part: str, staging: str)
     """Swap partition ``part`` of ``spec`` with the unpartitioned table ``staging``.
 
     Every staged row must lie inside the partition's declared range (a NULL date
-    does not); otherwise nothing changes. The swap only repoints two catalog entries.
+    does not); otherwise nothing changes. Both tables switch after all else is ready. Should the
+    process end between the two switches, the former rows are still in the newest of the
+    table's ``superseded`` stored tables.
     """
     declared = declared_partitions(wh, spec.name)
     bounds = {n: (lo, hi) for n, lo, hi in declared.ranges}
@@ -262,35 +258,16 @@ def exchange_partition(wh: Warehouse, spec: TableSpec, part: str, staging: str)
     )
     if outside.limit(1).count():
         raise ValueError(f"staged rows outside partition {part}")
-    table_q = _q(wh.name(spec.name))
-    clause = f"PARTITION (`{spec.partition_by}` = {_lit(part)})"
-    staged_location = wh.location(staging)
-    parts = wh.partitions(spec.name)
-    if part in parts:
-        former = wh.spark.sql(f"DESCRIBE TABLE EXTENDED {table_q} {clause}").collect()
-        old = next(r[1] for r in former if r[0] == "Location")
+    staged_folder = wh.location(staging)
+    base = TableSpec(staging, spec.without_partition().columns)
+    if part in wh.partitions(spec.name):
+        former = wh.location(wh.stored(spec.name), f"`{spec.partition_by}` = {_lit(part)}")
     else:
-        old = wh.new_path(staging)
-        base = TableSpec(staging, tuple(c for c in spec.columns if c.name != spec.partition_by))
-        wh.write_empty(base, old)
-    wh.spark.sql(f"ALTER TABLE {table_q} ADD IF NOT EXISTS {clause} LOCATION {_lit(staged_location)}")
-    wh.spark.sql(f"ALTER TABLE {table_q} {clause} SET LOCATION {_lit(staged_location)}")
-    wh.spark.sql(f"ALTER TABLE {_q(wh.name(staging))} SET LOCATION {_lit(old)}")
-    wh.spark.sql(f"REFRESH TABLE {table_q}")
-    wh.spark.sql(f"REFRESH TABLE {_q(wh.name(staging))}")
-
-
-def refuse_bad_files(files: dict[str, tuple[TableSpec, DataFrame]], reject_limit: int = DEFAULT_REJECT_LIMIT) -> None:
-    """Raise LoadRejected if any dimension file (with a header) has too many malformed lines.
-
-    Reads the files and changes no table, so a run can make sure of all its dimensions
-    before it replaces anything.
-    """
-    for name, (spec, lines) in files.items():
-        parsed = parse_records(lines.where(F.col("line_no") > 1).select("line_no", "line"), spec)
-        rejected = parsed.where(F.col("reasons").isNotNull()).count()
-        if rejected >= reject_limit:
-            raise LoadRejected(f"{name}: {rejected} rejected lines (limit {reject_limit})")
+        former = wh.new_path(staging)
+        wh.write_empty(base, former)
+    with wh.together():
+        wh.set_partitions(spec, {part: staged_folder})
+        wh.publish(base, former)
 
 
 def load_dimension(
@@ -349,8 +326,7 @@ def split_default_partition(wh: Warehouse, spec: TableSpec, name: str, start: dt
     default_rows = wh.table(table).where(F.col(key) == declared.default)
     rerouted = default_rows.withColumn(key, extended.route(F.col("date")))
     stats = wh.write_version(table, rerouted, key)
-    wh.swap_partitions(spec, stats.path, stats.partitions, [declared.default, name])
-    declare_partitions(wh, table, extended)
+    wh.swap_partitions(spec, stats.path, stats.partitions, [declared.default, name], declaration(extended))
 
 
 def valid_rows_in_month(rows: DataFrame, month: str) -> DataFrame:

@@ -37,15 +37,15 @@ def warehouse_refresh(
 ) -> DataFrame:
     """Reload both facts and all four dimensions, then build the month's mart and view.
 
-    The dimension files are checked before any table changes, so a bad file leaves all
-    earlier tables as they were. Facts are loaded first, then dimensions, then the mart. A
-    rerun replaces each table again and gives the same tables.
+    Facts are loaded first, then dimensions, and all six tables switch to their new rows
+    when the last load has succeeded; a load that fails leaves every earlier table as it
+    was. A rerun replaces each table again and gives the same tables.
     """
     log.info("refresh", f"start refresh for {month}")
-    loads.refuse_bad_files({n: (DIMENSIONS[n], loads.file_lines(dim_lines, f)) for n, f in DIMENSION_FILES.items()})
-    loads.load_sales_full(wh, log, sales)
-    loads.load_plan_full(wh, log, plan)
-    load_dimensions(wh, log, dim_lines)
+    with wh.together():
+        loads.load_sales_full(wh, log, sales)
+        loads.load_plan_full(wh, log, plan)
+        load_dimensions(wh, log, dim_lines)
     build_month(wh, log, month)
     log.info("refresh", f"end refresh for {month}")
     return wh.table(REPORT_VIEW)

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrina.audit import classify_requests, job_clock, normalise, rejection_reason
+from vitrina.audit import classify_requests, job_clock, max_log_id, normalise, rejection_reason
 from vitrina.operators.sequence import number_rows
 from vitrina.specs import LOGS, Column, TableSpec
 from vitrina.streaming.sources import state_partitions
-from vitrina.warehouse import Warehouse, _lit, _q
+from vitrina.warehouse import Warehouse
 
 BATCH_SHIFT = 32
 BASE_PROPERTY = "vitrina.log_id_base"
@@ -44,21 +44,19 @@ REJECTS = TableSpec(
 
 
 def prepare_log(wh: Warehouse, existing: DataFrame) -> int:
-    """Create the partitioned log with the existing rows as batch -1; fix the id base."""
+    """Create the tables that are missing, the log with the existing rows as batch -1.
+
+    Returns the id base, which is kept with the log from the moment the log exists.
+    """
+    for spec in (STREAM_KEYS, REJECTS):
+        wh.ensure(spec)
     if not wh.exists(STREAM_LOG.name):
         path = wh.new_path(STREAM_LOG.name)
         existing.select(*LOGS.names).withColumn("batch_id", F.lit(-1).cast("bigint")).write.partitionBy(
             "batch_id"
         ).parquet(path)
-        wh.publish(STREAM_LOG, path)
-        for spec in (STREAM_KEYS, REJECTS):
-            wh.ensure(spec)
-        base = wh.table(STREAM_LOG.name).agg(F.max("log_id")).first()[0] or 0
-        wh.spark.sql(
-            f"ALTER TABLE {_q(wh.name(STREAM_LOG.name))} SET TBLPROPERTIES ({_lit(BASE_PROPERTY)} = {_lit(str(base))})"
-        )
-    props = wh.spark.sql(f"SHOW TBLPROPERTIES {_q(wh.name(STREAM_LOG.name))}").collect()
-    return int(next(r[1] for r in props if r[0] == BASE_PROPERTY))
+        wh.publish(STREAM_LOG, path, properties={BASE_PROPERTY: str(max_log_id(existing))})
+    return int(wh.properties(STREAM_LOG.name)[BASE_PROPERTY])
 
 
 def start_audit_stream(
@@ -81,7 +79,7 @@ def start_audit_stream(
     who = user if user is not None else spark.sparkContext.sparkUser()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in wh.partitions(STREAM_LOG.name):
+        if wh.has_partition(STREAM_LOG, str(batch_id)):
             return
         batch = batch.persist()
         try:
@@ -98,9 +96,8 @@ def start_audit_stream(
         rows.select("request_id", *LOGS.names).write.mode("errorifexists").parquet(folder)
         rejected_folder = wh.new_path(REJECTS.name)
         batch.where(F.col("reasons").isNotNull()).write.mode("errorifexists").parquet(rejected_folder)
-        clause = f"PARTITION (batch_id = {int(batch_id)})"
         for spec, location in ((REJECTS, rejected_folder), (STREAM_KEYS, folder), (STREAM_LOG, folder)):
-            spark.sql(f"ALTER TABLE {_q(wh.name(spec.name))} ADD IF NOT EXISTS {clause} LOCATION {_lit(location)}")
+            wh.add_partitions(spec, {str(batch_id): location}, wh.stored(spec.name))
 
     if dedup_delay:
         timed = requests.withColumn("_event_time", F.col("requested_at").cast("timestamp"))

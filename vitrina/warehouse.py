@@ -1,25 +1,27 @@
-"""Warehouse tables in the Spark catalog, replaced safely without transactions.
+"""Warehouse tables in the Spark catalog, replaced in one step without transactions.
 
 Every write goes to a new version folder under the warehouse root and is published
-only after it has been written completely, by repointing the catalog:
-
-* an unpartitioned table gets ``ALTER TABLE ... SET LOCATION``;
-* a partitioned table replaced as a whole is re-declared over the new folder and its
-  partitions recovered;
-* a partitioned table replaced month by month gets ``ADD PARTITION`` / ``SET
-  LOCATION`` / ``DROP PARTITION`` for exactly the months in the window, so the other
-  partitions keep their files.
-
-Until the catalog is repointed, readers keep seeing the previous rows, so a failed
-load leaves the old table readable. Superseded folders stay on disk; nothing here
-ever deletes or overwrites a file. All tables are external Parquet tables, so
-dropping a table or a partition only removes catalog entries.
+only after it has been written completely:
+
+* an unpartitioned table is repointed with ``ALTER TABLE ... SET LOCATION``;
+* a partitioned table is a view with the table's public name over a stored table
+  ``<name>__<id>``. Each change, of the whole table or of some partitions, declares a
+  new stored table, whose unchanged partitions point at the folders they had, and then
+  switches the view to it with one ``CREATE OR REPLACE VIEW``.
+
+Until that switch, readers see all of the previous rows and after it all of the new
+ones. Nothing here deletes or overwrites a file: superseded folders stay on disk, and
+superseded stored tables stay in the catalog, so that running queries can finish on
+them; ``superseded`` lists them. All tables are external Parquet tables, so dropping a
+table or a partition only removes catalog entries.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from vitrina.specs import TableSpec
 
 ZSTD_LEVEL = 1
+STORED_IN = "vitrina.stored_in"  # property of a public view: the stored table it shows
 
 
 @dataclass
@@ -57,6 +60,10 @@ def _sql_value(value, dtype: str) -> str:
     return _lit(value)
 
 
+def _properties(values: dict[str, str]) -> str:
+    return ", ".join(f"{_lit(k)} = {_lit(v)}" for k, v in values.items())
+
+
 def _buckets_clause(spec: TableSpec) -> str:
     if not spec.buckets:
         return ""
@@ -71,6 +78,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._waiting: list[Callable[[], None]] | None = None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)} LOCATION {_lit(self.root + '/_database')}")
 
     # -- names and paths -------------------------------------------------------------
@@ -83,6 +91,20 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def properties(self, table: str) -> dict[str, str]:
+        """The properties kept with a table's public name."""
+        return {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {_q(self.name(table))}").collect()}
+
+    def stored(self, table: str) -> str:
+        """The stored table that holds the rows of ``table`` (itself unless partitioned)."""
+        return self.properties(table).get(STORED_IN, table)
+
+    def superseded(self, table: str) -> list[str]:
+        """Stored tables that earlier versions of ``table`` used. They can be dropped once
+        no running query reads them."""
+        named = self.spark.sql(f"SHOW TABLES IN {_q(self.database)} LIKE {_lit(table + '__*')}").collect()
+        return sorted({r.tableName for r in named} - {self.stored(table)})
+
     def new_path(self, table: str) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return f"{self.root}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
@@ -166,55 +188,75 @@ class Warehouse:
         fs.mkdirs(folder)
 
     # -- publishing ------------------------------------------------------------------
-    def publish(self, spec: TableSpec, location: str, table: str | None = None) -> None:
-        """Point ``table`` (default ``spec.name``) at ``location`` holding a whole new version."""
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Switch the tables published inside the block only when the block has ended well.
+
+        Inside it, readers (the block included) still see the earlier tables; if it
+        raises, none of them changes.
+        """
+        self._waiting = []
+        try:
+            yield
+            switches = self._waiting
+        finally:
+            self._waiting = None
+        for switch in switches:
+            switch()
+
+    def _switch(self, switch: Callable[[], None]) -> None:
+        if self._waiting is None:
+            switch()
+        else:
+            self._waiting.append(switch)
+
+    def publish(
+        self, spec: TableSpec, location: str, table: str | None = None, properties: dict[str, str] | None = None
+    ) -> None:
+        """Point ``table`` (default ``spec.name``) at ``location`` holding a whole new version.
+
+        ``properties`` are kept with the public name of a partitioned table.
+        """
         table = table or spec.name
-        qualified = _q(self.name(table))
         if spec.partition_by is None:
-            if self.exists(table):
-                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_lit(location)}")
-            else:
-                self.spark.sql(
-                    f"CREATE TABLE {qualified} ({spec.ddl()}) USING parquet LOCATION {_lit(location)}"
-                )
+            self._switch(lambda: self._repoint(spec, location, table))
+            return
+        stored = self._declare(spec, location, table)
+        self.spark.sql(f"ALTER TABLE {_q(self.name(stored))} RECOVER PARTITIONS")
+        self._switch(lambda: self._show(table, stored, properties or {}))
+
+    def _repoint(self, spec: TableSpec, location: str, table: str) -> None:
+        qualified = _q(self.name(table))
+        if self.exists(table):
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_lit(location)}")
         else:
-            self._replace_partitioned(spec, location, table)
+            self.spark.sql(f"CREATE TABLE {qualified} ({spec.ddl()}) USING parquet LOCATION {_lit(location)}")
         self.spark.sql(f"REFRESH TABLE {qualified}")
 
-    def _replace_partitioned(self, spec: TableSpec, location: str, table: str) -> None:
-        """Complete the new table under another name, then let it take the public name.
-
-        If that fails, the former table gets its name back. Only a process that ends
-        between the two renames leaves the former rows under ``<table>__former_<id>``.
-        """
-        mark = uuid.uuid4().hex[:8]
-        public, new, former = (_q(self.name(n)) for n in (table, f"{table}__new_{mark}", f"{table}__former_{mark}"))
+    def _declare(self, spec: TableSpec, location: str, table: str) -> str:
+        """A new stored table without partitions; returns its name."""
+        stored = f"{table}__{uuid.uuid4().hex[:10]}"
         self.spark.sql(
-            f"CREATE TABLE {new} ({spec.ddl()}) USING parquet "
+            f"CREATE TABLE {_q(self.name(stored))} ({spec.ddl()}) USING parquet "
             f"PARTITIONED BY (`{spec.partition_by}`){_buckets_clause(spec)} LOCATION {_lit(location)}"
         )
-        self.spark.sql(f"ALTER TABLE {new} RECOVER PARTITIONS")
-        replaces = self.exists(table)
-        if replaces:
-            self.spark.sql(f"ALTER TABLE {public} RENAME TO {former}")
-        try:
-            self.spark.sql(f"ALTER TABLE {new} RENAME TO {public}")
-        except Exception:
-            if replaces:
-                self.spark.sql(f"ALTER TABLE {former} RENAME TO {public}")
-            raise
-        if replaces:
-            self.spark.sql(f"DROP TABLE {former}")
-
-    def ensure(self, spec: TableSpec, table: str | None = None) -> None:
+        return stored
+
+    def _show(self, table: str, stored: str, properties: dict[str, str]) -> None:
+        kept = _properties({**properties, STORED_IN: stored})
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {_q(self.name(table))} TBLPROPERTIES ({kept}) "
+            f"AS SELECT * FROM {_q(self.name(stored))}"
+        )
+
+    def ensure(self, spec: TableSpec, table: str | None = None, properties: dict[str, str] | None = None) -> None:
         """Create an empty table for ``spec`` if it does not exist yet."""
         table = table or spec.name
         if self.exists(table):
             return
         path = self.new_path(table)
-        data_cols = TableSpec(spec.name, tuple(c for c in spec.columns if c.name != spec.partition_by))
-        self.write_empty(data_cols, path)
-        self.publish(spec, path, table)
+        self.write_empty(spec, path)
+        self.publish(spec, path, table, properties)
 
     def replace(
         self,
@@ -223,42 +265,64 @@ class Warehouse:
         table: str | None = None,
         sort_within: list[str] | None = None,
         compression: str = "zstd",
+        properties: dict[str, str] | None = None,
     ) -> WriteStats:
         """Replace a whole table with ``df`` (written first, published after)."""
         table = table or spec.name
         stats = self.write_version(
             table, df.select(*spec.names), spec.partition_by, compression, sort_within
         )
-        self.publish(spec, stats.path, table)
+        self.publish(spec, stats.path, table, properties)
         return stats
 
-    def swap_partitions(
-        self, spec: TableSpec, location: str, present: list[str], window: list[str], table: str | None = None
+    def set_partitions(
+        self,
+        spec: TableSpec,
+        folders: dict[str, str | None],
+        table: str | None = None,
+        properties: dict[str, str] | None = None,
     ) -> None:
-        """Repoint the partitions named in ``window`` to ``location``.
+        """Give each partition named in ``folders`` that folder's files, all in one step.
 
-        A window partition that has no folder in the new version (no rows) is dropped
-        from the catalog, so it reads as empty; partitions outside the window keep
-        their current files.
+        A partition with folder None ends without rows; partitions that are not named
+        keep their files. ``properties`` replace those of the same name.
         """
         table = table or spec.name
-        qualified = _q(self.name(table))
-        key = spec.partition_by
+        earlier = self.properties(table)
+        stored = earlier[STORED_IN]
+        kept = {p: self.location(stored, f"`{spec.partition_by}` = {_lit(p)}") for p in self.partitions(table) if p not in folders}
+        new = self._declare(spec, self.new_path(table), table)
+        self.add_partitions(spec, {**kept, **{p: f for p, f in folders.items() if f}}, new)
+        self._switch(lambda: self._show(table, new, {**earlier, **(properties or {})}))
+
+    def add_partitions(self, spec: TableSpec, folders: dict[str, str], stored: str) -> None:
+        """Add partitions to a stored table in one statement; those it has stay as they are."""
+        if folders:
+            added = " ".join(f"PARTITION (`{spec.partition_by}` = {_lit(p)}) LOCATION {_lit(f)}" for p, f in folders.items())
+            self.spark.sql(f"ALTER TABLE {_q(self.name(stored))} ADD IF NOT EXISTS {added}")
+
+    def swap_partitions(
+        self,
+        spec: TableSpec,
+        location: str,
+        present: list[str],
+        window: list[str],
+        properties: dict[str, str] | None = None,
+    ) -> None:
+        """Replace the partitions in ``window`` by those of the version at ``location``,
+        which has folders for the partitions ``present``; the others end without rows."""
         have = set(present)
-        for part in window:
-            clause = f"PARTITION (`{key}` = {_lit(part)})"
-            if part in have:
-                folder = f"{location}/{key}={part}"
-                self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {clause} LOCATION {_lit(folder)}")
-                self.spark.sql(f"ALTER TABLE {qualified} {clause} SET LOCATION {_lit(folder)}")
-            else:
-                self.spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS {clause}")
-        self.spark.sql(f"REFRESH TABLE {qualified}")
+        folders = {p: f"{location}/{spec.partition_by}={p}" if p in have else None for p in window}
+        self.set_partitions(spec, folders, properties=properties)
 
     def partitions(self, table: str) -> list[str]:
-        rows = self.spark.sql(f"SHOW PARTITIONS {_q(self.name(table))}").collect()
+        rows = self.spark.sql(f"SHOW PARTITIONS {_q(self.name(self.stored(table)))}").collect()
         return [r[0].split("=", 1)[1] for r in rows]
 
+    def has_partition(self, spec: TableSpec, value: str) -> bool:
+        clause = f"PARTITION (`{spec.partition_by}` = {_lit(value)})"
+        return bool(self.spark.sql(f"SHOW PARTITIONS {_q(self.name(self.stored(spec.name)))} {clause}").head(1))
+
     def append(self, spec: TableSpec, df: DataFrame, table: str | None = None) -> int:
         """Append rows as new files in the table's current folder (earlier files untouched)."""
         table = table or spec.name
@@ -271,8 +335,10 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {_q(self.name(table))}")
         return int(observation.get.get("rows", 0))
 
-    def location(self, table: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_q(self.name(table))}").collect()
+    def location(self, table: str, partition: str = "") -> str:
+        """The folder of a stored table, or of its partition ``column = value``."""
+        clause = f" PARTITION ({partition})" if partition else ""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_q(self.name(table))}{clause}").collect()
         for r in rows:
             if r[0] == "Location":
                 return r[1]
@@ -291,4 +357,6 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {_q(self.name(name))} AS {select_sql}")
 
     def drop(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {_q(self.name(table))}")
+        """Remove a table's public name; its files stay."""
+        kind = "VIEW" if self.exists(table) and self.stored(table) != table else "TABLE"
+        self.spark.sql(f"DROP {kind} IF EXISTS {_q(self.name(table))}")
