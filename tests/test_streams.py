@@ -6,7 +6,7 @@ from compare import diff
 from vitrina.plans import checks, loads, marts
 from vitrina.session import fresh_dir
 from vitrina.streaming import audit as audit_stream
-from vitrina.streaming.ingest import read_ingested, start_ingest
+from vitrina.streaming.ingest import start_ingest
 from vitrina.streaming.mart import start_mart_stream
 from vitrina.streaming.sources import stream_files
 from vitrina.streaming.upsert import start_upsert_stream
@@ -31,18 +31,23 @@ def test_ingest_survives_restart(spark, data_dir):
     base = fresh_dir(spark, "test-ingest")
     folders = split_into_files(src, f"{base}/input", 3)
     arriving = f"{base}/arriving"
-    table, rejects, ckpt = f"{base}/sales", f"{base}/rejects", f"{base}/ckpt"
+    from vitrina import jobs
+
+    wh, _ = jobs.new_warehouse(spark, "test-ingest", with_log=False)
     for step, folder in enumerate(folders):
         spark.read.parquet(folder).write.parquet(f"{arriving}/batch{step}.parquet")
         stream = stream_files(spark, arriving, src.schema, files_per_batch=1, recursive=True)
-        drain(start_ingest(stream, table, rejects, ckpt))
-    got = [tuple(r) for r in read_ingested(spark, table).collect()]
+        drain([start_ingest(wh, stream, f"{base}/ckpt")])
+    got = [tuple(r) for r in wh.table("sales").collect()]
     expected = src.where(checks.quality.rule_reasons(checks.SALES).isNull()).withColumn(
         "part_id", loads.fact_partitions().route(F.col("date"))
     )
     assert not diff(got, [tuple(r) for r in expected.collect()])
-    bad = spark.read.parquet(rejects).count()
-    assert bad == checks.sales_load_rejects(src).count()
+    assert wh.table("sales_rejects").count() == checks.sales_load_rejects(src).count()
+    # a batch whose checkpoint entry was lost runs again and adds nothing
+    again = stream_files(spark, arriving, src.schema, files_per_batch=1, recursive=True)
+    drain([start_ingest(wh, again, f"{base}/ckpt-lost")])
+    assert wh.table("sales").count() == len(got)
 
 
 def test_mart_stream_matches_batch_mart(spark, data_dir):
@@ -106,8 +111,11 @@ def test_stream_upsert_equals_batch_upsert(spark, data_dir):
     wh, log = jobs.new_warehouse(spark, "test-upsert-stream")
     loads.load_sales_full(wh, log, lines)
     base = f"{wh.root}/input"
-    spark.read.parquet(str(d / "receipt_line_delta.parquet")).write.parquet(f"{base}/arriving/0.parquet")
-    q = start_upsert_stream(wh, stream_files(spark, f"{base}/arriving", delta.schema, recursive=True), f"{wh.root}/ckpt")
+    # made for the test: one key in both batches, with different quantities
+    repeated = delta.where("check_nm IS NOT NULL AND check_pos IS NOT NULL").limit(1).withColumn("quantity", F.lit(77))
+    delta = delta.unionByName(spark.createDataFrame(repeated.collect(), delta.schema)).checkpoint()
+    split_into_files(delta, f"{base}/arriving", 2)
+    q = start_upsert_stream(wh, stream_files(spark, f"{base}/arriving", delta.schema, files_per_batch=1, recursive=True), f"{wh.root}/ckpt")
     drain([q])
     got = [tuple(r) for r in wh.table("sales").collect()]
     wh2, log2 = jobs.new_warehouse(spark, "test-upsert-batch")

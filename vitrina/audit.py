@@ -51,11 +51,11 @@ def classify_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def normalise(events: DataFrame, clock: dt.datetime, user: str) -> DataFrame:
-    """Log columns (without ``log_id``) from accepted events."""
+def normalise(events: DataFrame, clock: dt.datetime, user: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Log columns (without ``log_id``) from accepted events, after the columns in ``carry``."""
     t = F.upper(F.col("log_type"))
     return events.select(
-        *[c for c in events.columns if c == "request_id"],
+        *carry,
         ntz(clock).alias("log_timestamp"),
         t.alias("log_type"),
         F.coalesce(F.col("log_msg"), F.lit(EMPTY_MESSAGE)).alias("log_msg"),
@@ -82,7 +82,7 @@ def numbered_log_rows(
     rejected = classified.where(F.col("reasons").isNotNull())
     base = max_log_id(existing)
     numbered = number_rows(accepted, "request_id", "_rank")
-    rows = normalise(numbered, clock, user).join(numbered.select("request_id", "_rank"), "request_id")
+    rows = normalise(numbered, clock, user, carry=("request_id", "_rank"))
     rows = rows.withColumn("log_id", F.lit(base) + F.col("_rank")).drop("_rank")
     return rows.select("request_id", *LOGS.names), rejected
 

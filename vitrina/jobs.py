@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrina.audit import AuditLog, numbered_log_rows
 from vitrina.functions.cipher import caesar_shift
+from vitrina.functions.months import month_first_day, months_between_keys, shift_months
 from vitrina.operators.layout import (
     DEFAULT_PART,
     RangeSpec,
@@ -26,13 +27,20 @@ from vitrina.operators.layout import (
     route_by_list,
     shard_skew,
 )
-from vitrina.plans import checks, loads, marts, runs, serving
-from vitrina.plans.publish import REPORT_VIEW, bind_report_view, publish_mart, publish_trailing
+from vitrina.plans import checks, deliveries, loads, marts, restatement, runs, serving
+from vitrina.plans.publish import (
+    MART_SPEC_COLUMNS,
+    REPORT_VIEW,
+    bind_report_view,
+    publish_mart,
+    publish_trailing,
+    report_sql,
+)
 from vitrina.session import fresh_dir
-from vitrina.sources.delimited import parse_records, read_records, write_records
+from vitrina.sources.delimited import format_records, parse_records, read_exported, write_records
 from vitrina.sources.parquet import read_source
 from vitrina.sources.remote import read_declared, read_monthly_slices
-from vitrina.specs import CHANEL, LOGS, PRICE, PRODUCT, REGION, SALES, Column, TableSpec
+from vitrina.specs import CHANEL, DIMENSIONS, LOGS, PRICE, PRODUCT, REGION, SALES, Column, TableSpec
 from vitrina.warehouse import Warehouse
 
 MART_MONTH = "202105"
@@ -121,6 +129,47 @@ def plan_fact_mart_any_year(spark: SparkSession, source_dir: str, month: str = A
     )
 
 
+def plan_fact_report_any_year(spark: SparkSession, source_dir: str, month: str = ANY_YEAR_MONTH) -> DataFrame:
+    """The reporting view over the mart that takes the month number in any year."""
+    wh, _ = new_warehouse(spark, "plan_fact_report_any_year", with_log=False)
+    mart = TableSpec("plan_fact_any_year", MART_SPEC_COLUMNS)
+    wh.replace(mart, plan_fact_mart_any_year(spark, source_dir, month))
+    _dims_as_views(wh, source_dir)
+    wh.view(f"{REPORT_VIEW}_any_year", report_sql(wh, mart.name))
+    return wh.table(f"{REPORT_VIEW}_any_year")
+
+
+def plan_fact_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the late batch of receipt lines changes in the year's reported plan-fact figures."""
+    wh, log = new_warehouse(spark, "plan_fact_restatement")
+    loads.load_sales_full(wh, log, _sales(spark, source_dir))
+    loads.load_plan_full(wh, log, _src(spark, source_dir, "sales_plan"))
+    _dims_as_views(wh, source_dir)
+    months = months_between_keys(YEAR_START, YEAR_END)
+    return restatement.restate(wh, log, _src(spark, source_dir, "receipt_line_delta"), months)
+
+
+def receipt_value_mart(spark: SparkSession, source_dir: str, month: str = TRAILING_MONTH) -> DataFrame:
+    """Sales value and average receipt per region and channel over the three months before ``month``."""
+    return marts.receipt_value_mart(_sales(spark, source_dir), _src(spark, source_dir, "price_dict"), month)
+
+
+def price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From which to which delivered price file each price was in force."""
+    return deliveries.price_history(_src(spark, source_dir, "dim_csv_deliveries"))
+
+
+def load_failure_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log every delivered dimension file that a load refuses; return the new log rows."""
+    wh, _ = new_warehouse(spark, "load_failure_log", with_log=False)
+    wh.replace(LOGS, _src(spark, source_dir, "audit_log"))
+    specs = {file_name: DIMENSIONS[name] for name, file_name in runs.DIMENSION_FILES.items()}
+    rows = deliveries.refused_load_rows(_src(spark, source_dir, "dim_csv_deliveries"), wh.table(LOGS.name), specs)
+    new_rows = spark.read.parquet(wh.write_version("refused_loads", rows).path)
+    wh.append(LOGS, new_rows)
+    return new_rows
+
+
 def plan_fact_full_reconcile(spark: SparkSession, source_dir: str, month: str = MART_MONTH) -> DataFrame:
     """Plan and fact fully reconciled: unplanned sales kept, placeholder bestseller where a region has none."""
     return marts.plan_fact_mart(
@@ -134,8 +183,6 @@ def plan_fact_full_reconcile(spark: SparkSession, source_dir: str, month: str =
 
 def plan_fact_year(spark: SparkSession, source_dir: str, first: str = "202101", last: str = "202112") -> DataFrame:
     """The plan-fact mart of every month from ``first`` to ``last`` in one pass, tagged with its month."""
-    from vitrina.functions.months import month_first_day, months_between_keys, shift_months
-
     months = months_between_keys(month_first_day(first), shift_months(month_first_day(last), 1))
     return marts.plan_fact_months(
         _sales(spark, source_dir), _src(spark, source_dir, "sales_plan"), _src(spark, source_dir, "product_dict"), months
@@ -226,23 +273,16 @@ def federated_chanel_read(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the price table as headerless delimited text files, then read the lines."""
-    path = fresh_dir(spark, "price_csv_export")
-    write_records(_src(spark, source_dir, "price_dict"), PRICE, path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    """Write the price table as headerless delimited text files, then read the records as text."""
+    return format_records(price_csv_reload(spark, source_dir), PRICE)
 
 
 def price_csv_reload(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export the price table as delimited text and read the files back with the
-    delimited reader; the rows equal the price table's (empty text stays distinct
-    from NULL)."""
-    path = fresh_dir(spark, "price_csv_reload")
+    """Export the price table as delimited text and read the files back; the rows equal
+    the price table's (empty text stays distinct from NULL, line breaks are kept)."""
+    path = fresh_dir(spark, "price_csv_export")
     write_records(_src(spark, source_dir, "price_dict"), PRICE, path)
-    parsed = read_records(spark, path, PRICE, header=False)
-    bad = parsed.where(F.col("reasons").isNotNull()).count()
-    if bad:
-        raise ValueError(f"{bad} exported lines do not read back")
-    return parsed.select(*PRICE.names)
+    return read_exported(spark, path, PRICE)
 
 
 def _dim_load(spark, source_dir, spec, file_name):
@@ -511,12 +551,11 @@ def _await(queries) -> None:
 
 def sales_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest arriving receipt lines continuously (here: until the stream is drained)."""
-    from vitrina.streaming.ingest import read_ingested, start_ingest
+    from vitrina.streaming.ingest import start_ingest
 
-    base = fresh_dir(spark, "sales_stream_ingest")
-    table, rejects = f"{base}/sales", f"{base}/sales_rejects"
-    _await(start_ingest(_stream(spark, source_dir, "receipt_lines"), table, rejects, f"{base}/checkpoints"))
-    return read_ingested(spark, table)
+    wh, _ = new_warehouse(spark, "sales_stream_ingest", with_log=False)
+    _await([start_ingest(wh, _stream(spark, source_dir, "receipt_lines"), f"{wh.root}/checkpoints/ingest")])
+    return wh.table("sales")
 
 
 def plan_fact_mart_stream(spark: SparkSession, source_dir: str, month: str = MART_MONTH) -> DataFrame:

@@ -16,6 +16,8 @@ window sort. The plan is aggregated by its own keys and left-joined to the facts
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,28 @@ REPORT_COLUMNS = [
 ]
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A dimension that the report reads: its keys and the columns it adds, each as
+    report column -> dimension column."""
+
+    table: str
+    keys: dict[str, str]
+    adds: dict[str, str]
+
+
+def report_lookups(price_by_channel: bool = False) -> tuple[Lookup, ...]:
+    """``top_code`` is the bestseller's code as an integer. The price is that of the region
+    and product, and with ``price_by_channel`` of the row's own channel."""
+    channel = {"distr_chan": "distr_chan"}
+    return (
+        Lookup("region", {"region": "region"}, {"region_name": "txt"}),
+        Lookup("chanel", channel, {"channel_name": "txtsh"}),
+        Lookup("product", {"top_code": "material"}, {"top_brand": "brand", "top_name": "txt"}),
+        Lookup("price", {"region": "region", "top_code": "material"} | (channel if price_by_channel else {}), {"top_price": "price"}),
+    )
+
+
 def in_month(date: Column, month: str, any_year: bool = False) -> Column:
     """Rows dated in calendar month ``month``; with ``any_year`` the same month number
     in any year (NULL dates never count)."""
@@ -238,31 +262,16 @@ def plan_fact_report(
 
     Inner joins throughout: a mart row with no region, channel, product or price
     match yields no row, and repeated dimension or price rows multiply rows. The
-    price is looked up by region and product; ``price_by_channel`` adds the channel.
-    The region and channel dimensions are fixed small lists and are broadcast; the
-    product and price joins see only the mart's few hundred rows on the other side,
-    so AQE broadcasts whichever side turns out small at run time.
+    region and channel dimensions are small lists, and the product and price joins see only
+    the mart's few hundred rows on the other side, so adaptive execution broadcasts
+    whichever side turns out small at run time.
     """
-    m = mart.withColumn("_code", code_as_int("top_material"))
-    r = region.select(F.col("region"), F.col("txt").alias("region_name"))
-    c = chanel.select(F.col("distr_chan"), F.col("txtsh").alias("channel_name"))
-    p = product.select(
-        F.col("material").alias("_code"), F.col("brand").alias("top_brand"), F.col("txt").alias("top_name")
-    )
-    keys = ["region", "_code"] + (["distr_chan"] if price_by_channel else [])
-    pr = price.select(
-        F.col("region"),
-        F.col("material").alias("_code"),
-        F.col("distr_chan"),
-        F.col("price").alias("top_price"),
-    ).select(*keys, "top_price")
-    out = (
-        m.join(r, "region", "inner")
-        .join(c, "distr_chan", "inner")
-        .join(p, "_code", "inner")
-        .join(pr, keys, "inner")
-    )
-    return out.select(*REPORT_COLUMNS)
+    dims = {"region": region, "chanel": chanel, "product": product, "price": price}
+    rows = mart.withColumn("top_code", code_as_int("top_material"))
+    for look in report_lookups(price_by_channel):
+        shown = [F.col(c).alias(name) for name, c in {**look.keys, **look.adds}.items()]
+        rows = rows.join(dims[look.table].select(*shown), list(look.keys))
+    return rows.select(*REPORT_COLUMNS)
 
 
 def trailing_window(date: Column, month: str) -> Column:
@@ -319,3 +328,26 @@ def sales_trailing_by_month(sales: DataFrame, first_month: str, last_month: str)
         exploded.groupBy(F.date_format("m", "yyyyMM").alias("month"), "region", "material", "distr_chan")
         .agg(*_trailing_aggs(False, 0.01))
     )
+
+
+def receipt_value_mart(sales: DataFrame, price: DataFrame, month: str) -> DataFrame:
+    """Sales value and average receipt per region and channel over the trailing window.
+
+    A line is worth its quantity times the highest price listed for its region, channel
+    and product; without a price or a quantity it has no value and is counted apart.
+    """
+    listed = price.groupBy("region", "distr_chan", F.col("material").alias("code")).agg(F.max("price").alias("price"))
+    lines = sales.where(trailing_window(F.col("date"), month)).withColumn("code", code_as_int("material"))
+    value = F.col("quantity").cast("bigint") * F.col("price")
+    valued = lines.join(listed, ["region", "distr_chan", "code"], "left").withColumn("value", value)
+    receipt = F.when(F.col("value").isNotNull(), F.col("check_nm"))
+    return (
+        valued.groupBy("region", "distr_chan")
+        .agg(
+            F.sum("value").alias("amount"),
+            F.count_distinct(receipt).alias("receipts"),
+            F.count_if(F.col("value").isNull()).alias("unpriced_lines"),
+        )
+        .withColumn("avg_receipt", F.when(F.col("receipts") > 0, F.col("amount") / F.col("receipts")))
+        .select("region", "distr_chan", "amount", "receipts", "avg_receipt", "unpriced_lines")
+    )

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.audit import AuditLog
-from vitrina.plans.marts import MART_COLUMNS
+from vitrina.plans.marts import MART_COLUMNS, REPORT_COLUMNS, report_lookups
 from vitrina.specs import Column, TableSpec
-from vitrina.warehouse import Warehouse
+from vitrina.warehouse import Warehouse, _q
 
 MART_SPEC_COLUMNS = (
     Column("region", "string"),
@@ -39,20 +39,14 @@ def mart_spec(month: str) -> TableSpec:
     return TableSpec(f"plan_fact_{month}", MART_SPEC_COLUMNS)
 
 
-def report_sql(wh: Warehouse, month: str, price_by_channel: bool = False) -> str:
-    """SQL of the reporting view over one month's mart (same joins as ``plan_fact_report``)."""
-    mart = wh.name(f"plan_fact_{month}")
-    channel_key = " AND pr.distr_chan = m.distr_chan" if price_by_channel else ""
-    code = "CASE WHEN trim(m.top_material) RLIKE '^[+-]?[0-9]+\\\\z' THEN try_cast(trim(m.top_material) AS INT) END"
-    return (
-        "SELECT m.region, r.txt AS region_name, m.matdirec, m.distr_chan, c.txtsh AS channel_name, "
-        "m.pct_achieved, m.top_material, p.brand AS top_brand, p.txt AS top_name, pr.price AS top_price "
-        f"FROM {mart} m "
-        f"JOIN {wh.name('region')} r ON r.region = m.region "
-        f"JOIN {wh.name('chanel')} c ON c.distr_chan = m.distr_chan "
-        f"JOIN {wh.name('product')} p ON p.material = {code} "
-        f"JOIN {wh.name('price')} pr ON pr.region = m.region AND pr.material = p.material{channel_key}"
-    )
+def report_sql(wh: Warehouse, mart: str) -> str:
+    """SQL of the reporting view over a published mart, from the report's lookups."""
+    code = "CASE WHEN trim(top_material) RLIKE '^[+-]?[0-9]+\\\\z' THEN try_cast(trim(top_material) AS INT) END"
+    rows = f"(SELECT *, {code} AS top_code FROM {_q(wh.name(mart))})"
+    for look in report_lookups():
+        shown = ", ".join(f"{c} AS {name}" for name, c in {**look.keys, **look.adds}.items())
+        rows += f" JOIN (SELECT {shown} FROM {_q(wh.name(look.table))}) USING ({', '.join(look.keys)})"
+    return f"SELECT {', '.join(REPORT_COLUMNS)} FROM {rows}"
 
 
 def ordered_mart(mart: DataFrame) -> DataFrame:
@@ -85,8 +79,7 @@ def publish_marts(wh: Warehouse, log: AuditLog, months: list[str], marts_df: Dat
     The rows are written once, partitioned by month, and each month's folder becomes
     its own ``plan_fact_<month>`` table; a month without rows gets an empty version.
     """
-    for m in months:
-        log.info(f"plan_fact_mart:{m}", f"start building plan_fact_{m}")
+    log.write([("INFO", f"start building plan_fact_{m}", f"plan_fact_mart:{m}") for m in months])
     stats = wh.write_version("plan_fact_months", marts_df.select("month", *MART_COLUMNS), "month")
     counts = {}
     per_month = {}
@@ -118,7 +111,7 @@ def bind_report_view(wh: Warehouse, month: str) -> None:
     for dim in ("region", "chanel", "product", "price"):
         if not wh.exists(dim):
             return
-    wh.view(REPORT_VIEW, report_sql(wh, month))
+    wh.view(REPORT_VIEW, report_sql(wh, mart_spec(month).name))
 
 
 def publish_trailing(wh: Warehouse, log: AuditLog, month: str, mart: DataFrame) -> int:

@@ -111,8 +111,19 @@ def format_records(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def write_records(df: DataFrame, spec: TableSpec, path: str) -> None:
-    """Write rows as headerless UTF-8 delimited text, one part file per task."""
-    format_records(df, spec).write.mode("errorifexists").text(path)
+    """Write rows as headerless UTF-8 delimited text, in parts of up to a million records."""
+    format_records(df, spec).write.mode("errorifexists").option("maxRecordsPerFile", 1_000_000).text(path)
+
+
+def read_exported(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """The rows that ``write_records`` wrote, line breaks inside values included.
+
+    A file whose values may hold line breaks is read by one task, hence the small parts.
+    """
+    return spark.read.csv(
+        path, schema=spec.schema, sep=";", quote='"', escape='"', multiLine=True, lineSep="\n", mode="FAILFAST",
+        nullValue="\x00", emptyValue="",
+    )  # an empty unquoted field takes the null value, "" the empty one
 
 
 def read_records(

@@ -90,7 +90,7 @@ def start_audit_stream(
     def _write(batch: DataFrame, batch_id: int) -> None:
         accepted = batch.where(F.col("reasons").isNull()).drop("reasons")
         numbered = number_rows(accepted, "request_id", "_rank")
-        rows = normalise(numbered, clock(), who).join(numbered.select("request_id", "_rank"), "request_id")
+        rows = normalise(numbered, clock(), who, carry=("request_id", "_rank"))
         rows = rows.withColumn("log_id", F.lit(base) + F.lit(batch_id << BATCH_SHIFT) + F.col("_rank"))
         folder = wh.new_path(STREAM_LOG.name)
         rows.select("request_id", *LOGS.names).write.mode("errorifexists").parquet(folder)

@@ -1,55 +1,69 @@
 """Continuous append of receipt lines into the monthly partitioned sales table.
 
-Rows are validated by the sales table's rules as they arrive. Valid rows go to the
-table through Spark's file sink, partitioned by the month of their own date (so a
-late row lands in its month however late it arrives); invalid rows go to a
-quarantine sink with the rules they break. The file sink commits each micro-batch
-in its metadata log together with the checkpoint, so after a stop the query resumes
-at the first uncommitted batch and readers never see a file twice or a partial
-batch: exactly once, whatever the split into batches.
+Rows are validated by the sales table's rules as they arrive. Each micro-batch is read
+once and written to a new folder, split into valid and rejected rows and by the month of
+each row's own date (so a late row lands in its month however late it arrives). One
+statement then adds all of the batch's partitions to a stored table, over which the sales
+table and its quarantine are views: readers see a batch whole or not at all. A batch that
+runs again after a stop finds its partitions present and adds nothing, so no row is lost
+or written twice, whatever the split into batches. The stored table belongs to one
+checkpoint, whose batch numbers name its partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrina.operators.quality import rule_reasons
 from vitrina.plans.loads import fact_partitions
 from vitrina.specs import SALES
+from vitrina.warehouse import Warehouse, _q
 
+STORED = "sales_arrivals"
 
-def classify_sales(stream: DataFrame) -> DataFrame:
-    return (
-        stream.select(*SALES.names)
-        .withColumn("reasons", rule_reasons(SALES))
-        .withColumn("part_id", fact_partitions().route(F.col("date")))
+
+def prepare_tables(wh: Warehouse) -> None:
+    """Create the stored table and the views ``sales`` and ``sales_rejects`` where missing."""
+    if not wh.exists(STORED):
+        if wh.exists(SALES.name):
+            raise ValueError(f"{wh.name(SALES.name)} is filled by another job")
+        wh.spark.sql(
+            f"CREATE TABLE {_q(wh.name(STORED))} ({SALES.ddl()}, reasons string, is_valid string, part_id string, "
+            f"batch_id bigint) USING parquet PARTITIONED BY (is_valid, part_id, batch_id) LOCATION '{wh.new_path(STORED)}'"
+        )
+    names = ", ".join(f"`{n}`" for n in SALES.names)
+    wh.view(SALES.name, f"SELECT {names}, part_id FROM {_q(wh.name(STORED))} WHERE is_valid = 'true'")
+    wh.view(
+        f"{SALES.name}_rejects", f"SELECT {names}, reasons, part_id FROM {_q(wh.name(STORED))} WHERE is_valid = 'false'"
     )
 
 
-def start_ingest(
-    stream: DataFrame, table_path: str, rejects_path: str, checkpoint: str, once: bool = True
-) -> list[StreamingQuery]:
-    """Start the two sinks; with ``once`` each processes what is available and stops."""
-    rows = classify_sales(stream)
+def start_ingest(wh: Warehouse, stream: DataFrame, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Start the append; with ``once`` it processes what is available and stops."""
+    prepare_tables(wh)
 
-    def sink(df: DataFrame, path: str, name: str) -> StreamingQuery:
-        writer = (
-            df.writeStream.format("parquet")
-            .partitionBy("part_id")
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-            .option("compression", "zstd")
+    def add(batch: DataFrame, batch_id: int) -> None:
+        reasons = rule_reasons(SALES)
+        rows = (
+            batch.select(*SALES.names)
+            .withColumn("reasons", reasons)
+            .withColumn("is_valid", F.col("reasons").isNull().cast("string"))
+            .withColumn("part_id", fact_partitions().route(F.col("date")))
+            .withColumn("part", F.concat_ws("/", "is_valid", "part_id"))
         )
-        writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-        return writer.start(path)
-
-    valid = rows.where(F.col("reasons").isNull()).drop("reasons")
-    rejected = rows.where(F.col("reasons").isNotNull())
-    return [sink(valid, table_path, "valid"), sink(rejected, rejects_path, "rejected")]
-
+        stats = wh.write_version(STORED, rows, ["is_valid", "part_id"], count_by="part")
+        added = []
+        for part in stats.partitions:
+            valid, month = part.split("/")
+            added.append(
+                f"PARTITION (is_valid = '{valid}', part_id = '{month}', batch_id = {batch_id}) "
+                f"LOCATION '{stats.path}/is_valid={valid}/part_id={month}'"
+            )
+        if added:
+            wh.spark.sql(f"ALTER TABLE {_q(wh.name(STORED))} ADD IF NOT EXISTS {' '.join(added)}")
 
-def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    """The sales table written by the ingest sink (committed batches only)."""
-    schema = SALES.with_partition().schema
-    return spark.read.schema(schema).parquet(table_path)
+    writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
+    return writer.start()

@@ -55,6 +55,7 @@ def start_mart_stream(
     partitions: int | None = None,
 ) -> StreamingQuery:
     spec = mart_spec(month)
+    wh.ensure(spec)  # readable, if empty, before the first batch
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         sums = batch.persist()

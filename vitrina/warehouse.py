@@ -120,16 +120,23 @@ class Warehouse:
         path: str | None = None,
         bucket_by: tuple[str, ...] = (),
         buckets: int = 0,
+        count_by: str | None = None,
     ) -> WriteStats:
-        """Write ``df`` once into a new version folder; count rows and partitions on the way."""
+        """Write ``df`` once into a new version folder; count rows and partitions on the way.
+
+        ``count_by`` names a column that identifies a partition (default: the last one of
+        ``partition_by``); it is not stored.
+        """
         path = path or self.new_path(table)
         parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
         observation = Observation(f"write_{uuid.uuid4().hex[:8]}")
         aggs = [F.count(F.lit(1)).alias("rows")]
         if parts:
-            aggs.append(F.collect_set(F.col(parts[-1]).cast("string")).alias("parts"))
+            aggs.append(F.collect_set(F.col(count_by or parts[-1]).cast("string")).alias("parts"))
         # counted where the rows are written: a task that runs again counts once
         observed = self.one_task_a_partition(df, parts, buckets).observe(observation, *aggs)
+        if count_by:
+            observed = observed.drop(count_by)
         if sort_within:
             observed = observed.sortWithinPartitions(*sort_within)
         self.write_files(observed, path, parts, compression, bucket_by, buckets)
