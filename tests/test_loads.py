@@ -201,7 +201,7 @@ def test_bucketed_sales_upsert_matches_and_skips_table_shuffle(spark, warehouse,
     delta = spark.read.parquet(str(d / "receipt_line_delta.parquet"))
     key = ["check_nm", "check_pos"]
     spec = loads.SALES_TABLE.bucketed(8, tuple(key))
-    loads.replace_validated(wh, log, spec, lines, loads.route_fact_month)
+    loads.load_fact(wh, log, spec, lines)
     table = wh.table("sales")
     batch_keys = delta.select(*key).distinct()
     settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")

@@ -69,6 +69,7 @@ def test_mart_stream_matches_batch_mart(spark, data_dir):
             product,
             "202105",
             f"{wh.root}/ckpt",
+            4,
         )
         drain([q])
     got = [tuple(r) for r in wh.table("plan_fact_202105").collect()]
@@ -88,7 +89,7 @@ def test_audit_stream_counts_each_request_once(spark, data_dir):
     for step, folder in enumerate(folders):
         spark.read.parquet(folder).write.parquet(f"{base}/arriving/{step}.parquet")
         q = audit_stream.start_audit_stream(
-            wh, stream_files(spark, f"{base}/arriving", requests.schema, files_per_batch=1, recursive=True), existing, f"{wh.root}/ckpt"
+            wh, stream_files(spark, f"{base}/arriving", requests.schema, files_per_batch=1, recursive=True), existing, f"{wh.root}/ckpt", 4
         )
         drain([q])
     rows = audit_stream.streamed_rows(wh).collect()
@@ -138,6 +139,7 @@ def test_audit_stream_with_bounded_dedup_state(spark, data_dir):
         stream_files(spark, f"{base}/arriving", requests.schema, recursive=True),
         existing,
         f"{wh.root}/ckpt",
+        4,
         dedup_delay="3650 days",
     )
     drain([q])

@@ -46,7 +46,7 @@ def test_conform_flags_overflow_and_length(spark):
     got = [tuple(r) for r in quality.conform(rows, spec).collect()]
     assert got[0][3] is None and float(got[0][0]) == 12.5
     assert got[1][3] == "amt:type"
-    assert got[2][3] == "amt:type,gender:length"
+    assert float(got[2][0]) == 1.23 and got[2][3] == "gender:length"
     assert got[3][3] == "amt:type"
 
 

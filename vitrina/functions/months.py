@@ -49,9 +49,3 @@ def months_between_keys(start: dt.date | str, end: dt.date | str) -> list[str]:
         keys.append(month_key(a))
         a = shift_months(a, 1)
     return keys
-
-
-def to_date_param(value: dt.date | str) -> dt.date:
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value))

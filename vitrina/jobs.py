@@ -377,15 +377,17 @@ def sales_partition_scan(spark: SparkSession, source_dir: str, part: str = DEFAU
 def sales_bucketed_write(spark: SparkSession, source_dir: str, buckets: int = 64) -> DataFrame:
     """Store the sales rows as a table bucketed (and sorted) by receipt number.
 
-    The rows are first shuffled by receipt number into exactly ``buckets`` tasks (the
-    hash of the bucket ids), so each bucket is written as one file rather than one
-    file per input task and bucket.
+    The rows are first shuffled by the hash that gives the bucket ids, modulo a multiple
+    of ``buckets`` that follows the session's shuffle partitions: each task then holds
+    rows of one bucket, a large table's buckets are spread over several tasks and files,
+    and all lines of a receipt stay in one file.
     """
+    tasks = buckets * max(1, round(int(spark.conf.get("spark.sql.shuffle.partitions")) / buckets))
     wh, _ = new_warehouse(spark, "sales_bucketed")
     path = wh.new_path("sales_bucketed")
     (
         _sales(spark, source_dir)
-        .repartition(buckets, "check_nm")
+        .repartition(tasks, "check_nm")
         .write.mode("errorifexists")
         .option("path", path)
         .bucketBy(buckets, "check_nm")
@@ -418,6 +420,24 @@ def sales_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.table("sales")
 
 
+ORDERS = TableSpec(
+    "orders",
+    (Column("id", "bigint"), Column("dt", "date"), Column("amt", "decimal(10,2)"), Column("load_user", "string")),
+).with_partition()
+
+
+def declared_table_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the orders into a table declared for the months of 1995 to 2001 only."""
+    wh, log = new_warehouse(spark, "declared_table_load")
+    orders = _src(spark, source_dir, "orders").select(
+        F.col("o_orderkey").alias("id"), F.col("o_orderdate").alias("dt"), F.col("o_totalprice").alias("amt")
+    )
+    months = RangeSpec.monthly(dt.date(1995, 1, 1), dt.date(2002, 1, 1), default=None)
+    defaults = {"amt": F.lit(0), "load_user": F.lit(spark.sparkContext.sparkUser())}
+    loads.load_declared(wh, log, ORDERS, orders, months, "dt", defaults)
+    return wh.table(ORDERS.name)
+
+
 def plan_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the plan table with the valid rows of the remote plan extract."""
     wh, log = new_warehouse(spark, "plan_full_load")
@@ -491,6 +511,20 @@ def serving_sharded_copy(spark: SparkSession, source_dir: str, month: str = MART
     return wh.table(view)
 
 
+def serving_layer_refresh(spark: SparkSession, source_dir: str, month: str = "202102") -> DataFrame:
+    """Copy the month's mart and the four dimensions to the serving tables; return the mart's copy."""
+    wh, log = new_warehouse(spark, "serving_layer")
+    mart = marts.plan_fact_mart(
+        _sales(spark, source_dir), _src(spark, source_dir, "sales_plan"), _src(spark, source_dir, "product_dict"), month
+    )
+    publish_mart(wh, log, month, mart, with_view=False)
+    one_decimal = F.col("pct_achieved").cast("decimal(38,1)")
+    copies = {"mart": wh.table(f"plan_fact_{month}").withColumn("pct_achieved", one_decimal)}
+    copies |= {name: _src(spark, source_dir, f"{name}_dict") for name in DIMENSIONS}
+    serving.publish_serving_layer(wh, copies, serving.SERVING_LAYER)
+    return wh.table(serving.SERVING_LAYER["mart"].name)
+
+
 # -- audit log ------------------------------------------------------------------------
 def audit_log_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the waiting log events to (a copy of) the audit log; return the new rows."""
@@ -570,6 +604,7 @@ def plan_fact_mart_stream(spark: SparkSession, source_dir: str, month: str = MAR
         _src(spark, source_dir, "product_dict"),
         month,
         f"{wh.root}/checkpoints/mart",
+        spark.sparkContext.defaultParallelism,
     )
     _await([query])
     return wh.table(f"plan_fact_{month}")
@@ -581,7 +616,11 @@ def audit_log_stream_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
     wh, _ = new_warehouse(spark, "audit_log_stream", with_log=False)
     query = start_audit_stream(
-        wh, _stream(spark, source_dir, "audit_requests"), _src(spark, source_dir, "audit_log"), f"{wh.root}/checkpoints/audit"
+        wh,
+        _stream(spark, source_dir, "audit_requests"),
+        _src(spark, source_dir, "audit_log"),
+        f"{wh.root}/checkpoints/audit",
+        spark.sparkContext.defaultParallelism,
     )
     _await([query])
     return streamed_rows(wh)

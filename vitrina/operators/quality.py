@@ -41,10 +41,6 @@ def rejected_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
     return with_reasons(df, spec).where(F.col("reasons").isNotNull())
 
 
-def valid_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
-    return df.where(rule_reasons(spec).isNull())
-
-
 def not_null_violations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     cond = F.lit(False)
     for c in columns:
@@ -135,23 +131,24 @@ def fill_omitted(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
 
 
 def conform(df: DataFrame, spec: TableSpec, out: str = "reasons") -> DataFrame:
-    """Coerce columns to the declared types and flag what does not fit.
+    """Convert the declared columns to their types and name the rules each row breaks.
 
-    A non-NULL value whose conversion fails (bad text, numeric overflow, too many
-    decimal places for a decimal) becomes NULL and is reported as ``<col>:type``;
-    text longer than its limit is reported as ``<col>:length``. Missing columns are
-    an error: use ``fill_omitted`` first.
+    Conversion is that of SQL: a decimal is rounded half away from zero to its places. A
+    value that cannot be converted (bad text, numeric overflow, a number that is not
+    finite) becomes NULL and is reported as ``<col>:type``, text beyond its limit as
+    ``<col>:length``, and NULL in a NOT NULL column as ``<col>:null``. Columns that the
+    spec does not name are kept. Missing columns are an error: use ``fill_omitted`` first.
     """
     cols, checks = [], []
     for c in spec.columns:
-        src = F.col(c.name)
-        converted = src if df.schema[c.name].dataType.simpleString() == c.dtype else src.try_cast(c.dtype)
-        if c.dtype.startswith("decimal"):
-            exact = src.cast("string").try_cast(c.dtype)
-            converted = F.when(exact.cast("string").try_cast("double") == src.try_cast("double"), exact)
-        checks.append(F.when(src.isNotNull() & converted.isNull(), F.lit(f"{c.name}:type")))
+        delivered = F.col(c.name)
+        converted = delivered.try_cast(c.dtype)
+        checks.append(F.when(delivered.isNotNull() & converted.isNull(), F.lit(f"{c.name}:type")))
         if c.max_len is not None:
             checks.append(F.when(F.char_length(converted) > c.max_len, F.lit(f"{c.name}:length")))
+        if c.not_null:
+            checks.append(F.when(delivered.isNull(), F.lit(f"{c.name}:null")))
         cols.append(converted.alias(c.name))
     reasons = F.concat_ws(",", *checks)
-    return df.select(*cols, F.when(reasons != "", reasons).alias(out))
+    others = [c for c in df.columns if c not in spec.names]
+    return df.select(*cols, *others, F.when(reasons != "", reasons).alias(out))

@@ -12,11 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.audit import job_clock, max_log_id, normalise
+from vitrina.audit import AuditLog, job_clock, max_log_id, normalise
 from vitrina.operators.sequence import number_rows
-from vitrina.plans.loads import DEFAULT_REJECT_LIMIT
-from vitrina.sources.delimited import parse_records
-from vitrina.specs import LOGS, PRICE, TableSpec
+from vitrina.plans.loads import DEFAULT_REJECT_LIMIT, load_dimension_file
+from vitrina.sources.delimited import parse_records, read_lines
+from vitrina.specs import DIMENSIONS, LOGS, PRICE, Column, TableSpec
+from vitrina.warehouse import Warehouse
 
 IS_RECORD = "line_no > 1"
 
@@ -36,6 +37,56 @@ def file_checks(backlog: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
     )
 
 
+OUTCOMES = TableSpec(
+    "dimension_deliveries",
+    (
+        Column("delivery_id", "bigint"),
+        Column("table_name", "string"),
+        Column("accepted", "bigint"),
+        Column("rejected", "bigint"),
+        Column("loaded", "boolean"),
+        Column("in_force", "boolean"),
+    ),
+)
+
+
+def load_backlog(
+    wh: Warehouse,
+    log: AuditLog | None,
+    folder: str,
+    specs: dict[str, TableSpec] = DIMENSIONS,
+    reject_limit: int = DEFAULT_REJECT_LIMIT,
+) -> DataFrame:
+    """Bring the dimension tables up to date with a backlog of files, as if loaded in turn.
+
+    ``folder`` has the files as ``delivery_id=<n>/file_name=<table>.csv``. A file with
+    ``reject_limit`` or more malformed lines is refused. As every load replaces its whole
+    table, only the last accepted file of each table is loaded, all tables at once. The
+    outcome of every file is kept in the table ``dimension_deliveries`` and returned.
+    """
+    lines = read_lines(wh.spark, folder)
+    checks = file_checks(lines, {f"{name}.csv": spec for name, spec in specs.items()})
+    loaded = F.col("rejected") < reject_limit
+    number = F.col("delivery_id").cast("bigint")
+    latest = F.max(F.when(loaded, number)).over(Window.partitionBy("file_name"))  # one row for each file
+    outcomes = checks.select(
+        number.alias("delivery_id"),
+        F.regexp_replace("file_name", r"\.csv\z", "").alias("table_name"),
+        "accepted",
+        "rejected",
+        loaded.alias("loaded"),
+        F.coalesce(number == latest, F.lit(False)).alias("in_force"),
+    )
+    written = wh.write_version(OUTCOMES.name, outcomes)
+    result = wh.spark.read.schema(OUTCOMES.schema).parquet(written.path)
+    with wh.together():
+        for row in result.where("in_force").orderBy("table_name").collect():  # one for each table
+            path = f"{folder}/delivery_id={row.delivery_id}/file_name={row.table_name}.csv"
+            load_dimension_file(wh, log, specs[row.table_name], path, reject_limit=reject_limit)
+        wh.publish(OUTCOMES, written.path)
+    return wh.table(OUTCOMES.name)
+
+
 def price_history(backlog: DataFrame, file_name: str = "price.csv", reject_limit: int = DEFAULT_REJECT_LIMIT) -> DataFrame:
     """When each price was in force: one row per price and unbroken run of files listing it.
 

@@ -15,14 +15,15 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.sql import Column as ColumnExpr
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vitrina.audit import AuditLog
 from vitrina.functions.months import month_first_day, months_between_keys, shift_months
 from vitrina.operators.layout import DEFAULT_PART, RangeSpec, route_by_list
-from vitrina.operators.quality import rule_reasons
-from vitrina.sources.delimited import parse_records
+from vitrina.operators.quality import conform, fill_omitted, rule_reasons
+from vitrina.sources.delimited import parse_records, read_lines
 from vitrina.specs import PLAN, PRICE, SALES, Column, TableSpec
 from vitrina.warehouse import Warehouse, _lit
 
@@ -119,43 +120,100 @@ def _publish_rejects(wh: Warehouse, spec: TableSpec, path: str, invalid: int) ->
     wh.publish(rej, folder)
 
 
-def replace_validated(
-    wh: Warehouse, log: AuditLog | None, spec: TableSpec, source: DataFrame, route
+def replace_checked(
+    wh: Warehouse, log: AuditLog | None, spec: TableSpec, rows: DataFrame, parts: RangeSpec, by: str, delivered: bool = False
 ) -> LoadResult:
-    """Replace a whole table with the valid rows of ``source``; quarantine the rest.
+    """Replace a whole table with the rows whose ``reasons`` are NULL; quarantine the rest.
 
-    ``route(df)`` adds the partition column. Returns the number of rows loaded.
+    Rows go to the partition of ``parts`` that holds their column ``by``; those that none
+    holds are quarantined for ``no_partition``. With ``delivered`` the quarantine also has
+    that column of ``rows``.
     """
     location = f"load:{spec.name}"
     if log:
         log.info(location, f"start full load of {spec.name}")
     base = spec.without_partition()
-    rows = route(source.select(*base.names).withColumn("reasons", rule_reasons(base)))
-    path, got = _write_classified(wh, spec, rows)
+    routed = rows.withColumn(spec.partition_by, parts.route(F.col(by)))
+    if not parts.default:
+        homeless = F.when(F.col(spec.partition_by).isNull(), F.lit("no_partition"))
+        reasons = F.concat_ws(",", "reasons", homeless)
+        routed = routed.withColumn("reasons", F.when(reasons != "", reasons))
+    path, got = _write_classified(wh, spec, routed)
     valid, total = int(got["valid"]), int(got["rows"])
     folder = f"{path}/is_valid=true"
     if valid == 0:
         folder = wh.new_path(spec.name)
         wh.write_empty(base, folder)
-    wh.publish(spec, folder, properties=declaration(fact_partitions()))
-    _publish_rejects(wh, spec, path, total - valid)
+    wh.publish(spec, folder, properties=declaration(parts))
+    kept = TableSpec(spec.name, (*spec.columns, Column("delivered", "string")), spec.partition_by) if delivered else spec
+    _publish_rejects(wh, kept, path, total - valid)
     if log:
         log.info(location, f"{spec.name} rows loaded: {valid}", f"end full load of {spec.name}")
     return LoadResult(spec.name, valid, total - valid, sorted(got.get("parts") or []))
 
 
-def route_fact_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("part_id", fact_partitions().route(F.col("date")))
+def load_fact(
+    wh: Warehouse, log: AuditLog | None, spec: TableSpec, source: DataFrame, parts: RangeSpec | None = None
+) -> LoadResult:
+    """Replace a fact table with the valid rows of ``source``, partitioned by their date.
+
+    By default the table keeps its declared partitions; a new one gets the months of 2021.
+    """
+    if parts is None:
+        parts = declared_partitions(wh, spec.name) if wh.exists(spec.name) else fact_partitions()
+    base = spec.without_partition()
+    rows = source.select(*base.names).withColumn("reasons", rule_reasons(base))
+    return replace_checked(wh, log, spec, rows, parts, "date")
+
 
+def load_sales_full(
+    wh: Warehouse, log: AuditLog | None, source: DataFrame, parts: RangeSpec | None = None
+) -> LoadResult:
+    """Replace ``sales`` with the valid rows of the remote extract (see ``load_fact``)."""
+    return load_fact(wh, log, SALES_TABLE, source, parts)
 
-def load_sales_full(wh: Warehouse, log: AuditLog | None, source: DataFrame) -> LoadResult:
-    """Replace ``sales`` with the valid rows of the remote extract, partitioned by month."""
-    return replace_validated(wh, log, SALES_TABLE, source, route_fact_month)
 
+def load_plan_full(
+    wh: Warehouse, log: AuditLog | None, source: DataFrame, parts: RangeSpec | None = None
+) -> LoadResult:
+    """Replace ``plan`` with the valid rows of the remote plan extract (see ``load_fact``)."""
+    return load_fact(wh, log, PLAN_TABLE, source, parts)
 
-def load_plan_full(wh: Warehouse, log: AuditLog | None, source: DataFrame) -> LoadResult:
-    """Replace ``plan`` with the valid rows of the remote plan extract, partitioned by month."""
-    return replace_validated(wh, log, PLAN_TABLE, source, route_fact_month)
+
+def load_declared(
+    wh: Warehouse,
+    log: AuditLog | None,
+    spec: TableSpec,
+    source: DataFrame,
+    parts: RangeSpec,
+    by: str,
+    defaults: dict[str, ColumnExpr] | None = None,
+) -> LoadResult:
+    """Replace a table of any declared shape with the rows of ``source`` that fit it.
+
+    Columns that the source lacks get their default, all values are converted to the
+    declared types, and rows are routed by the column ``by``. What does not fit is kept
+    in ``<table>_rejects`` with the reasons and the row as delivered, in JSON.
+    """
+    filled = fill_omitted(source, defaults or {})
+    as_json = F.to_json(F.struct(*source.columns))
+    checked = conform(filled.withColumn("delivered", as_json), spec.without_partition())
+    refused = F.col("reasons").isNotNull()
+    if not parts.default:
+        refused |= parts.route(F.col(by)).isNull()
+    rows = checked.withColumn("delivered", F.when(refused, F.col("delivered")))
+    return replace_checked(wh, log, spec, rows, parts, by, delivered=True)
+
+
+def append_declared(wh: Warehouse, spec: TableSpec, rows: DataFrame, by: str) -> None:
+    """Append rows of the declared types to a partitioned table.
+
+    A row that no partition holds fails the whole append, which then changes nothing.
+    """
+    parts = declared_partitions(wh, spec.name)
+    refusal = F.concat(F.lit(f"no partition of {spec.name} holds {by} = "), F.coalesce(F.col(by).cast("string"), F.lit("NULL")))
+    part = F.coalesce(parts.route(F.col(by)), F.raise_error(refusal).cast("string"))
+    wh.insert(spec, rows.withColumn(spec.partition_by, part))
 
 
 def replace_months(
@@ -313,6 +371,18 @@ def load_dimension(
     return LoadResult(spec.name, stats.rows, rejected, stats.partitions)
 
 
+def load_dimension_file(
+    wh: Warehouse,
+    log: AuditLog | None,
+    spec: TableSpec,
+    path: str,
+    header: bool = True,
+    reject_limit: int = DEFAULT_REJECT_LIMIT,
+) -> LoadResult:
+    """Replace a dimension from the delimited file at ``path`` (see ``load_dimension``)."""
+    return load_dimension(wh, log, spec, read_lines(wh.spark, path), header, reject_limit)
+
+
 def split_default_partition(wh: Warehouse, spec: TableSpec, name: str, start: dt.date, end: dt.date) -> None:
     """Move ``[start, end)`` out of the default partition into partition ``name``.
 

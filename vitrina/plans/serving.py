@@ -1,4 +1,4 @@
-"""Serving copies of the plan-fact mart: narrower types, sorted storage, shards."""
+"""Serving copies of the marts and dimensions: declared types, sorted storage, shards."""
 
 from __future__ import annotations
 
@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.operators.layout import random_shard
-from vitrina.specs import Column, TableSpec
+from vitrina.specs import CHANEL, PRICE, PRODUCT, REGION, Column, TableSpec
 from vitrina.warehouse import Warehouse, _q
 
-INT_MIN, INT_MAX = -(2**31), 2**31 - 1
-
 SERVING = TableSpec(
     "plan_fact_serving",
     (
@@ -25,39 +23,54 @@ SERVING = TableSpec(
     sort_by=("region",),
 )
 
+#: The mart with its percent as text, and the dimensions, as the serving layer shows them.
+SERVING_LAYER = {
+    "mart": TableSpec(
+        "serving_mart",
+        tuple(Column(c.name, "string") if c.name == "pct_achieved" else c for c in SERVING.columns),
+        sort_by=("region",),
+    ),
+    "product": TableSpec("serving_product", PRODUCT.columns),
+    "price": TableSpec("serving_price", PRICE.columns),
+    "region": TableSpec("serving_region", REGION.columns),
+    "chanel": TableSpec("serving_chanel", (Column("distr_chan", "int"), *CHANEL.columns[1:])),
+}
+
+
+def declared_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The declared columns in their types; a value that does not fit its type fails the job."""
 
-def narrow_int(col: str) -> F.Column:
-    """Cast to a 32-bit integer, failing the job when the value does not fit."""
-    c = F.col(col)
-    too_big = (c < F.lit(INT_MIN)) | (c > F.lit(INT_MAX))
-    return F.when(too_big, F.raise_error(F.concat(F.lit(f"{col} out of 32-bit range: "), c.cast("string")))).otherwise(
-        c
-    ).cast("int")
+    def fit(column: Column) -> F.Column:
+        value = F.col(column.name)
+        converted = value.try_cast(column.dtype)
+        refusal = F.concat(F.lit(f"{column.name} is no {column.dtype}: "), value.cast("string"))
+        unfit = value.isNotNull() & converted.isNull()
+        return F.when(unfit, F.raise_error(refusal)).otherwise(converted).alias(column.name)
 
+    return rows.select(*map(fit, spec.columns))
 
-def serving_rows(mart: DataFrame) -> DataFrame:
-    return mart.select(
-        F.col("region").cast("string"),
-        F.col("matdirec").cast("string"),
-        F.col("distr_chan").cast("string"),
-        narrow_int("plan_qty").alias("plan_qty"),
-        narrow_int("fact_qty").alias("fact_qty"),
-        F.col("pct_achieved").cast("double"),
-        F.col("top_material").cast("string"),
-    )
+
+def publish_serving(wh: Warehouse, rows: DataFrame, spec: TableSpec = SERVING) -> int:
+    """Replace a serving table with ``rows``, stored in the declared order.
+
+    Range partitioning followed by a sort inside each partition gives files whose row
+    groups are ordered and non-overlapping, so filters skip them by their statistics. A
+    value that does not fit fails the write before the table is repointed, leaving the
+    previous copy.
+    """
+    fitted = declared_rows(rows, spec)
+    if spec.sort_by:
+        fitted = fitted.repartitionByRange(*spec.sort_by)
+    return wh.replace(spec, fitted, sort_within=list(spec.sort_by) or None).rows
 
 
-def publish_serving(wh: Warehouse, mart: DataFrame, parts: int = 8) -> int:
-    """Replace the serving table with the mart's rows, stored ordered by region.
+def publish_serving_layer(wh: Warehouse, copies: dict[str, DataFrame], specs: dict[str, TableSpec]) -> dict[str, int]:
+    """Replace several serving tables together, each under its declared schema.
 
-    Range partitioning on region followed by a sort inside each partition gives
-    files whose row groups are ordered and non-overlapping, so region filters skip
-    them by their statistics. A quantity that overflows fails the write before the
-    table is repointed, leaving the previous copy.
+    Earlier copies stay until all new ones are written; if one fails, none changes.
     """
-    rows = serving_rows(mart).repartitionByRange(parts, "region")
-    stats = wh.replace(SERVING, rows, sort_within=["region"])
-    return stats.rows
+    with wh.together():
+        return {name: publish_serving(wh, rows, specs[name]) for name, rows in copies.items()}
 
 
 def publish_shards(wh: Warehouse, serving: DataFrame, shards: int = 4, seed: int = 17) -> str:

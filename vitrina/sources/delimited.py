@@ -126,6 +126,27 @@ def read_exported(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     )  # an empty unquoted field takes the null value, "" the empty one
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the delimited files at ``path`` as ``line_no`` and ``line``.
+
+    ``line_no`` is 1 for the first line of each file; the other lines have larger numbers
+    that tell them apart but need not follow on each other, as a file is read in parts.
+    Folders named ``column=value`` on the way to a file add that column.
+    """
+    lines = spark.read.text(path, lineSep="\n").withColumns(
+        {
+            "line_id": F.monotonically_increasing_id(),
+            "file": F.col("_metadata.file_path"),
+            "offset": F.col("_metadata.file_block_start"),
+        }
+    )
+    firsts = lines.where("offset = 0").groupBy(F.col("file").alias("of_file")).agg(F.min("line_id").alias("first_id"))
+    numbered = lines.join(firsts, F.col("file") == F.col("of_file"))
+    line_no = F.when(F.col("line_id") == F.col("first_id"), 1).otherwise(F.col("line_id") + 2)
+    folders = [c for c in lines.columns if c not in ("value", "line_id", "file", "offset")]
+    return numbered.select(*folders, line_no.alias("line_no"), F.col("value").alias("line"))
+
+
 def read_records(
     spark: SparkSession, path: str, spec: TableSpec, header: bool = True
 ) -> DataFrame:

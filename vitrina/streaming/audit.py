@@ -64,16 +64,17 @@ def start_audit_stream(
     requests: DataFrame,
     existing: DataFrame,
     checkpoint: str,
+    partitions: int,
     user: str | None = None,
     clock=job_clock,
     once: bool = True,
     dedup_delay: str | None = None,
-    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the stream. By default every request id ever seen is kept in state, so a
     repeat is dropped however late it comes; with ``dedup_delay`` (e.g. ``"7 days"``)
     the state keeps only ids whose ``requested_at`` is within that delay of the
-    latest event, bounding it for streams that run indefinitely."""
+    latest event, bounding it for streams that run indefinitely. ``partitions`` is the
+    number of state partitions for the life of the stream."""
     base = prepare_log(wh, existing)
     spark = wh.spark
     who = user if user is not None else spark.sparkContext.sparkUser()

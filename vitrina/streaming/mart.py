@@ -51,9 +51,14 @@ def start_mart_stream(
     product: DataFrame,
     month: str,
     checkpoint: str,
+    partitions: int,
     once: bool = True,
-    partitions: int | None = None,
 ) -> StreamingQuery:
+    """Keep the month's mart table current from streams of sales and plan rows.
+
+    ``partitions`` is the number of state partitions for the life of the query: choose it
+    for the largest cluster it will run on.
+    """
     spec = mart_spec(month)
     wh.ensure(spec)  # readable, if empty, before the first batch
 

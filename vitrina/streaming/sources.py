@@ -12,20 +12,18 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
-    """Start a stateful query with ``partitions`` state partitions (default: the
-    cluster's default parallelism).
+def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Start a stateful query with ``partitions`` state partitions.
 
     A streaming query fixes its number of state partitions from the session's
     shuffle-partition setting when it first starts and runs on a copy of the
     session, so the setting is changed only around ``start()`` and restored after.
     A restarted query keeps the number recorded in its checkpoint.
     """
-    n = partitions or spark.sparkContext.defaultParallelism
     previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
     try:
-        yield n
+        yield
     finally:
         spark.conf.set(SHUFFLE_PARTITIONS, previous)
 

@@ -342,6 +342,12 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {_q(self.name(table))}")
         return int(observation.get.get("rows", 0))
 
+    def insert(self, spec: TableSpec, df: DataFrame) -> None:
+        """Add rows to the partitions of a table as new files, all of them or none."""
+        stored = self.name(self.stored(spec.name))
+        self.one_task_a_partition(df.select(*spec.names), [spec.partition_by]).write.insertInto(stored)
+        self.spark.sql(f"REFRESH TABLE {_q(self.name(spec.name))}")
+
     def location(self, table: str, partition: str = "") -> str:
         """The folder of a stored table, or of its partition ``column = value``."""
         clause = f" PARTITION ({partition})" if partition else ""
