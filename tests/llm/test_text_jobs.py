@@ -132,6 +132,9 @@ def test_leaks_are_found_and_cut(spark, most_words):
     found = {r["doc_id"]: r for r in leaks.find_leaks(docs, items, most_words=most_words).collect()}
     assert [len(found[i]["hits"]) for i in range(6)] == [14, 0, 14, 0, 0, 2]
     assert [found[i]["items"] for i in (0, 1, 5)] == [["1"], [], ["2"]]
+    same_key = docs.where("doc_id in (2, 3, 5)").withColumn("doc_id", F.lit(None).cast("long"))
+    apart = leaks.find_leaks(same_key, items, most_words=most_words).collect()
+    assert sorted((r["n_words"], len(r["hits"])) for r in apart) == [(0, 0), (14, 14), (42, 2)]
     kept = {r["doc_id"]: r for r in leaks.remove_leaks(docs, items, most_words=most_words).collect()}
     assert set(kept) == {0, 1, 3, 4, 5} and kept[1]["text"] == clean and kept[3]["text"] is None
     assert kept[0]["text"] == f"{clean}. ! {clean}" and kept[0]["n_chars"] == len(kept[0]["text"]) and kept[0]["hits"] == "k"

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .store import keep
 from .textrows import map_texts
 
 WINDOW = 10
@@ -169,10 +170,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", window: i
 
     A window is ``window`` consecutive words of an item; an item of fewer words, but not
     none, is one window. Empty and NULL texts have no words. Items without an id report
-    the empty string. A set of items too large for one automaton is looked for in parts.
+    the empty string. Documents may share a key; each is returned. A set of items too
+    large for one automaton is looked for in parts.
     """
+    automata = _automata(items, window, most_words)
+    numbered = docs.select(F.col(key).alias("key"), "text").withColumn("row_no", F.monotonically_increasing_id())
+    if len(automata) > 1:  # every part must see the same row numbers
+        numbered = keep(numbered, "numbered")
     parts = []
-    for automaton in _automata(items, window, most_words):
+    for automaton in automata:
 
         def work(automaton=automaton):
             leaks = pickle.loads(automaton.value)
@@ -184,20 +190,19 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", window: i
 
             return apply
 
-        numbered = docs.select(key, "text").withColumn("row_no", F.lit(0) if not parts else F.lit(1))
-        parts.append(map_texts(numbered, [key, "row_no"], FOUND, work))
+        parts.append(map_texts(numbered, ["key", "row_no"], FOUND, work))
     first, *others = parts
     if not others:
-        return first.drop("row_no")
+        return first.select(F.col("key").alias(key), *FOUND.names)
     more = others[0]
     for part in others[1:]:
         more = more.unionByName(part)
-    more = more.where(F.size("hits") > 0).groupBy(key, "n_words").agg(
+    more = more.where(F.size("hits") > 0).groupBy("row_no").agg(
         F.flatten(F.collect_list("hits")).alias("more_hits"), F.flatten(F.collect_list("items")).alias("more_items")
     )
     none = F.array().cast("array<int>"), F.array().cast("array<string>")
-    return first.join(more, [key, "n_words"], "left").select(
-        key,
+    return first.join(more, "row_no", "left").select(
+        F.col("key").alias(key),
         "n_words",
         F.array_sort(F.array_union("hits", F.coalesce("more_hits", none[0]))).alias("hits"),
         F.array_sort(F.array_union("items", F.coalesce("more_items", none[1]))).alias("items"),
@@ -228,11 +233,14 @@ def remove_leaks(
     A document of which more than ``most_coverage`` of the words are leaked is dropped.
     From others the leaked spans are cut, until none is left, and ``n_chars`` is brought
     up to date if there is such a column. All other documents and columns stay as they are.
+    Items too large for one automaton are cut in parts, and coverage is that of a part.
     """
     columns = docs.columns
     rest = [c for c in columns if c != "text"]
     result = docs
-    for automaton in _automata(items, window, most_words):
+    for part, automaton in enumerate(_automata(items, window, most_words)):
+        if part:  # a task holds one automaton at a time
+            result = keep(result, "partly-cut")
 
         def work(automaton=automaton):
             leaks = pickle.loads(automaton.value)
