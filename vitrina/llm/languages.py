@@ -141,17 +141,21 @@ def _fit_pair(sample: pd.DataFrame) -> pd.DataFrame:
     import pandas as pd
 
     sample = sample.sort_values(["side", "shares"], key=lambda c: c if c.name == "side" else c.map(lambda v: v.tobytes()))
-    x, y = np.stack(sample["shares"].to_numpy()).astype(np.float64), sample["side"].to_numpy()
-    mean, scale = x.mean(axis=0), 1 / (x.std(axis=0) + 1e-3)
-    x = (x - mean) * scale / np.sqrt(x.shape[1])
-    x = np.column_stack([x, np.ones(len(x))])
+    y = sample["side"].to_numpy().astype(np.float32)
+    x = np.ones((len(y), FEATURES + 1), np.float32)  # changed in place: a sample is held once
+    for row, shares in enumerate(sample["shares"]):
+        x[row, :-1] = shares
+    mean = x[:, :-1].mean(axis=0, dtype=np.float64)
+    x[:, :-1] -= mean.astype(np.float32)
+    scale = 1 / (np.sqrt(np.einsum("ij,ij->j", x, x)[:-1].astype(np.float64) / len(x)) + 1e-3)
+    x[:, :-1] *= (scale / np.sqrt(FEATURES)).astype(np.float32)
     step = 1 / (2 * np.linalg.norm(x.T @ x / len(x), 2) + 1e-4)
-    w = ahead = np.zeros(x.shape[1])
+    w = ahead = np.zeros(x.shape[1], np.float32)
     for i in range(300):
         short = np.maximum(0, 1 - y * (x @ ahead))
         new = ahead - step * (1e-4 * ahead - 2 * x.T @ (y * short) / len(x))
         w, ahead = new, new + i / (i + 3) * (new - w)
-    weights = w[:-1] * scale / np.sqrt(len(mean))
+    weights = w[:-1].astype(np.float64) * scale / np.sqrt(len(mean))
     bias = float(w[-1] - weights @ mean)
     return pd.DataFrame({"pair": [sample["pair"].iloc[0]], "weights": [weights.astype(np.float32)], "bias": [bias]})
 
