@@ -152,6 +152,13 @@ def test_languages_are_told_apart(spark, data_dir):
     assert languages.predict_languages(odd, empty, ["doc_id"]).count() == 3
 
 
+def test_texts_without_any_known_language_are_kept(spark):
+    texts = ["some words", "слова", None, "", "12 !?"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = languages.keep_identified(docs, languages.train_languages(docs))
+    assert sorted(map(tuple, kept.collect())) == [(0, "some words", None), (1, "слова", None)]
+
+
 def test_toxic_texts_score_high(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")

@@ -178,9 +178,18 @@ def predict_languages(docs: DataFrame, model: LanguageModel, carried: list[str])
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language can be told; ``lang`` is filled in where it was NULL."""
+    """The documents whose language can be told; ``lang`` is filled in where it was NULL.
+
+    A model that has learned no language cannot reject any: then all texts with letters
+    are kept, and ``lang`` stays NULL.
+    """
     packed = docs.select(F.struct("*").alias("row"), "text")
-    found = predict_languages(packed, model, ["row"]).where(F.col("lang_pred") != UNDETERMINED)
+    if model.families:
+        found = predict_languages(packed, model, ["row"]).where(F.col("lang_pred") != UNDETERMINED)
+    else:
+        lettered = T.StructType([T.StructField("lettered", T.BooleanType())])
+        found = map_texts(packed, ["row"], lettered, lambda: lambda texts: {"lettered": [has_letters(t) for t in texts]})
+        found = found.where("lettered").withColumn("lang_pred", F.lit(None).cast("string"))
 
     def column(name: str) -> Column:
         value = F.col(f"row.`{name}`")
