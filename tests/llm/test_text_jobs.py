@@ -140,6 +140,18 @@ def test_leaks_are_found_and_cut(spark, most_words):
     assert kept[0]["text"] == f"{clean}. ! {clean}" and kept[0]["n_chars"] == len(kept[0]["text"]) and kept[0]["hits"] == "k"
 
 
+def test_cuts_do_not_depend_on_the_number_of_automata(spark):
+    a, b = ([f"{name}{i}" for i in range(12)] for name in "ab")
+    overlapping = a[:4] + b
+    items = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([a, b, a[8:] + b[:8]])], "item_id long, text string")
+    clean = [f"clean{i}" for i in range(40)]
+    texts = [a + b + clean[:16], a + b[8:] + clean, clean[:20] + a + b + clean[20:], a[:6] + b + a[6:] + clean, overlapping + clean, clean]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    one, many = ({r["doc_id"]: r["text"].split() for r in leaks.remove_leaks(docs, items, most_words=n).collect()} for n in (leaks.MOST_WORDS, 3))
+    assert one == many and set(many) == {1, 2, 3, 4, 5}
+    assert many[2] == many[3] == many[5] == clean
+
+
 def test_languages_are_told_apart(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     held_out = F.col("doc_id") % 4 == 0

@@ -165,18 +165,11 @@ FOUND = T.StructType(
 )
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", window: int = WINDOW, most_words: int = MOST_WORDS) -> DataFrame:
-    """For each document: ``n_words``, the places of leaked words (``hits``) and the ``items``.
+def _search(numbered: DataFrame, automata: list) -> DataFrame:
+    """``n_words``, ``hits`` and ``items`` of all automata together for each ``key`` and ``row_no``.
 
-    A window is ``window`` consecutive words of an item; an item of fewer words, but not
-    none, is one window. Empty and NULL texts have no words. Items without an id report
-    the empty string. Documents may share a key; each is returned. A set of items too
-    large for one automaton is looked for in parts.
+    With several automata, ``numbered`` must be a stored table, so that each sees the same numbers.
     """
-    automata = _automata(items, window, most_words)
-    numbered = docs.select(F.col(key).alias("key"), "text").withColumn("row_no", F.monotonically_increasing_id())
-    if len(automata) > 1:  # every part must see the same row numbers
-        numbered = keep(numbered, "numbered")
     parts = []
     for automaton in automata:
 
@@ -193,22 +186,38 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", window: i
         parts.append(map_texts(numbered, ["key", "row_no"], FOUND, work))
     first, *others = parts
     if not others:
-        return first.select(F.col("key").alias(key), *FOUND.names)
+        return first
     more = others[0]
     for part in others[1:]:
         more = more.unionByName(part)
-    more = more.where(F.size("hits") > 0).groupBy("row_no").agg(
+    more = more.where(F.size("hits") > 0).groupBy(F.col("row_no").alias("more_row")).agg(
         F.flatten(F.collect_list("hits")).alias("more_hits"), F.flatten(F.collect_list("items")).alias("more_items")
     )
     none = F.array().cast("array<int>"), F.array().cast("array<string>")
-    return first.join(more, "row_no", "left").select(
-        F.col("key").alias(key),
+    return first.join(more, F.col("row_no") == F.col("more_row"), "left").select(
+        "key",
+        "row_no",
         "n_words",
         F.array_sort(F.array_union("hits", F.coalesce("more_hits", none[0]))).alias("hits"),
         F.array_sort(F.array_union("items", F.coalesce("more_items", none[1]))).alias("items"),
     )
 
 
+def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", window: int = WINDOW, most_words: int = MOST_WORDS) -> DataFrame:
+    """For each document: ``n_words``, the places of leaked words (``hits``) and the ``items``.
+
+    A window is ``window`` consecutive words of an item; an item of fewer words, but not
+    none, is one window. Empty and NULL texts have no words. Items without an id report
+    the empty string. Documents may share a key; each is returned. A set of items too
+    large for one automaton is looked for in parts.
+    """
+    automata = _automata(items, window, most_words)
+    numbered = docs.select(F.col(key).alias("key"), "text").withColumn("row_no", F.monotonically_increasing_id())
+    if len(automata) > 1:
+        numbered = keep(numbered, "numbered")
+    return _search(numbered, automata).select(F.col("key").alias(key), *FOUND.names)
+
+
 def cut_words(text: bytes, places: list[int]) -> bytes:
     """The text without the stretches from the first to the last of consecutive ``places``."""
     shape = text.translate(WORD_BYTES)
@@ -225,6 +234,65 @@ def cut_words(text: bytes, places: list[int]) -> bytes:
     return b"".join([*kept, text[end:]])
 
 
+CLEANED = T.StructType([T.StructField("kept", T.BooleanType()), T.StructField("clean_text", T.StringType()), T.StructField("cut", T.BooleanType())])
+
+
+def _clean_at_once(packed: DataFrame, automaton, most_coverage: float) -> DataFrame:
+    """Cut each text in the task that reads it, which holds all items."""
+
+    def work():
+        leaks = pickle.loads(automaton.value)
+
+        def clean(text: bytes | None) -> tuple[bool, bytes | None, bool]:
+            words = words_of(text or b"")
+            places, _ = leaks.find(words)
+            if len(places) > most_coverage * len(words):
+                return False, None, True
+            changed = bool(places)
+            while places:
+                text = cut_words(text, places)
+                places, _ = leaks.find(words_of(text))
+            return True, text, changed
+
+        def apply(texts: list) -> dict:
+            kept, cleaned, changed = zip(*map(clean, texts), strict=True) if texts else ((), (), ())
+            return {"kept": kept, "clean_text": [None if t is None else t.decode() for t in cleaned], "cut": changed}
+
+        return apply
+
+    return map_texts(packed, ["rest"], CLEANED, work)
+
+
+def _clean_in_rounds(packed: DataFrame, automata: list, most_coverage: float) -> DataFrame:
+    """Cut what all automata find together, and search the changed texts again until none finds any.
+
+    A task holds one automaton at a time. The result is that of one automaton with all items.
+    """
+    packed = keep(packed.withColumn("row_no", F.monotonically_increasing_id()), "numbered")
+    covered = F.size("hits") > most_coverage * F.col("n_words")
+    cut = F.udf(lambda text, places: cut_words(text.encode(), places).decode(), "string")
+    waiting, rounds = packed.select("row_no", "text"), []
+    while True:
+        hit = _search(waiting.withColumn("key", F.lit(0)), automata).where(F.size("hits") > 0)
+        hit = hit.select(F.col("row_no").alias("hit_row"), "hits", (F.lit(True) if rounds else ~covered).alias("kept"))
+        texts = waiting.join(hit, F.col("row_no") == F.col("hit_row"))
+        changed = keep(texts.select("row_no", "kept", F.when(F.col("kept"), cut("text", "hits")).alias("text")), "cut")
+        if changed.isEmpty():
+            break
+        rounds.append(changed.withColumn("round", F.lit(len(rounds))))
+        waiting = changed.where("kept").select("row_no", "text")
+    if not rounds:
+        return packed.select("rest", F.lit(True).alias("kept"), F.col("text").alias("clean_text"), F.lit(False).alias("cut"))
+    every = rounds[0]
+    for more in rounds[1:]:
+        every = every.unionByName(more)
+    last = every.groupBy(F.col("row_no").alias("cut_row")).agg(F.max_by(F.struct("kept", "text"), "round").alias("last"))
+    done = F.col("last").isNotNull()
+    return packed.join(last, F.col("row_no") == F.col("cut_row"), "left").select(
+        "rest", F.coalesce("last.kept", F.lit(True)).alias("kept"), F.when(done, F.col("last.text")).otherwise(F.col("text")).alias("clean_text"), done.alias("cut")
+    )
+
+
 def remove_leaks(
     docs: DataFrame, items: DataFrame, most_coverage: float = 0.5, window: int = WINDOW, most_words: int = MOST_WORDS
 ) -> DataFrame:
@@ -233,44 +301,17 @@ def remove_leaks(
     A document of which more than ``most_coverage`` of the words are leaked is dropped.
     From others the leaked spans are cut, until none is left, and ``n_chars`` is brought
     up to date if there is such a column. All other documents and columns stay as they are.
-    Items too large for one automaton are cut in parts, and coverage is that of a part.
     """
     columns = docs.columns
     rest = [c for c in columns if c != "text"]
-    result = docs
-    for part, automaton in enumerate(_automata(items, window, most_words)):
-        if part:  # a task holds one automaton at a time
-            result = keep(result, "partly-cut")
-
-        def work(automaton=automaton):
-            leaks = pickle.loads(automaton.value)
-
-            def clean(text: bytes | None) -> tuple[bool, bytes | None, bool]:
-                words = words_of(text or b"")
-                places, _ = leaks.find(words)
-                if len(places) > most_coverage * len(words):
-                    return False, None, True
-                changed = bool(places)
-                while places:
-                    text = cut_words(text, places)
-                    places, _ = leaks.find(words_of(text))
-                return True, text, changed
-
-            def apply(texts: list) -> dict:
-                kept, cleaned, changed = zip(*map(clean, texts), strict=True) if texts else ((), (), ())
-                return {"kept": kept, "clean_text": [None if t is None else t.decode() for t in cleaned], "cut": changed}
-
-            return apply
-
-        flags = T.StructType([T.StructField("kept", T.BooleanType()), T.StructField("clean_text", T.StringType()), T.StructField("cut", T.BooleanType())])
-        packed = result.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("rest"), "text")
-        found = map_texts(packed, ["rest"], flags, work).where("kept")
-        length = F.when(F.col("cut"), F.length("clean_text")).otherwise(F.col("rest.n_chars")) if "n_chars" in rest else None
-        types = dict(docs.dtypes)
-        result = found.select(
-            *[
-                F.col("clean_text").alias("text") if c == "text" else length.cast(types[c]).alias(c) if c == "n_chars" else F.col(f"rest.`{c}`").alias(c)
-                for c in columns
-            ]
-        )
-    return result
+    automata = _automata(items, window, most_words)
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("rest"), "text")
+    found = _clean_in_rounds(packed, automata, most_coverage) if len(automata) > 1 else _clean_at_once(packed, automata[0], most_coverage)
+    length = F.when(F.col("cut"), F.length("clean_text")).otherwise(F.col("rest.n_chars")) if "n_chars" in rest else None
+    types = dict(docs.dtypes)
+    return found.where("kept").select(
+        *[
+            F.col("clean_text").alias("text") if c == "text" else length.cast(types[c]).alias(c) if c == "n_chars" else F.col(f"rest.`{c}`").alias(c)
+            for c in columns
+        ]
+    )
