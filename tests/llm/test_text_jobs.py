@@ -252,3 +252,18 @@ def test_vectors_link_like_brute_force(spark):
     assert 0.97 * near.sum() <= links <= near.sum()
     assert {found[i]["component_id"] for i in range(200)} == {0} and {found[i]["component_id"] for i in range(299, 311)} <= {299, found[310]["component_id"]}
     assert all(found[i]["kept"] and found[i]["n_links"] == 0 for i, _ in odd)
+
+
+def test_rare_links_are_found_where_the_search_fails():
+    import numpy as np
+    import pandas as pd
+
+    draw = np.random.default_rng(5)
+    points = draw.normal(size=(6000, 24))
+    points[3001:3021] = points[1000:1020]  # the only links between the two halves
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    rows = pd.DataFrame({"shard": 0, "order": np.arange(6000), "vec_id": np.arange(6000), "unit": list(unit)})
+    graph = vectors._build(rows[:3000])
+    graph["layers"] = [[np.full_like(links, 3000) for links in own] for own in graph["layers"]]  # a search gets nowhere
+    found = vectors._query(graph, rows[3000:][["vec_id", "unit"]], 0.9)
+    assert found["n_links"].sum() == 20

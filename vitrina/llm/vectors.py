@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by cosine, found in a navigable graph for each shard.
 
-All vectors search every shard in blocks, so a task holds one shard and one block. Some
-queries of each block are also compared with the whole shard; the block's beams widen
-until this audit passes.
+All vectors search every shard in blocks, so a task holds one shard and one block. Queries
+of each block are compared with the whole shard until enough of them have links; the
+search of the others must find nearly all of those links, or its beam widens. Where links
+are rare, this compares the whole block.
 """
 
 from __future__ import annotations
@@ -18,48 +19,70 @@ from .store import keep
 #: Vectors in a shard and in a block of queries, about.
 SHARD = 65_536
 BLOCK = 8_192
-#: One query in so many is audited, and this share of them must have all their links.
-AUDIT_EVERY = 40
+#: So many queries with links test a search, which must find this share of their links.
+AUDITED = 200
 RECALL = 0.99
 BEAMS = (32, 64, 128, 256)
 #: A search may miss parts of a dense group, so queries with so many links are compared with the whole shard.
 DENSE = 12
 
 
-def near_members(graph: Graph, queries, least: float):
+def near_members(graph: Graph, queries, own, least: float):
     """Pairs of query and member places with a cosine of ``least`` or more, in double precision.
 
-    Yields them for a few hundred queries at a time. If not even the widest beam passes
-    the audit, every query is compared with the whole shard.
+    ``own`` is each query's own place among the members, or -1; it is no link. Yields the
+    pairs for a few hundred queries at a time. If not even the widest beam passes the
+    audit, every query is compared with the whole shard.
     """
     import numpy as np
 
-    exact = graph.vectors.astype(np.float64)
+    exact, single = graph.vectors.astype(np.float64), queries.astype(np.float32)
+
+    def linked(query, member):
+        near = (np.einsum("ij,ij->i", exact[member], queries[query]) >= least) & (own[query] != member)
+        return query[near], member[near]
 
     def compare_all(some):
-        query, member = np.nonzero(queries[some] @ exact.T >= least)
-        return some[query], member
+        query, member = np.nonzero(single[some] @ graph.vectors.T >= least - 1e-3)  # single precision errs by less
+        parts = [linked(some[query[at : at + 100_000]], member[at : at + 100_000]) for at in range(0, max(len(query), 1), 100_000)]
+        return tuple(map(np.concatenate, zip(*parts, strict=True)))
 
     def search(some, beam: int):
-        near, _ = graph.search(queries[some].astype(np.float32), beam)
-        query, column = np.nonzero(np.einsum("qmd,qd->qm", exact[near], queries[some]) >= least)
-        dense = np.bincount(query, minlength=len(some)) >= DENSE
-        more, members = compare_all(some[dense])
-        sparse = ~dense[query]
-        return np.concatenate([some[query[sparse]], more]), np.concatenate([near[query, column][sparse], members])
+        near, _ = graph.search(single[some], beam)
+        return linked(np.repeat(some, near.shape[1]), near.ravel())
+
+    def count(pairs, some):
+        return np.bincount(pairs[0], minlength=len(queries))[some]
+
+    order = np.random.default_rng(0).permutation(len(queries))
+    tested, links, at = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+    while at < len(order) and len(tested) < AUDITED:
+        some = order[at : at + 256]
+        at += len(some)
+        pairs = compare_all(some)
+        yield pairs
+        there = count(pairs, some)
+        some, there = some[there > 0], there[there > 0]
+        if len(some):
+            sparse = count(search(some, BEAMS[0]), some) < DENSE  # the others are compared with the whole shard anyway
+            tested, links = np.concatenate([tested, some[sparse]]), np.concatenate([links, there[sparse]])
+    if at >= len(order):
+        return
 
     def complete(beam: int) -> bool:
-        audited, right = np.arange(0, len(queries), AUDIT_EVERY), 0
-        for at in range(0, len(audited), 256):
-            some = audited[at : at + 256]
-            found, there = (np.bincount(pairs[0], minlength=len(queries))[some] for pairs in (search(some, beam), compare_all(some)))
-            right += int((found == there).sum())
-        return right >= RECALL * len(audited)
+        found = np.concatenate([count(search(some, beam), some) for some in np.array_split(tested, -(-len(tested) // 256))])
+        return np.where(found >= DENSE, 1.0, found / links).mean() >= RECALL
 
     beam = next((b for b in BEAMS if complete(b)), None)
-    for at in range(0, len(queries), 256):
-        some = np.arange(at, min(at + 256, len(queries)))
-        yield search(some, beam) if beam else compare_all(some)
+    for at in range(at, len(order), 256):
+        some = order[at : at + 256]
+        if beam is None:
+            yield compare_all(some)
+            continue
+        query, member = search(some, beam)
+        dense = np.bincount(query, minlength=len(queries)) >= DENSE
+        yield query[~dense[query]], member[~dense[query]]
+        yield compare_all(some[dense[some]])
 
 
 def _join(roots, a, b) -> None:
@@ -153,10 +176,10 @@ def _query(rows: pd.DataFrame, queries: pd.DataFrame, least: float) -> pd.DataFr
     every = np.unique(np.concatenate([ids, asked]))
     member_place, query_place = np.searchsorted(every, ids), np.searchsorted(every, asked)
     counts, roots = np.zeros(len(asked), np.int64), np.arange(len(every))
-    for query, member in near_members(graph, np.stack(queries["unit"].to_numpy()), least):
-        other = ids[member] != asked[query]
-        counts += np.bincount(query[other], minlength=len(asked))
-        _join(roots, query_place[query[other]], member_place[member[other]])
+    own = pd.Series(np.arange(len(ids)), ids).reindex(asked, fill_value=-1).to_numpy()
+    for query, member in near_members(graph, np.stack(queries["unit"].to_numpy()), own, least):
+        counts += np.bincount(query, minlength=len(asked))
+        _join(roots, query_place[query], member_place[member])
     moved = np.flatnonzero(roots != np.arange(len(every)))
     links = pd.DataFrame({"vec_id": every[moved], "n_links": 0, "linked_id": every[roots[moved]]})
     return pd.concat([pd.DataFrame({"vec_id": asked, "n_links": counts, "linked_id": None}), links]).astype({"linked_id": "Int64"})
