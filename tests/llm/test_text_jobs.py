@@ -202,6 +202,18 @@ def test_personal_data_and_revealing_terms(spark):
     assert "[EMAIL]" in clean[0] and "Quillon" not in clean[0] and clean[100] == filler[0][1] and clean[200] is None
 
 
+def test_names_reveal_an_address_anywhere_in_the_text(spark):
+    # made-up people and addresses
+    people = {"Élodie": "e@mail.example", "Kim": "k@mail.example", "Борис": "b@mail.example", "李明": "l@mail.example"}
+    told = [f"{name}: {sentence(30)}. {address}" for name, address in people.items() for _ in range(5)]
+    copies = [f"Zorblax {sentence(30)} z@mail.example"] * 5
+    texts = told + copies + [sentence(60) for _ in range(200)]
+    found = disclosure.find_disclosures(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    terms = {r["doc_id"]: {texts[r["doc_id"]][t["start"] : t["end"]] for t in r["terms"]} for r in found.collect()}
+    assert [terms[i] for i in range(20)] == [{name} for name in people for _ in range(5)]
+    assert not any(terms[i] for i in range(20, len(texts)))
+
+
 def test_archives_round_trip(spark):
     payloads = [b"<p>one</p>", b"", b"<p>one</p>", bytes(range(256)) * 50, b"\r\n\r\nWARC/1.1\r\n\r\n", b""]
     pages = spark.createDataFrame([(i, "http://x.example/ a" if i else None, bytearray(p)) for i, p in enumerate(payloads)], "page_id long, url string, payload binary")

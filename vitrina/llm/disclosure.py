@@ -1,10 +1,10 @@
 """Personal data in texts, and the terms that give it away.
 
-Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Words that
-stand near one of them can reveal it even after it is removed, such as a name beside its
-address. How strongly a term does so is estimated from the whole corpus: the share of the
-entity's information content that the term supplies, from how often they occur together
-and alone. Terms above a threshold are protected too.
+Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Words in the
+same document can reveal one even after it is removed, such as the name of its owner. How
+strongly a term does so is estimated from the whole corpus: the share of the entity's
+information content that the term supplies, from how many documents have both and each of
+them. Terms above a threshold are protected too.
 """
 
 from __future__ import annotations
@@ -26,9 +26,7 @@ MAIL_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TERM = re.compile(r"[^\W\d_]{4,}")
-#: Characters on either side of an entity in which terms can reveal it.
-NEAR = 60
+TERM = re.compile(r"[^\W\d_]+")
 
 
 def _emails(text: str):
@@ -66,23 +64,36 @@ def personal_data(text: str) -> list[tuple[int, int, str]]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def near_terms(text: str, spans: list[tuple[int, int, str]]) -> list[tuple[str, str, int, int]]:
-    """Entity, term, start and end of the words near each span, outside all spans."""
-    found = []
-    for start, end, kind in spans:
-        low = max(0, start - NEAR)
-        for m in TERM.finditer(text, low, end + NEAR):
-            a, b = m.span()
-            cut = a == low > 0 and text[a - 1].isalpha() or b < len(text) and text[b].isalpha()
-            if not cut and all(b <= s or a >= e for s, e, _ in spans):
-                found.append((f"{kind}:{text[start:end]}", m[0].lower(), a, b))
+def terms_of(text: str) -> list[tuple[str, int, int]]:
+    """All words in lower case, with start and end."""
+    return [(m[0].lower(), *m.span()) for m in TERM.finditer(text)]
+
+
+def terms_outside(text: str, spans: list[tuple[int, int, str]]) -> list[tuple[str, int, int]]:
+    """The words that touch none of the spans, which are in the order of their starts."""
+    found, following, covered = [], 0, 0
+    for term, a, b in terms_of(text):
+        while following < len(spans) and spans[following][0] < b:
+            covered = max(covered, spans[following][1])
+            following += 1
+        if covered <= a:
+            found.append((term, a, b))
     return found
 
 
 SPAN = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("kind", T.StringType())])
-NEARBY = T.StructType(
-    [T.StructField("entity", T.StringType()), T.StructField("term", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]
-)
+WORD = T.StructType([T.StructField("term", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
+
+
+def _sets_of_rows(rows: DataFrame, name: str) -> DataFrame:
+    """For each ``name``: in how many rows and different surroundings it is, and a number for this set of rows.
+
+    What occurs in exactly the same rows shares a number, so it is compared with others once.
+    """
+    together = F.sum(F.xxhash64("row_no").cast("decimal(38,0)"))
+    counted = rows.groupBy(name, "surroundings").agg(F.count("*").alias("n"), together.alias("rows")).groupBy(name)
+    summed = counted.agg(F.sum("n").alias("n_rows"), F.count("*").alias("places"), F.sum("rows").alias("rows"))
+    return summed.select(name, "n_rows", "places", F.xxhash64("n_rows", "rows").alias(f"{name}_set"))
 
 
 def find_disclosures(docs: DataFrame, key: str = "doc_id", share: float = 0.9, support: int = 3) -> DataFrame:
@@ -90,7 +101,7 @@ def find_disclosures(docs: DataFrame, key: str = "doc_id", share: float = 0.9, s
 
     Both are arrays of start, end (in characters, exclusive) and kind. A term reveals an
     entity if it supplies at least ``share`` of the entity's information content and they
-    occur together in ``support`` different surroundings, so that copies of one text prove
+    occur together in ``support`` different texts, so that copies of one text prove
     nothing. NULL texts are empty. Rows may share a key; each is returned.
     """
 
@@ -99,32 +110,49 @@ def find_disclosures(docs: DataFrame, key: str = "doc_id", share: float = 0.9, s
             decoded = [t.decode() if t else "" for t in texts]
             spans = [personal_data(t) for t in decoded]
             as_span = [[{"start": a, "end": b, "kind": k} for a, b, k in s] for s in spans]
-            near = [[dict(zip(("entity", "term", "start", "end"), n, strict=True)) for n in near_terms(t, s)] for t, s in zip(decoded, spans, strict=True)]
-            return {"spans": as_span, "near": near}
+            entities = [sorted({f"{k}:{t[a:b]}" for a, b, k in s}) for t, s in zip(decoded, spans, strict=True)]
+            words = [[dict(zip(WORD.names, w, strict=True)) for w in terms_outside(t, s)] if s else [] for t, s in zip(decoded, spans, strict=True)]
+            return {"spans": as_span, "entities": entities, "words": words}
 
         return find
 
-    schema = T.StructType([T.StructField("spans", T.ArrayType(SPAN)), T.StructField("near", T.ArrayType(NEARBY))])
+    schema = T.StructType(
+        [T.StructField("spans", T.ArrayType(SPAN)), T.StructField("entities", T.ArrayType(T.StringType())), T.StructField("words", T.ArrayType(WORD))]
+    )
     rows = docs.select(F.col(key).alias("key"), "text").withColumn("row_no", F.monotonically_increasing_id())
     found = keep(map_texts(rows, ["key", "row_no"], schema, work), "personal-data")
-    near = found.withColumn("surroundings", F.xxhash64(F.transform("near", lambda n: n["term"]))).select("row_no", "surroundings", F.explode("near").alias("n"))
-    near = near.select("row_no", "surroundings", "n.*")
-
-    together = near.groupBy("entity", "term", "surroundings").agg(F.count("*").alias("n")).groupBy("entity", "term")
-    together = keep(together.agg(F.sum("n").alias("n_both"), F.count("*").alias("places")).where(F.col("places") >= support), "together")
-    entities = near.select("row_no", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = word_counts(docs)
-    whole = words.agg(F.sum("count")).first()[0] or 1
-    alone = words.select(F.col("word").cast("string").alias("of_term"), F.col("count").alias("n_term"))
-    known = together.join(alone, F.col("term") == F.col("of_term")).join(entities, "entity")
-    both = F.least("n_both", "n_term", "n_entity")
-    supplied = F.log(both * F.lit(float(whole)) / (F.col("n_term") * F.col("n_entity"))) / F.log(F.lit(float(whole) + 1) / F.col("n_entity"))
-    revealing = keep(known.where(supplied >= share).select("entity", "term"), "revealing")
-
-    place = F.struct("start", "end", F.lit("term").alias("kind"))
-    terms = near.join(revealing, ["entity", "term"], "left_semi").groupBy("row_no").agg(F.array_sort(F.collect_set(place)).alias("terms"))
+    whole = float(max(found.count(), 1))
+    some = found.where(F.size("spans") > 0).withColumn("surroundings", F.xxhash64("words.term"))
+
+    in_rows = some.select("row_no", "surroundings", F.explode("entities").alias("entity"))
+    entities = keep(_sets_of_rows(in_rows, "entity").where(F.col("places") >= support).withColumnRenamed("n_rows", "n_entity"), "entities")
+    known = in_rows.join(entities, "entity").select("row_no", "surroundings", "entity_set", "n_entity").distinct()
+    known = keep(known, "known-entities")
+    # a term in more documents than this supplies too little, even if it is in all that have the entity
+    most = whole * F.pow(F.col("n_entity") / (whole + 1), F.lit(share))
+    limit = known.agg(F.max(most)).first()[0] or 0.0
+
+    counts = word_counts(docs, split=lambda text: {term for term, _, _ in terms_of(text.decode())})
+    alone = counts.where(F.col("count").between(support, limit)).select(F.col("word").cast("string").alias("term"), F.col("count").alias("n_term"))
+    with_terms = some.join(known.select("row_no").distinct(), "row_no", "left_semi")
+    in_rows = with_terms.select("row_no", "surroundings", F.explode(F.array_distinct("words.term")).alias("term")).join(alone, "term")
+    in_rows = keep(in_rows, "terms-in-rows")
+    sets = _sets_of_rows(in_rows, "term").where(F.col("places") >= support).select("term", "term_set")
+    # terms of one set may differ in how many other documents have them
+    in_rows = keep(in_rows.join(sets, "term").select("row_no", "term", "term_set", "n_term"), "known-terms")
+
+    pairs = known.join(in_rows.select("row_no", "term_set", "n_term").distinct(), "row_no").where(F.col("n_term") <= most)
+    pair = ["entity_set", "term_set", "n_entity", "n_term"]
+    together = pairs.groupBy(*pair, "surroundings").agg(F.count("*").alias("n")).groupBy(*pair).agg(F.sum("n").alias("n_both"), F.count("*").alias("places"))
+    supplied = F.log(F.col("n_both") * F.lit(whole) / (F.col("n_term") * F.col("n_entity"))) / F.log(F.lit(whole + 1) / F.col("n_entity"))
+    revealing = keep(together.where((F.col("places") >= support) & (supplied >= share)).select(*pair), "revealing")
+
+    told = pairs.join(revealing, pair, "left_semi").select("row_no", "term_set", "n_term").distinct()
+    told = in_rows.join(told, ["row_no", "term_set", "n_term"], "left_semi").groupBy("row_no").agg(F.collect_set("term").alias("told"))
+    revealed = F.filter("words", lambda w: F.array_contains("told", w["term"]))
+    terms = F.transform(revealed, lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"), F.lit("term").alias("kind")))
     none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
-    return found.join(terms, "row_no", "left").select(F.col("key").alias(key), "spans", F.coalesce("terms", none).alias("terms"))
+    return found.join(told, "row_no", "left").select(F.col("key").alias(key), "spans", F.coalesce(terms, none).alias("terms"))
 
 
 def sanitise(docs: DataFrame, found: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,12 +16,14 @@ from .store import keep
 MOST_WORDS = 400_000
 
 
-def word_counts(docs: DataFrame, separators: bytes | None = LETTERS, text: str = "text") -> DataFrame:
+def word_counts(
+    docs: DataFrame, separators: bytes | None = LETTERS, text: str = "text", split: Callable[[bytes], Iterable[str]] | None = None
+) -> DataFrame:
     """``word`` (UTF-8 bytes, A-Z in lower case) and ``count`` over all whole texts.
 
     ``separators`` maps each byte to what it counts as, white space between words; without
-    it, words are whatever stands between ASCII white space. Each task sums up its own
-    words before they are shuffled.
+    it, words are whatever stands between ASCII white space. With ``split``, words are what
+    it returns for a text. Each task sums up its own words before they are shuffled.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,7 +37,9 @@ def word_counts(docs: DataFrame, separators: bytes | None = LETTERS, text: str =
         for batch in batches:
             for value in batch.column(0):
                 text = value.as_py()
-                if text:
+                if text and split:
+                    counts.update(split(text))
+                elif text:
                     counts.update(text.translate(separators).split() if separators else text.lower().split())
                 if len(counts) > MOST_WORDS:
                     yield flush()
