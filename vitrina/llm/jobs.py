@@ -10,6 +10,7 @@ from .class_model import score_texts, train_class_model
 from .disclosure import KINDS, find_disclosures
 from .languages import predict_languages, train_languages
 from .leaks import find_leaks
+from .main_text import extract_main_texts
 from .mixing import plan_mix, word_count
 from .near_texts import near_text_groups
 from .sharding import assign_shards, text_bytes
@@ -124,3 +125,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(docs, model).select(
         "doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, without menus, adverts, comments and markup."""
+    return extract_main_texts(table(spark, folder, "pages"), ["page_id", "url"])
