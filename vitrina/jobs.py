@@ -27,7 +27,7 @@ from vitrina.operators.layout import (
     route_by_list,
     shard_skew,
 )
-from vitrina.plans import checks, deliveries, loads, marts, restatement, runs, serving
+from vitrina.plans import analysis, checks, deliveries, loads, marts, periods, restatement, runs, serving
 from vitrina.plans.publish import (
     MART_SPEC_COLUMNS,
     REPORT_VIEW,
@@ -36,7 +36,8 @@ from vitrina.plans.publish import (
     publish_trailing,
     report_sql,
 )
-from vitrina.session import fresh_dir
+from vitrina.plans.rejects import reject_history
+from vitrina.session import fresh_dir, shared_dir
 from vitrina.sources.delimited import format_records, parse_records, read_exported, write_records
 from vitrina.sources.parquet import read_source
 from vitrina.sources.remote import read_declared, read_monthly_slices
@@ -206,6 +207,24 @@ def sales_trailing_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.sales_trailing_by_month(_sales(spark, source_dir), "202101", "202112")
 
 
+def sales_forecast(spark: SparkSession, source_dir: str, first: str = "202107", last: str = "202112") -> DataFrame:
+    """Expected and actual quantity of every fact group in each month of half a year."""
+    return analysis.sales_forecast(_sales(spark, source_dir), _src(spark, source_dir, "product_dict"), first, last)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products that most exceed chance in being bought together with each product."""
+    shared_dir(spark)
+    return analysis.products_bought_together(_sales(spark, source_dir), _src(spark, source_dir, "product_dict"))
+
+
+def receipt_counts_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity and receipts of every period of 2021 at every level, from stored daily summaries."""
+    wh, _ = new_warehouse(spark, "receipt_counts_by_period", with_log=False)
+    wh.replace(periods.DAILY, periods.daily_summaries(_sales(spark, source_dir), _src(spark, source_dir, "product_dict")))
+    return periods.counts_by_period(wh.table(periods.DAILY.name), YEAR_START.year)
+
+
 # -- checks ---------------------------------------------------------------------------
 def sales_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source sales rows the load would quarantine, with the rules they break."""
@@ -464,6 +483,16 @@ def sales_delta_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.table("sales")
 
 
+def sales_reject_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a full load, a load of three months and an upsert refuse, and which of it later loads close."""
+    wh, log = new_warehouse(spark, "sales_reject_history")
+    delta = _src(spark, source_dir, "receipt_line_delta")
+    loads.load_sales_full(wh, log, _sales(spark, source_dir))
+    loads.replace_months(wh, log, loads.SALES_TABLE, delta, dt.date(2021, 3, 1), dt.date(2021, 6, 1))
+    loads.upsert(wh, log, loads.SALES_TABLE, delta, checks.SALES_KEY)
+    return reject_history(wh, loads.SALES_TABLE)
+
+
 def partition_exchange(spark: SparkSession, source_dir: str, part: str = "202105") -> DataFrame:
     """Swap the sales table's month partition with a staging table of the delta's rows."""
     wh, log = new_warehouse(spark, "partition_exchange")

@@ -4,7 +4,7 @@ keyed upsert, partition exchange and dimension files.
 Every load validates the incoming rows against the table's declared rules in the
 same pass that writes them: rows are classified once and written once, partitioned
 by validity and partition name, so the valid folders become the table and the
-invalid ones its quarantine (``<table>_rejects``, with the broken rules). Counts and
+invalid ones go to its quarantine (see ``vitrina.plans.rejects``). Counts and
 the names of the partitions written come from an ``Observation`` on that write, not
 from a second pass. Publication happens only after the write succeeded, so a failed
 load leaves the previous rows readable.
@@ -23,6 +23,7 @@ from vitrina.audit import AuditLog
 from vitrina.functions.months import month_first_day, months_between_keys, shift_months
 from vitrina.operators.layout import DEFAULT_PART, RangeSpec, route_by_list
 from vitrina.operators.quality import conform, fill_omitted, rule_reasons
+from vitrina.plans.rejects import NO_PARTITION, Window, keep_rejects
 from vitrina.sources.delimited import parse_records, read_lines
 from vitrina.specs import PLAN, PRICE, SALES, Column, TableSpec
 from vitrina.warehouse import Warehouse, _lit
@@ -88,14 +89,6 @@ def declaration(parts: RangeSpec) -> dict[str, str]:
     return {PARTS_PROPERTY: parts.to_json()}
 
 
-def _rejects_spec(spec: TableSpec) -> TableSpec:
-    base = [c for c in spec.columns if c.name != spec.partition_by]
-    cols = tuple(base) + (Column("reasons", "string"),)
-    if spec.partition_by:
-        cols = cols + (Column(spec.partition_by, "string"),)
-    return TableSpec(f"{spec.name}_rejects", cols, partition_by=spec.partition_by)
-
-
 def _write_classified(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> tuple[str, dict]:
     """Write rows carrying ``reasons`` and the partition column once, split by validity."""
     path = wh.new_path(spec.name)
@@ -105,19 +98,16 @@ def _write_classified(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> tuple[
     aggs = [F.count(F.lit(1)).alias("rows"), F.count(F.when(ok, 1)).alias("valid")]
     if part:
         aggs.append(F.collect_set(F.when(ok, F.col(part))).alias("parts"))
+        aggs.append(F.collect_set(F.when(~ok, F.coalesce(F.col(part), F.lit(NO_PARTITION)))).alias("refused_parts"))
     out = wh.one_task_a_partition(rows.withColumn("is_valid", ok), ["is_valid", *([part] if part else [])], spec.buckets)
     out = out.observe(obs, *aggs)
     wh.write_files(out, path, ["is_valid", *([part] if part else [])], "zstd", spec.bucket_by, spec.buckets)
     return path, obs.get
 
 
-def _publish_rejects(wh: Warehouse, spec: TableSpec, path: str, invalid: int) -> None:
-    rej = _rejects_spec(spec)
-    folder = f"{path}/is_valid=false"
-    if invalid == 0:
-        folder = wh.new_path(rej.name)
-        wh.write_empty(TableSpec(rej.name, tuple(c for c in rej.columns if c.name != rej.partition_by)), folder)
-    wh.publish(rej, folder)
+def _keep_rejects(wh: Warehouse, spec: TableSpec, path: str, got: dict, window: Window | None = None, name: str | None = None) -> None:
+    """Add the refused rows of a write to the table's quarantine, with the tables that switch together."""
+    wh.when_switched(lambda: keep_rejects(wh, spec, path, sorted(got.get("refused_parts") or []), window, name))
 
 
 def replace_checked(
@@ -146,7 +136,7 @@ def replace_checked(
         wh.write_empty(base, folder)
     wh.publish(spec, folder, properties=declaration(parts))
     kept = TableSpec(spec.name, (*spec.columns, Column("delivered", "string")), spec.partition_by) if delivered else spec
-    _publish_rejects(wh, kept, path, total - valid)
+    _keep_rejects(wh, kept, path, got, Window())
     if log:
         log.info(location, f"{spec.name} rows loaded: {valid}", f"end full load of {spec.name}")
     return LoadResult(spec.name, valid, total - valid, sorted(got.get("parts") or []))
@@ -249,7 +239,7 @@ def replace_months(
     )
     path, got = _write_classified(wh, spec, rows)
     wh.swap_partitions(spec, f"{path}/is_valid=true", list(got.get("parts") or []), window)
-    _publish_rejects(wh, spec, path, int(got["rows"]) - int(got["valid"]))
+    _keep_rejects(wh, spec, path, got, Window(lo, hi))
     total = wh.table(spec.name).count()
     if log:
         log.info(location, f"{spec.name} rows after load: {total}", f"end loading months of {spec.name}")
@@ -257,14 +247,15 @@ def replace_months(
 
 
 def upsert(
-    wh: Warehouse, log: AuditLog | None, spec: TableSpec, batch: DataFrame, key: list[str]
+    wh: Warehouse, log: AuditLog | None, spec: TableSpec, batch: DataFrame, key: list[str], name: str | None = None
 ) -> int:
     """Delete table rows whose key is in the valid batch, then insert the batch.
 
     Only partitions that lose or gain rows are rewritten: the partitions gaining rows
     are those of the valid batch rows, those losing rows come from a semi join of the
     table's keys with the batch keys; both are short lists of partition names. Keys
-    compare as exact text; repeats of a key inside the batch are all inserted.
+    compare as exact text; repeats of a key inside the batch are all inserted. A batch
+    with a ``name`` that runs again right after itself quarantines its rejects once.
     Returns the table's total row count.
     """
     base = spec.without_partition()
@@ -277,8 +268,8 @@ def upsert(
     )
     stage_path, got = _write_classified(wh, TableSpec(f"{spec.name}_batch", spec.columns, spec.partition_by), classified)
     staged = wh.spark.read.option("basePath", stage_path).parquet(f"{stage_path}/is_valid=true") if int(got["valid"]) else None
-    _publish_rejects(wh, spec, stage_path, int(got["rows"]) - int(got["valid"]))
     if staged is None:
+        _keep_rejects(wh, spec, stage_path, got, name=name)
         return wh.table(spec.name).count()
     staged = staged.select(*base.names, F.col("part_id").cast("string"))
     # The batch's keys meet the table twice: which months lose rows, and which rows stay.
@@ -292,6 +283,7 @@ def upsert(
         spec.name, new_rows, spec.partition_by, bucket_by=spec.bucket_by, buckets=spec.buckets
     )
     wh.swap_partitions(spec, stats.path, stats.partitions, touched)
+    _keep_rejects(wh, spec, stage_path, got, name=name)
     total = wh.table(spec.name).count()
     if log:
         log.info(location, f"{spec.name} rows after upsert: {total}", f"end upsert into {spec.name}")

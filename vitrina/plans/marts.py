@@ -110,11 +110,15 @@ def joined_sales(sales: DataFrame, product: DataFrame, months: list[str], any_ye
     Output: month, region, material, distr_chan, qty, material_int, p_matdirec; one
     row per matching product row (duplicate product codes join twice).
     """
-    codes = sales_by_code(sales, months, any_year).withColumn("material_int", code_as_int("material"))
+    return join_products(sales_by_code(sales, months, any_year), product)
+
+
+def join_products(rows: DataFrame, product: DataFrame) -> DataFrame:
+    """Rows with a ``material`` text, joined to the products with that integer code."""
     dim = product.select(F.col("material").alias("material_int"), F.col("matdirec").alias("p_matdirec")).where(
         F.col("material_int").isNotNull()
     )
-    return codes.join(dim, "material_int", "inner")
+    return rows.withColumn("material_int", code_as_int("material")).join(dim, "material_int", "inner")
 
 
 def bestseller_of(joined: DataFrame) -> DataFrame:

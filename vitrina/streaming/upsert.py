@@ -36,7 +36,7 @@ def start_upsert_stream(wh: Warehouse, batches: DataFrame, checkpoint: str, once
         valid = rule_reasons(SALES).isNull()
         earlier = changes.where((F.col("batch_id") < batch_id) & valid)
         again = earlier.join(now.where(valid).select(*KEY).distinct(), KEY, "left_semi")
-        loads.upsert(wh, None, loads.SALES_TABLE, now.unionByName(again), KEY)
+        loads.upsert(wh, None, loads.SALES_TABLE, now.unionByName(again), KEY, name=f"{checkpoint} batch {batch_id}")
 
     writer = batches.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")

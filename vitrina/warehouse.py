@@ -211,7 +211,8 @@ class Warehouse:
         for switch in switches:
             switch()
 
-    def _switch(self, switch: Callable[[], None]) -> None:
+    def when_switched(self, switch: Callable[[], object]) -> None:
+        """Take a step now, or with the tables that switch ``together``."""
         if self._waiting is None:
             switch()
         else:
@@ -226,11 +227,11 @@ class Warehouse:
         """
         table = table or spec.name
         if spec.partition_by is None:
-            self._switch(lambda: self._repoint(spec, location, table))
+            self.when_switched(lambda: self._repoint(spec, location, table))
             return
         stored = self._declare(spec, location, table)
         self.spark.sql(f"ALTER TABLE {_q(self.name(stored))} RECOVER PARTITIONS")
-        self._switch(lambda: self._show(table, stored, properties or {}))
+        self.when_switched(lambda: self._show(table, stored, properties or {}))
 
     def _repoint(self, spec: TableSpec, location: str, table: str) -> None:
         qualified = _q(self.name(table))
@@ -300,7 +301,7 @@ class Warehouse:
         kept = {p: self.location(stored, f"`{spec.partition_by}` = {_lit(p)}") for p in self.partitions(table) if p not in folders}
         new = self._declare(spec, self.new_path(table), table)
         self.add_partitions(spec, {**kept, **{p: f for p, f in folders.items() if f}}, new)
-        self._switch(lambda: self._show(table, new, {**earlier, **(properties or {})}))
+        self.when_switched(lambda: self._show(table, new, {**earlier, **(properties or {})}))
 
     def add_partitions(self, spec: TableSpec, folders: dict[str, str], stored: str) -> None:
         """Add partitions to a stored table in one statement; those it has stay as they are."""
