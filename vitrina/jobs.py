@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vitrina.audit import AuditLog, numbered_log_rows
 from vitrina.functions.cipher import caesar_shift
 from vitrina.functions.months import month_first_day, months_between_keys, shift_months
+from vitrina.operators.balance import balance
 from vitrina.operators.layout import (
     DEFAULT_PART,
     RangeSpec,
@@ -27,7 +28,7 @@ from vitrina.operators.layout import (
     route_by_list,
     shard_skew,
 )
-from vitrina.plans import analysis, checks, deliveries, loads, marts, periods, restatement, runs, serving
+from vitrina.plans import analysis, backfill, checks, deliveries, loads, marts, periods, restatement, runs, serving
 from vitrina.plans.publish import (
     MART_SPEC_COLUMNS,
     REPORT_VIEW,
@@ -416,6 +417,18 @@ def sales_bucketed_write(spark: SparkSession, source_dir: str, buckets: int = 64
     return wh.table("sales_bucketed").withColumn("bucket", bucket_of(F.col("check_nm"), buckets))
 
 
+SHARDED_SALES = TableSpec("sales_sharded", (*SALES.columns, Column("shard", "int")), partition_by="shard")
+
+
+def sales_balanced_distribution(spark: SparkSession, source_dir: str, shards: int = 16) -> DataFrame:
+    """Store the sales rows in shards of nearly equal size by product; return each product's rows per shard."""
+    wh, _ = new_warehouse(spark, "sales_balanced", with_log=False)
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row_index")]
+    rows = _src(spark, source_dir, "receipt_lines").select(*SALES.names, *place)
+    wh.replace(SHARDED_SALES, balance(rows, "material", ["file", "row_index"], shards))
+    return wh.table(SHARDED_SALES.name).groupBy("material", "shard").agg(F.count("*").alias("row_count"))
+
+
 def table_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create a table shaped like the sales table, fill it, empty it, read it, drop it."""
     wh, _ = new_warehouse(spark, "table_lifecycle")
@@ -595,6 +608,17 @@ def mart_backfill(spark: SparkSession, source_dir: str, first: str = "202101", l
     )
 
 
+def backfill_resume(spark: SparkSession, source_dir: str, first: str = "202101", last: str = "202107") -> DataFrame:
+    """Which steps a backfill runs when it starts, when it is resumed, and after a correction of the sales."""
+    wh, log = new_warehouse(spark, "backfill_resume")
+    plan, dim_lines = _src(spark, source_dir, "sales_plan"), _src(spark, source_dir, "dim_csv_lines")
+    sales, corrected = _sales(spark, source_dir), sales_delta_partition_load(spark, source_dir)
+    runs_of = [(sales, "202104"), (sales, None), (corrected, None)]
+    outcomes = [backfill.run_backfill(wh, log, s, plan, dim_lines, first, last, until) for s, until in runs_of]
+    numbered = [o.select(F.lit(i).alias("run"), "*") for i, o in enumerate(outcomes, 1)]
+    return numbered[0].unionByName(numbered[1]).unionByName(numbered[2])
+
+
 # -- streams --------------------------------------------------------------------------
 def _stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     from vitrina.streaming.sources import is_folder, stream_files
