@@ -12,6 +12,8 @@ checkpoint, whose batch numbers name its partitions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,25 +21,36 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrina.operators.quality import rule_reasons
 from vitrina.plans.loads import fact_partitions
 from vitrina.specs import SALES
-from vitrina.warehouse import Warehouse, _q
+from vitrina.warehouse import STORED_IN, Warehouse, _q
 
 STORED = "sales_arrivals"
 
 
-def prepare_tables(wh: Warehouse) -> None:
-    """Create the stored table and the views ``sales`` and ``sales_rejects`` where missing."""
-    if not wh.exists(STORED):
-        if wh.exists(SALES.name):
-            raise ValueError(f"{wh.name(SALES.name)} is filled by another job")
+def create_stored(wh: Warehouse, name: str) -> str:
+    """Create a stored table for arrivals where it is missing; returns its name."""
+    wh.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_q(wh.name(name))} ({SALES.ddl()}, reasons string, is_valid string, part_id string, "
+        f"batch_id bigint) USING parquet PARTITIONED BY (is_valid, part_id, batch_id) LOCATION '{wh.new_path(STORED)}'"
+    )
+    return name
+
+
+def show_arrivals(wh: Warehouse, stored: str) -> None:
+    """Make ``sales`` and its quarantine show the rows of a stored table."""
+    names = ", ".join(f"`{n}`" for n in SALES.names)
+    for view, columns, valid in ((f"{SALES.name}_rejects", f"{names}, reasons", False), (SALES.name, names, True)):
         wh.spark.sql(
-            f"CREATE TABLE {_q(wh.name(STORED))} ({SALES.ddl()}, reasons string, is_valid string, part_id string, "
-            f"batch_id bigint) USING parquet PARTITIONED BY (is_valid, part_id, batch_id) LOCATION '{wh.new_path(STORED)}'"
+            f"CREATE OR REPLACE VIEW {_q(wh.name(view))} TBLPROPERTIES ('{STORED_IN}' = '{stored}') "
+            f"AS SELECT {columns}, part_id FROM {_q(wh.name(stored))} WHERE is_valid = '{str(valid).lower()}'"
         )
-    names = ", ".join(f"`{n}`" for n in SALES.names)
-    wh.view(SALES.name, f"SELECT {names}, part_id FROM {_q(wh.name(STORED))} WHERE is_valid = 'true'")
-    wh.view(
-        f"{SALES.name}_rejects", f"SELECT {names}, reasons, part_id FROM {_q(wh.name(STORED))} WHERE is_valid = 'false'"
-    )
+
+
+def prepare_tables(wh: Warehouse) -> None:
+    """Create the stored table and the views ``sales`` and ``sales_rejects`` where missing."""
+    if not wh.exists(SALES.name):
+        show_arrivals(wh, create_stored(wh, f"{STORED}__{uuid.uuid4().hex[:10]}"))
+    elif not wh.stored(SALES.name).startswith(STORED):
+        raise ValueError(f"{wh.name(SALES.name)} is filled by another job")
 
 
 def start_ingest(wh: Warehouse, stream: DataFrame, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -62,7 +75,7 @@ def start_ingest(wh: Warehouse, stream: DataFrame, checkpoint: str, once: bool =
                 f"LOCATION '{stats.path}/is_valid={valid}/part_id={month}'"
             )
         if added:
-            wh.spark.sql(f"ALTER TABLE {_q(wh.name(STORED))} ADD IF NOT EXISTS {' '.join(added)}")
+            wh.spark.sql(f"ALTER TABLE {_q(wh.name(wh.stored(SALES.name)))} ADD IF NOT EXISTS {' '.join(added)}")
 
     writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")

@@ -12,7 +12,7 @@ only after it has been written completely:
 Until that switch, readers see all of the previous rows and after it all of the new
 ones. Nothing here deletes or overwrites a file: superseded folders stay on disk, and
 superseded stored tables stay in the catalog, so that running queries can finish on
-them; ``superseded`` lists them. All tables are external Parquet tables, so dropping a
+them; ``superseded`` lists them and ``vitrina.cleanup`` removes them. All tables are external Parquet tables, so dropping a
 table or a partition only removes catalog entries.
 """
 
@@ -78,7 +78,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        self._waiting: list[Callable[[], None]] | None = None
+        self._waiting: list[Callable[[], object]] | None = None
+        self.written: set[str] = set()  # version folders named by this object
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)} LOCATION {_lit(self.root + '/_database')}")
 
     # -- names and paths -------------------------------------------------------------
@@ -107,7 +108,9 @@ class Warehouse:
 
     def new_path(self, table: str) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-        return f"{self.root}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
+        self.written.add(path)
+        return path
 
     # -- writing ---------------------------------------------------------------------
     def write_version(
