@@ -279,3 +279,21 @@ def test_rare_links_are_found_where_the_search_fails():
     graph["layers"] = [[np.full_like(links, 3000) for links in own] for own in graph["layers"]]  # a search gets nowhere
     found = vectors._query(graph, rows[3000:][["vec_id", "unit"]], 0.9)
     assert found["n_links"].sum() == 20
+
+
+def test_links_near_the_limit_are_judged_in_double_precision_from_both_sides():
+    import numpy as np
+    import pandas as pd
+
+    draw = np.random.default_rng(7)
+    first = draw.normal(size=(300, 24))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    away = draw.normal(size=first.shape)
+    away -= np.einsum("ij,ij->i", away, first)[:, None] * first
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    cosines = 0.9 + draw.uniform(-1e-8, 1e-8, (300, 1))
+    unit = np.concatenate([first, cosines * first + np.sqrt(1 - cosines**2) * away])
+    rows = pd.DataFrame({"shard": 0, "order": np.arange(600), "vec_id": np.arange(600), "unit": list(unit)})
+    found = vectors._query(vectors._build(rows), rows[["vec_id", "unit"]], 0.9).groupby("vec_id")["n_links"].sum()
+    want = np.einsum("ij,ij->i", unit[:300], unit[300:]) >= 0.9
+    assert (found[:300].to_numpy() == want).all() and (found[300:].to_numpy() == want).all()

@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by cosine, found in a navigable graph for each shard.
 
-All vectors search every shard in blocks, so a task holds one shard and one block. Queries
-of each block are compared with the whole shard until enough of them have links; the
-search of the others must find nearly all of those links, or its beam widens. Where links
-are rare, this compares the whole block.
+All vectors search every shard in blocks, so a task holds one shard and one block. Each
+search is audited on noisy copies of the shard's members and on some vectors of the block:
+it must find nearly all of the links that a comparison with the whole shard finds, or its
+beam widens. Every link is judged in double precision.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from .store import keep
 #: Vectors in a shard and in a block of queries, about.
 SHARD = 65_536
 BLOCK = 8_192
-#: So many queries with links test a search, which must find this share of their links.
+#: So many noisy copies and as many real vectors test a search, which must find this share of their links.
 AUDITED = 200
 RECALL = 0.99
 BEAMS = (32, 64, 128, 256)
@@ -27,62 +27,66 @@ BEAMS = (32, 64, 128, 256)
 DENSE = 12
 
 
-def near_members(graph: Graph, queries, own, least: float):
-    """Pairs of query and member places with a cosine of ``least`` or more, in double precision.
+def noisy_copies(members, count: int, least: float):
+    """Unit vectors with a cosine between ``least`` and 1 to randomly chosen members."""
+    import numpy as np
+
+    random = np.random.default_rng(0)
+    chosen = members[random.integers(0, len(members), count)]
+    away = random.standard_normal(chosen.shape)
+    away -= np.einsum("ij,ij->i", away, chosen)[:, None] * chosen
+    away /= np.maximum(np.linalg.norm(away, axis=1), 1e-12)[:, None]
+    near = random.uniform(least, 1, (count, 1))
+    return near * chosen + np.sqrt(1 - near**2) * away
+
 
+def near_members(graph: Graph, members, queries, own, least: float):
+    """Pairs of query and member places with a cosine of ``least`` or more.
+
+    ``members`` are the graph's vectors in double precision, in which every pair is judged.
     ``own`` is each query's own place among the members, or -1; it is no link. Yields the
     pairs for a few hundred queries at a time. If not even the widest beam passes the
     audit, every query is compared with the whole shard.
     """
     import numpy as np
 
-    exact, single = graph.vectors.astype(np.float64), queries.astype(np.float32)
-
-    def linked(query, member):
-        near = (np.einsum("ij,ij->i", exact[member], queries[query]) >= least) & (own[query] != member)
+    def linked(vectors, query, member):
+        near = np.einsum("ij,ij->i", members[member], vectors[query]) >= least
         return query[near], member[near]
 
-    def compare_all(some):
-        query, member = np.nonzero(single[some] @ graph.vectors.T >= least - 1e-3)  # single precision errs by less
-        parts = [linked(some[query[at : at + 100_000]], member[at : at + 100_000]) for at in range(0, max(len(query), 1), 100_000)]
+    def compare_all(vectors):
+        query, member = np.nonzero(vectors.astype(np.float32) @ graph.vectors.T >= least - 1e-3)  # single precision errs by less
+        parts = [linked(vectors, query[at : at + 100_000], member[at : at + 100_000]) for at in range(0, max(len(query), 1), 100_000)]
         return tuple(map(np.concatenate, zip(*parts, strict=True)))
 
-    def search(some, beam: int):
-        near, _ = graph.search(single[some], beam)
-        return linked(np.repeat(some, near.shape[1]), near.ravel())
-
-    def count(pairs, some):
-        return np.bincount(pairs[0], minlength=len(queries))[some]
-
-    order = np.random.default_rng(0).permutation(len(queries))
-    tested, links, at = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
-    while at < len(order) and len(tested) < AUDITED:
-        some = order[at : at + 256]
-        at += len(some)
-        pairs = compare_all(some)
-        yield pairs
-        there = count(pairs, some)
-        some, there = some[there > 0], there[there > 0]
-        if len(some):
-            sparse = count(search(some, BEAMS[0]), some) < DENSE  # the others are compared with the whole shard anyway
-            tested, links = np.concatenate([tested, some[sparse]]), np.concatenate([links, there[sparse]])
-    if at >= len(order):
-        return
+    def search(vectors, beam: int):
+        near, _ = graph.search(vectors.astype(np.float32), beam)
+        return linked(vectors, np.repeat(np.arange(len(vectors)), near.shape[1]), near.ravel())
+
+    # noisy copies have links however rare links are; real vectors stand for groups as they are
+    tests = np.concatenate([noisy_copies(members, AUDITED, least), queries[np.random.default_rng(1).permutation(len(queries))[:AUDITED]]])
+    links = np.bincount(compare_all(tests)[0], minlength=len(tests))
 
     def complete(beam: int) -> bool:
-        found = np.concatenate([count(search(some, beam), some) for some in np.array_split(tested, -(-len(tested) // 256))])
-        return np.where(found >= DENSE, 1.0, found / links).mean() >= RECALL
+        found = np.concatenate([np.bincount(search(some, beam)[0], minlength=len(some)) for some in np.array_split(tests, 2)])
+        share = np.where(found >= DENSE, 1.0, found / np.maximum(links, 1))  # dense ones are compared with the whole shard
+        return all(part[there > 0].mean() >= RECALL for part, there in ((share[:AUDITED], links[:AUDITED]), (share, links)) if there.any())
 
     beam = next((b for b in BEAMS if complete(b)), None)
-    for at in range(at, len(order), 256):
-        some = order[at : at + 256]
+    for at in range(0, len(queries), 256):
+        some = queries[at : at + 256]
         if beam is None:
-            yield compare_all(some)
-            continue
-        query, member = search(some, beam)
-        dense = np.bincount(query, minlength=len(queries)) >= DENSE
-        yield query[~dense[query]], member[~dense[query]]
-        yield compare_all(some[dense[some]])
+            query, member = compare_all(some)
+        else:
+            query, member = search(some, beam)
+            dense = np.flatnonzero(np.bincount(query, minlength=len(some)) >= DENSE)
+            if len(dense):
+                sparse = ~np.isin(query, dense)
+                whole = compare_all(some[dense])
+                query, member = np.concatenate([query[sparse], dense[whole[0]]]), np.concatenate([member[sparse], whole[1]])
+        query = query + at
+        other = own[query] != member
+        yield query[other], member[other]
 
 
 def _join(roots, a, b) -> None:
@@ -171,13 +175,14 @@ def _query(rows: pd.DataFrame, queries: pd.DataFrame, least: float) -> pd.DataFr
     rows = rows.sort_values("place")
     depth = rows["layers"].map(len).to_numpy()
     layers = [np.stack([np.asarray(own[k - most]) for own in rows["layers"][depth >= most - k]]).astype(np.int64) for most in [depth.max()] for k in range(most)]
-    graph = Graph(np.stack(rows["unit"].to_numpy()).astype(np.float32), layers)
+    members = np.stack(rows["unit"].to_numpy())
+    graph = Graph(members.astype(np.float32), layers)
     ids, asked = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
     every = np.unique(np.concatenate([ids, asked]))
     member_place, query_place = np.searchsorted(every, ids), np.searchsorted(every, asked)
     counts, roots = np.zeros(len(asked), np.int64), np.arange(len(every))
     own = pd.Series(np.arange(len(ids)), ids).reindex(asked, fill_value=-1).to_numpy()
-    for query, member in near_members(graph, np.stack(queries["unit"].to_numpy()), own, least):
+    for query, member in near_members(graph, members, np.stack(queries["unit"].to_numpy()), own, least):
         counts += np.bincount(query, minlength=len(asked))
         _join(roots, query_place[query], member_place[member])
     moved = np.flatnonzero(roots != np.arange(len(every)))
