@@ -400,14 +400,16 @@ def sales_bucketed_write(spark: SparkSession, source_dir: str, buckets: int = 64
     The rows are first shuffled by the hash that gives the bucket ids, modulo a multiple
     of ``buckets`` that follows the session's shuffle partitions: each task then holds
     rows of one bucket, a large table's buckets are spread over several tasks and files,
-    and all lines of a receipt stay in one file.
+    and all lines of a receipt stay in one file. Lines without a receipt share a bucket but
+    not a task: they are spread over as many files as their number needs.
     """
     tasks = buckets * max(1, round(int(spark.conf.get("spark.sql.shuffle.partitions")) / buckets))
     wh, _ = new_warehouse(spark, "sales_bucketed")
     path = wh.new_path("sales_bucketed")
+    lines = _sales(spark, source_dir)
+    on_receipts = lines.where(F.col("check_nm").isNotNull()).repartition(tasks, "check_nm")
     (
-        _sales(spark, source_dir)
-        .repartition(tasks, "check_nm")
+        on_receipts.unionByName(lines.where(F.col("check_nm").isNull()).hint("rebalance"))
         .write.mode("errorifexists")
         .option("path", path)
         .bucketBy(buckets, "check_nm")

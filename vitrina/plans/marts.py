@@ -317,21 +317,23 @@ def sales_trailing_by_month(sales: DataFrame, first_month: str, last_month: str)
     A line dated ``d`` counts for every month whose first day lies in
     ``[d, d + 3 months]``: at most four months. Lines are shuffled once each, by group and
     receipt, and only then copied to their months, so the receipts of a month are told
-    apart where they are. The table is scanned once, whatever the number of months.
+    apart where they are. Lines without a receipt are dealt out by date and quantity instead.
+    The table is scanned once, whatever the number of months.
     """
     group = ["region", "material", "distr_chan"]
     lo, hi = month_first_day(first_month), month_first_day(last_month)
     d = F.col("date")
     first_after = F.when(F.dayofmonth(d) == 1, F.trunc(d, "month")).otherwise(F.add_months(F.trunc(d, "month"), 1))
     months = F.sequence(first_after, F.add_months(F.trunc(d, "month"), 3), F.expr("INTERVAL 1 MONTH"))
+    spread = F.when(F.col("check_nm").isNull(), F.hash("date", "quantity")).otherwise(0).alias("spread")
     exploded = (
         sales.where((d >= F.lit(shift_months(lo, -3))) & (d <= F.lit(hi)))
-        .select("date", *group, "quantity", "check_nm")
-        .repartition(*group, "check_nm")
-        .select(*group, "quantity", "check_nm", F.explode(months).alias("m"))
+        .select("date", *group, "quantity", "check_nm", spread)
+        .repartition(*group, "check_nm", "spread")
+        .select(*group, "quantity", "check_nm", "spread", F.explode(months).alias("m"))
         .where((F.col("m") >= F.lit(lo)) & (F.col("m") <= F.lit(hi)))
     )
-    receipts = exploded.groupBy("m", *group, "check_nm").agg(F.sum("quantity").alias("quantity"))
+    receipts = exploded.groupBy("m", *group, "check_nm", "spread").agg(F.sum("quantity").alias("quantity"))
     return (
         receipts.groupBy("m", *group)
         .agg(F.sum("quantity").alias("qnt"), F.count("check_nm").alias("chk_cnt"))

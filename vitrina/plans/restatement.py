@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrina.audit import AuditLog
 from vitrina.plans import loads, marts
-from vitrina.plans.publish import publish_marts
+from vitrina.plans.publish import mart_spec, publish_marts
 from vitrina.warehouse import Warehouse
 
 GROUP = ("month", "region", "matdirec", "distr_chan")
@@ -34,8 +34,8 @@ def changed_figures(before: DataFrame, after: DataFrame) -> DataFrame:
 def restate(wh: Warehouse, log: AuditLog, batch: DataFrame, months: list[str]) -> DataFrame:
     """Apply ``batch`` to the loaded sales, rebuild the marts it changes, return the changes.
 
-    The marts of all ``months`` are published as they were reported; after the batch only
-    those with changed figures are published again.
+    A month that has no mart yet gets it as it stands before the batch; after it, only the
+    marts with changed figures are published again. All others stay untouched.
     """
 
     def built() -> DataFrame:
@@ -43,7 +43,9 @@ def restate(wh: Warehouse, log: AuditLog, batch: DataFrame, months: list[str]) -
         return marts.plan_fact_months(*facts, wh.table("product"), months).checkpoint()
 
     before = built()
-    publish_marts(wh, log, months, before)
+    missing = [m for m in months if not wh.exists(mart_spec(m).name)]
+    if missing:
+        publish_marts(wh, log, missing, before.where(F.col("month").isin(missing)))
     loads.upsert(wh, log, loads.SALES_TABLE, batch, ["check_nm", "check_pos"])
     after = built()
     changes = changed_figures(before, after).checkpoint()
