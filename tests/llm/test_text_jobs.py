@@ -297,3 +297,41 @@ def test_links_near_the_limit_are_judged_in_double_precision_from_both_sides():
     found = vectors._query(vectors._build(rows), rows[["vec_id", "unit"]], 0.9).groupby("vec_id")["n_links"].sum()
     want = np.einsum("ij,ij->i", unit[:300], unit[300:]) >= 0.9
     assert (found[:300].to_numpy() == want).all() and (found[300:].to_numpy() == want).all()
+
+
+def class_likelihood(pairs, of):
+    """Log likelihood of the class bigrams and of the words in their classes, up to a constant."""
+    import numpy as np
+
+    one = np.eye(max(of) + 1)[of]
+    table = one.T @ pairs @ one
+    weigh = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+    return weigh(table) - weigh(table.sum(axis=0)) - weigh(table.sum(axis=1))
+
+
+def test_gain_of_a_move_is_what_the_likelihood_gains():
+    import numpy as np
+
+    pairs = np.random.default_rng(2).integers(0, 9, (12, 12)).astype(float)
+    of = np.array([0, 1, 2, 0, 1, 2, 0, 1, 2, 3, 3, 4])
+    for word in (1, 9):  # of a class of several, and of the open class
+        table = np.zeros((5, 5))
+        others = np.arange(12) != word
+        for i in np.flatnonzero(others):
+            np.add.at(table[of[i]], of[others], pairs[i, others])
+        after, before = (np.bincount(of[others], side[others], 5) for side in (pairs[word], pairs[:, word]))
+        gain = class_model.gain_of_joining(table, after, before, pairs[word, word], 3)
+        moved = [class_likelihood(pairs, np.where(others, of, c)) for c in range(3)]
+        assert np.allclose(gain - gain[0], np.array(moved) - moved[0])
+
+
+def test_words_beyond_the_frequent_ones_join_the_class_of_their_use(spark):
+    """Made-up names and verbs alternate; each rare one is used like the frequent ones of its kind."""
+    names, verbs = [f"name{i}" for i in range(40)], [f"verb{i}" for i in range(40)]
+    draw = random.Random(4)
+    pick = lambda kind: kind[min(int(draw.expovariate(0.12)), 39)]
+    texts = [(i, " ".join(pick(kind) for _ in range(30) for kind in (names, verbs))) for i in range(60)]
+    model = class_model.train_class_model(spark.createDataFrame(texts, "doc_id long, text string"), clustered=12, classes=2)
+    known, frequency, of, *_ = model.shared.value
+    kinds = {w: int(c) for w, c, n in zip(known, of, frequency) if n > 1}
+    assert len({c for w, c in kinds.items() if w.startswith(b"name")}) == 1 and len(set(kinds.values())) == 2 and len(kinds) > 40

@@ -1,11 +1,15 @@
 """A class-based bigram language model for scoring texts.
 
-The most frequent words are put into classes by exchange clustering: each word moves to
-the class in which the classes of neighbouring words predict each other best, until few
-words move. All other words belong to open classes by their last byte. A text's
-probability is the product over its words of how likely the word's class follows the one
-before, and how likely the word is within its class. Every word of the training corpus is
-counted; words beyond the dictionary that tasks hold are looked up by a join.
+Words are put into classes by exchange clustering: each word moves to the class in which the
+classes of neighbouring words predict each other best. The most frequent words do so one
+after the other, until few move. The other words of the dictionary then move all at once:
+one pass over the corpus counts the classes beside each of them, and each takes the class
+that gains most. Words seen once, which stand for unseen ones, and words beyond the
+dictionary share one open class.
+
+A text's probability is the product over its words of how likely the word's class follows
+the one before, and how likely the word is within its class. Every word of the training
+corpus is counted; words beyond the dictionary that tasks hold are looked up by a join.
 """
 
 from __future__ import annotations
@@ -23,18 +27,44 @@ from .store import keep
 from .textrows import map_texts
 from .word_counts import word_counts
 
-#: Words in classes of their own making, and the number of those classes.
+#: Words that are exchanged one after the other, and the number of classes.
 CLUSTERED = 2000
 CLASSES = 64
-OPEN = 16
+#: Words that one task moves together.
+BLOCK = 500
 #: Words whose counts every task holds, about 30 MB; any number of others may exist.
 DICTIONARY = 200_000
-#: What a seen word gives up to the unseen ones of its open class.
+#: What a seen word gives up to the unseen ones in the open class.
 DISCOUNT = 0.5
 #: Weight of a class's own frequency against what is known of the class before it.
 SMOOTHING = 20.0
 
 
+def _weigh(x):
+    import numpy as np
+
+    return x * np.log(np.maximum(x, 1))
+
+
+def gain_of_joining(table, after, before, loop, classes: int):
+    """What the likelihood of the class bigrams gains if a word joins each of the first ``classes``.
+
+    ``table`` counts the bigrams without the word; ``after`` and ``before`` count the classes
+    beside it, and ``loop`` how often it follows itself.
+    """
+    import numpy as np
+
+    rows, columns = table[:classes], table[:, :classes].T
+    gain = (_weigh(rows + after) - _weigh(rows)).sum(axis=1) + (_weigh(columns + before) - _weigh(columns)).sum(axis=1)
+    inner = np.diag(table)[:classes]
+    a, b = after[:classes], before[:classes]
+    gain += _weigh(inner + a + b + loop) + _weigh(inner) - _weigh(inner + a) - _weigh(inner + b)
+    # a class is followed by the word as often wherever the word goes, and follows it as often
+    for sums, more in ((rows.sum(axis=1) + b, after.sum() + loop), (columns.sum(axis=1) + a, before.sum() + loop)):
+        gain -= _weigh(sums + more) - _weigh(sums)
+    return gain
+
+
 def exchange(pairs, words: int, classes: int, rounds: int = 12):
     """Classes of the first ``words`` rows and columns of a matrix of neighbour counts.
 
@@ -49,7 +79,6 @@ def exchange(pairs, words: int, classes: int, rounds: int = 12):
     one = np.zeros((total, count))
     one[np.arange(total), of] = 1
     table = one.T @ pairs @ one
-    weigh = lambda x: x * np.log(np.maximum(x, 1))
     for _ in range(rounds):
         moves = 0
         for w in range(words):
@@ -61,13 +90,7 @@ def exchange(pairs, words: int, classes: int, rounds: int = 12):
             table[own] -= after
             table[:, own] -= before
             table[own, own] -= loop
-            rows, columns = table[:classes], table[:, :classes].T
-            gain = (weigh(rows + after) - weigh(rows)).sum(axis=1) + (weigh(columns + before) - weigh(columns)).sum(axis=1)
-            inner = np.diag(table)[:classes]
-            a, b = after[:classes], before[:classes]
-            gain += weigh(inner + a + b + loop) + weigh(inner) - weigh(inner + a) - weigh(inner + b)
-            for sums, more in ((rows.sum(axis=1), after.sum() + loop), (columns.sum(axis=1), before.sum() + loop)):
-                gain -= weigh(sums + more) - weigh(sums)
+            gain = gain_of_joining(table, after, before, loop, classes)
             best = int(gain.argmax())
             if gain[best] <= gain[own] + 1e-9:
                 best = own
@@ -90,27 +113,30 @@ class ClassModel:
     shared: object  # broadcast: dictionary words with counts, word classes, class transitions, class sizes
 
 
-def _codes(words: list[bytes], place: dict[bytes, int], clustered: int):
-    """Number of each word: its place if clustered, else that of its open class; and its place or -1."""
+def _places(words: list[bytes], place: dict[bytes, int]):
+    """Each word's place in the dictionary, or -1."""
     import numpy as np
 
-    places = np.fromiter((place.get(w, -1) for w in words), np.int64, len(words))
-    ends = np.fromiter((w[-1] for w in words), np.int64, len(words)) % OPEN
-    return np.where((places >= 0) & (places < clustered), places, clustered + ends), places
+    return np.fromiter((place.get(w, -1) for w in words), np.int64, len(words))
+
 
+def _neighbour_counts(docs: DataFrame, words: list[bytes], of):
+    """How often each number follows each other one, as a matrix.
 
-def _neighbour_counts(docs: DataFrame, shared, clustered: int):
-    """How often each number follows each other one; the last stands for a text's edge."""
+    ``of`` numbers the ``words`` and, in its last place, all others; the highest number
+    stands for a text's edge.
+    """
     import numpy as np
 
-    size = clustered + OPEN + 1
+    shared, size = docs.sparkSession.sparkContext.broadcast((words, of)), int(of[-1]) + 2
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = {w: i for i, w in enumerate(shared.value[0][:clustered])}
+        known, numbers = shared.value
+        place = {w: i for i, w in enumerate(known)}
         totals = np.zeros(size * size, np.int64)
         for batch in batches:
             for value in batch.column(0):
-                codes, _ = _codes((value.as_py() or b"").lower().split(), place, clustered)
+                codes = numbers[_places((value.as_py() or b"").lower().split(), place)]
                 path = np.concatenate([[size - 1], codes, [size - 1]])
                 np.add.at(totals, path[:-1] * size + path[1:], 1)
         seen = np.flatnonzero(totals)
@@ -123,6 +149,82 @@ def _neighbour_counts(docs: DataFrame, shared, clustered: int):
     return pairs.reshape(size, size)
 
 
+def _exchange_at_once(docs: DataFrame, words: list[bytes], of, moving, table):
+    """Classes of all words after those ``moving`` have each taken the one that gains most.
+
+    Tasks count the classes beside each moving word and pass them on in blocks of words, so
+    that a task can add up a block from all others in a small matrix.
+    """
+    import numpy as np
+
+    size = len(table)
+    classes, width = size - 2, 2 * size + 1  # classes after a word, before it, and the word after itself
+    shared = docs.sparkSession.sparkContext.broadcast((words, of, moving, table))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, numbers, moves, _ = shared.value
+        moves = np.append(moves, False)
+        place = {w: i for i, w in enumerate(known)}
+        held: list = []
+
+        def blocks() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            names, starts = np.unique(keys // (BLOCK * width), return_index=True)
+            cut = [a.astype(t) for a, t in ((keys, np.int64), (n, np.int32))]
+            rows = [[part.tobytes() for part in np.split(a, starts[1:])] for a in cut]
+            return pa.RecordBatch.from_arrays([pa.array(names), *(pa.array(r, pa.binary()) for r in rows)], ["block", "keys", "n"])
+
+        for batch in batches:
+            for value in batch.column(0):
+                places = _places((value.as_py() or b"").lower().split(), place)
+                path = np.concatenate([[size - 1], numbers[places], [size - 1]])
+                at = np.flatnonzero(moves[places])
+                twice = at[at + 1 < len(places)]
+                twice = twice[places[twice] == places[twice + 1]]
+                first = places[at] * width
+                held += [first + path[at + 2], first + size + path[at], places[twice] * width + 2 * size]
+            if sum(map(len, held)) > 2_000_000:
+                yield blocks()
+        if sum(map(len, held)):
+            yield blocks()
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, _, _, bigrams = shared.value
+        of_block, beside = None, np.zeros(BLOCK * width)
+
+        def best() -> pa.RecordBatch:
+            rows = beside.reshape(BLOCK, width)
+            found = np.flatnonzero(rows.any(axis=1))
+            chosen = []
+            for row in rows[found]:
+                after, before, loop = row[:size].copy(), row[size : 2 * size].copy(), row[-1]
+                without = bigrams.copy()
+                after[classes] -= loop
+                before[classes] -= loop
+                without[classes] -= after
+                without[:, classes] -= before
+                without[classes, classes] -= loop
+                chosen.append(int(gain_of_joining(without, after, before, loop, classes).argmax()))
+            return pa.RecordBatch.from_arrays([pa.array(found + of_block * BLOCK), pa.array(chosen, pa.int64())], ["place", "class"])
+
+        for batch in batches:
+            for block, keys, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if block != of_block:
+                    if of_block is not None:
+                        yield best()
+                    of_block, beside = block, np.zeros(BLOCK * width)
+                beside[np.frombuffer(keys, np.int64) - block * BLOCK * width] += np.frombuffer(n, np.int32)
+        if of_block is not None:
+            yield best()
+
+    parts = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "block bigint, keys binary, n binary")
+    moved = parts.repartition("block").sortWithinPartitions("block").mapInArrow(move, "place bigint, class bigint").toArrow()
+    of = of.copy()
+    of[moved.column("place").to_numpy()] = moved.column("class").to_numpy()
+    return of
+
+
 def _frequent(counts: DataFrame, most: int) -> DataFrame:
     """The words above the lowest frequency that no more than ``most`` words reach."""
     step = F.floor(F.log2("count") * 16)
@@ -140,19 +242,22 @@ def train_class_model(docs: DataFrame, clustered: int = CLUSTERED, classes: int
     """Learn from all whole texts of ``docs``; NULL texts are empty, an empty table is allowed."""
     import numpy as np
 
-    context = docs.sparkSession.sparkContext
     counts = word_counts(docs, None)
     texts = docs.count()
     types, words = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     top = _frequent(counts, dictionary).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     known, frequency = top.column("word").to_pylist(), top.column("count").to_numpy()
     clustered = min(clustered, len(known))
-    pairs = _neighbour_counts(docs, context.broadcast((known[:clustered],)), clustered)
-    of, table = exchange(pairs, clustered, classes)
+    of, table = exchange(_neighbour_counts(docs, known[:clustered], np.arange(clustered + 1)), clustered, classes)
+    of = np.concatenate([of[:clustered], np.full(len(known) + 1 - clustered, classes)])  # the last place is for all other words
+    moving = (np.arange(len(known)) >= clustered) & (frequency > 1)
+    if moving.any():
+        of = _exchange_at_once(docs, known, of, moving, table)
+        table = _neighbour_counts(docs, known, of)
     sizes = table.sum(axis=0)
     share = (sizes + 1) / (sizes.sum() + len(sizes))
     follow = np.log10((table + SMOOTHING * share) / (table.sum(axis=1, keepdims=True) + SMOOTHING))
-    shared = context.broadcast((known, frequency, of, follow, sizes))
+    shared = docs.sparkSession.sparkContext.broadcast((known, frequency, of, follow, sizes))
     return ClassModel(counts, words + texts, types + (texts > 0), texts, shared)
 
 
@@ -181,17 +286,17 @@ def score_texts(docs: DataFrame, model: ClassModel, key: str = "doc_id") -> Data
 
         known, frequency, of, follow, sizes = shared.value
         place = {w: i for i, w in enumerate(known)}
-        edge, clustered = len(sizes) - 1, len(of) - OPEN - 1
+        edge, is_open = len(sizes) - 1, of[:-1] == len(sizes) - 2
         within = np.log10(np.maximum(sizes, 1))
         base_log = np.append(np.log10(frequency + 1), 0.0)  # the last place is for words to be joined
-        word_log = np.append(np.log10(np.where(np.arange(len(known)) < clustered, frequency, frequency - DISCOUNT)), 0.0)
+        word_log = np.append(np.log10(np.where(is_open, frequency - DISCOUNT, frequency)), 0.0)
 
         def score(batch: list) -> dict:
             out: dict[str, list] = {f.name: [] for f in SCORED}
             for text in batch:
                 words = (text or b"").lower().split()
-                codes, places = _codes(words, place, clustered)
-                path = np.concatenate([[edge], of[codes], [edge]])
+                places = _places(words, place)
+                path = np.concatenate([[edge], of[places], [edge]])
                 rare = Counter(words[i] for i in np.flatnonzero(places < 0).tolist())
                 out["n_tokens"].append(len(words) + 1)
                 out["n_known"].append(int((places >= 0).sum()) + (texts > 0))
