@@ -113,6 +113,27 @@ def bucket_of(col: Column, n: int) -> Column:
     return F.pmod(F.hash(col), F.lit(n)).cast("int")
 
 
+def interleaved(rows: DataFrame, columns: list[str], bits: int = 5) -> Column:
+    """A sort key that keeps rows close which are close in every one of ``columns``.
+
+    Each column is cut into up to ``2 ** bits`` ranges of its distinct values, and the bits of
+    the range numbers take turns, the first column leading. Storage in this order lets a
+    filter on any of the columns skip files, not only one on the first. NULL comes first.
+    """
+    ranks = []
+    for c in columns:
+        values = rows.select(F.col(c).alias("v")).where(F.col(c).isNotNull()).distinct().repartitionByRange(2**bits, "v")
+        tops = values.groupBy(F.spark_partition_id()).agg(F.max("v").alias("top")).orderBy("top").collect()  # one for each range
+        rank = sum((F.when(F.col(c) > F.lit(t.top), 1).otherwise(0) for t in tops[:-1]), F.lit(0))
+        ranks.append(F.floor(rank * 2**bits / max(1, len(tops))).cast("int"))  # few values weigh like many
+    turns = [
+        F.shiftleft(F.shiftright(rank, bit).bitwiseAND(F.lit(1)).cast("long"), bit * len(columns) + len(columns) - 1 - i)
+        for bit in range(bits)
+        for i, rank in enumerate(ranks)
+    ]
+    return sum(turns[1:], turns[0])
+
+
 def random_shard(n: int, seed: int = 17) -> Column:
     """Shard 0..n-1 chosen at random (reproducible for a given seed and input split)."""
     return F.floor(F.rand(seed) * n).cast("int")

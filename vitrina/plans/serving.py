@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.operators.layout import random_shard
+from vitrina.operators.layout import interleaved, random_shard
 from vitrina.specs import CHANEL, PRICE, PRODUCT, REGION, Column, TableSpec
 from vitrina.warehouse import Warehouse, _q
 
@@ -64,6 +64,16 @@ def publish_serving(wh: Warehouse, rows: DataFrame, spec: TableSpec = SERVING) -
     return wh.replace(spec, fitted, sort_within=list(spec.sort_by) or None).rows
 
 
+def publish_clustered(wh: Warehouse, rows: DataFrame, spec: TableSpec, by: list[str], files: int) -> int:
+    """Replace a serving table with ``rows``, stored so that a filter on any column in ``by`` skips files.
+
+    ``files`` is how many parts the rows are cut into; the more, the finer a filter selects.
+    """
+    fitted = declared_rows(rows, spec)
+    keyed = fitted.withColumn("_near", interleaved(fitted, by)).repartitionByRange(files, "_near").sortWithinPartitions("_near", *by)
+    return wh.replace(spec, keyed).rows
+
+
 def publish_serving_layer(wh: Warehouse, copies: dict[str, DataFrame], specs: dict[str, TableSpec]) -> dict[str, int]:
     """Replace several serving tables together, each under its declared schema.
 
