@@ -335,3 +335,34 @@ def test_words_beyond_the_frequent_ones_join_the_class_of_their_use(spark):
     known, frequency, of, *_ = model.shared.value
     kinds = {w: int(c) for w, c, n in zip(known, of, frequency) if n > 1}
     assert len({c for w, c in kinds.items() if w.startswith(b"name")}) == 1 and len(set(kinds.values())) == 2 and len(kinds) > 40
+
+
+def test_label_model_corrects_wrong_labels():
+    import numpy as np
+
+    draw = np.random.default_rng(6)
+    truth = draw.random(2000) < 0.3
+    votes = np.column_stack([np.where(truth, draw.random(2000) < 0.8, draw.random(2000) < 0.03) for _ in range(8)]).astype(np.uint8)
+    labels = np.where(draw.random(2000) < 0.1, ~truth, truth).astype(int)  # a tenth is wrong
+    found = toxicity.label_model(votes, labels) > 0.5
+    assert (found != truth).mean() < 0.01 < 0.05 < (labels != truth).mean()
+
+
+def test_toxicity_is_learned_whatever_the_insults(spark):
+    """The insults are made up for this test, so only the labels can tell that they are toxic."""
+    draw = random.Random(8)
+    insults = ["zorvik", "blenk", "quatsk", "trumfel", "ugg", "snarvo"]
+    rows = []
+    for i in range(600):
+        words = [draw.choice(VOCABULARY) for _ in range(40)]
+        if i % 4 == 0:
+            for insult in draw.sample(insults, 3):
+                words.insert(draw.randrange(40), insult)
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(table.select("doc_id", "text"), table.where("doc_id < 400").select("doc_id", "toxic"))
+    scored = toxicity.score_toxicity(table.where("doc_id >= 400"), model, ["toxic"]).collect()
+    assert all((r.score >= 0.7) == bool(r.toxic) for r in scored)
+    nothing_known = toxicity.train_toxicity(table.select("doc_id", "text"), table.where("toxic = 0").select("doc_id", "toxic"))
+    said = spark.createDataFrame([(1, "You are an idiot, a worthless git!"), (2, "A worthy thing to say.")], "doc_id long, text string")
+    assert [r.score >= 0.7 for r in toxicity.score_toxicity(said, nothing_known, ["doc_id"]).orderBy("doc_id").collect()] == [True, False]

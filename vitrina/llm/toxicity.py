@@ -1,7 +1,7 @@
 """Toxicity scores from weak supervision.
 
-Many crude voters look for word stems: some from a given lexicon, more from stems that
-stand out in texts labelled toxic. A generative label model weighs them, without trusting
+Many crude voters look for words: some from a lexicon of insults and profanity in several
+languages, more for words and stems that stand out in texts labelled toxic. A generative label model weighs them, without trusting
 any: it estimates how often each voter fires on toxic and on clean texts, and counts
 voters that fire together only once. The posterior labels train a linear classifier,
 which scores every text.
@@ -21,8 +21,18 @@ from .languages import LETTERS
 from .store import keep
 from .textrows import map_texts
 
-#: Stems of common English insults.
-LEXICON = ("idiot", "moron", "stupi", "loser", "pathe", "worth", "disgu", "trash", "scum", "clown", "dumb", "freak")
+#: Insults and profanity in English, German, French and Spanish, as whole words.
+LEXICON = tuple(
+    "arse arsehole ass asshole bastard bastards bitch bitches bullshit coward creep cretin cunt damned dickhead dimwit douche "
+    "dumb dumbass fag fool freak fuck fucker fucking git halfwit idiot idiots imbecile jackass jerk liar loser losers lowlife "
+    "moron morons motherfucker nitwit pathetic piss prick pussy scum scumbag shit shithead shitty slut sod stupid swine twat "
+    "twit vermin wanker whore worthless "
+    "arsch arschloch blödmann depp dummkopf fotze hurensohn idioten miststück scheiße schlampe schwachkopf trottel vollidiot wichser "
+    "abruti connard connasse conne crétin débile enculé merde ordure pétasse putain salaud salope "
+    "cabrón capullo estúpido gilipollas idiota imbécil mierda pendejo puta zorra".split()
+)
+#: Letters of the shortest words that count.
+SHORTEST = 3
 #: Labelled texts that voters and classifier are fitted on, at most.
 SAMPLE = 20_000
 VOTERS = 200
@@ -42,8 +52,8 @@ def text_words(text: bytes | None) -> set[bytes]:
 
 
 def text_features(text: bytes | None) -> set[str]:
-    """The words of four letters or more, their stems, and ``stem+`` for stems that repeat."""
-    words = {w for w in (w.decode() for w in text_words(text)) if len(w) > 3}
+    """The words of at least ``SHORTEST`` letters, their stems, and ``stem+`` for stems that repeat."""
+    words = {w for w in (w.decode() for w in text_words(text)) if len(w) >= SHORTEST}
     counts = Counter(map(stem, words))
     return words | set(counts) | {f"{s}+" for s, n in counts.items() if n >= REPEATED}
 
@@ -74,7 +84,7 @@ def label_model(votes, labels, rounds: int = 20):
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, lexicon: tuple[str, ...] = LEXICON, sample: int = SAMPLE) -> tuple[dict[str, float], float]:
-    """Weights of word stems and the intercept of the linear classifier.
+    """Weights of words and stems, and the intercept of the linear classifier.
 
     ``labels`` has ``doc_id`` and ``toxic``; NULL labels are not used, and at most
     ``sample`` labelled rows are drawn by a hash of their id. Where they show only one
@@ -138,7 +148,7 @@ def score_toxicity(docs: DataFrame, model: tuple[dict[str, float], float], carri
                 if len(known) > 200_000:  # bounds the memory; words are looked up anew afterwards
                     known.clear()
                 name = word.decode()
-                found = tuple(s for s in {name, stem(name), f"{stem(name)}+"} if s in weights) if len(name) > 3 else ()
+                found = tuple(s for s in {name, stem(name), f"{stem(name)}+"} if s in weights) if len(name) >= SHORTEST else ()
                 known[word] = found
             return found
 
