@@ -366,3 +366,9 @@ def test_toxicity_is_learned_whatever_the_insults(spark):
     nothing_known = toxicity.train_toxicity(table.select("doc_id", "text"), table.where("toxic = 0").select("doc_id", "toxic"))
     said = spark.createDataFrame([(1, "You are an idiot, a worthless git!"), (2, "A worthy thing to say.")], "doc_id long, text string")
     assert [r.score >= 0.7 for r in toxicity.score_toxicity(said, nothing_known, ["doc_id"]).orderBy("doc_id").collect()] == [True, False]
+
+
+def test_a_page_without_payload_is_archived_as_an_empty_one(spark):
+    pages = spark.createDataFrame([(1, "u", None), (2, None, bytearray(b"x"))], "page_id long, url string, payload binary")
+    read = archives.read_archives(archives.write_archives(pages, archives.find_revisits(pages))).where("last").collect()
+    assert {r.page_id: r.payload_bytes for r in read} == {1: 0, 2: 1}

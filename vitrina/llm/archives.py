@@ -43,13 +43,14 @@ def _header(fields: list[tuple[str, str]], first: str) -> bytes:
 def write_archives(pages: DataFrame, revisits: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """Write a record for each page; returns the ``path`` and number of ``records`` of each archive.
 
-    ``pages`` has ``page_id``, ``url`` and ``payload`` (binary). Archives go to a new
-    folder shared by the cluster. Only archives of finished tasks are listed, so one that
+    ``pages`` has ``page_id``, ``url`` and ``payload`` (binary); a NULL payload is written as
+    an empty one. Archives go to a new folder shared by the cluster. Only archives of finished tasks are listed, so one that
     a lost executor left unfinished is never read.
     """
     folder = fresh_dir(pages.sparkSession, "archives")
     known = revisits.select(F.col("page_id").alias("revisit_id"), "refers_to")
-    rows = pages.join(known, F.col("page_id") == F.col("revisit_id"), "left").withColumn("size", F.octet_length("payload").cast("long"))
+    filled = pages.withColumn("payload", F.coalesce("payload", F.lit("").cast("binary")))
+    rows = filled.join(known, F.col("page_id") == F.col("revisit_id"), "left").withColumn("size", F.octet_length("payload").cast("long"))
     last = F.when(F.col("refers_to").isNotNull() | (F.col("size") == 0), 0).otherwise(F.floor((F.col("size") - 1) / chunk))
     chunks = rows.select(
         "page_id", F.coalesce("url", F.lit("")).alias("url"), "refers_to", "size", F.sha1("payload").alias("sha1"), "payload", F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("chunk_no")
