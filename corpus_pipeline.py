@@ -2,6 +2,11 @@
 
 Each stage takes a session, the documents that its predecessor kept and the folder of
 tables, and returns the documents that go on. The last adds the number of their shard.
+
+Odd documents have a defined fate in each stage. Language identification drops NULL texts and
+texts without letters. Texts without words count as copies of each other. Mixing leaves them
+out, as they add no words. Repeated texts are copies, so the one with the smallest id stays.
+A NULL source is a source like others. Empty tables pass through all stages.
 """
 
 from __future__ import annotations
