@@ -28,7 +28,8 @@ from vitrina.operators.layout import (
     route_by_list,
     shard_skew,
 )
-from vitrina.plans import analysis, backfill, checks, deliveries, loads, marts, periods, restatement, runs, serving
+from vitrina.operators.quality import rule_reasons
+from vitrina.plans import analysis, backfill, checks, deliveries, key_index, loads, marts, periods, restatement, runs, serving
 from vitrina.plans.publish import (
     MART_SPEC_COLUMNS,
     REPORT_VIEW,
@@ -498,6 +499,18 @@ def sales_delta_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.table("sales")
 
 
+def sales_upsert_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which partitions of the sales table an indexed upsert of the delta batch has to read for its keys."""
+    wh, log = new_warehouse(spark, "sales_upsert_reach")
+    loads.load_sales_full(wh, log, _sales(spark, source_dir))
+    key_index.index_keys(wh, loads.SALES_TABLE, checks.SALES_KEY)
+    batch = _src(spark, source_dir, "receipt_line_delta")
+    keys = batch.where(rule_reasons(SALES).isNull()).select(*checks.SALES_KEY).distinct()
+    reached = key_index.partitions_with_keys(wh, loads.SALES_TABLE, checks.SALES_KEY, keys)
+    sizes = wh.table("sales").groupBy("part_id").agg(F.count("*").alias("row_count"))
+    return sizes.withColumn("is_read", F.col("part_id").isin(reached))
+
+
 def sales_reject_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """What a full load, a load of three months and an upsert refuse, and which of it later loads close."""
     wh, log = new_warehouse(spark, "sales_reject_history")

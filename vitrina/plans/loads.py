@@ -23,6 +23,7 @@ from vitrina.audit import AuditLog
 from vitrina.functions.months import month_first_day, months_between_keys, shift_months
 from vitrina.operators.layout import DEFAULT_PART, RangeSpec, route_by_list
 from vitrina.operators.quality import conform, fill_omitted, rule_reasons
+from vitrina.plans import key_index
 from vitrina.plans.rejects import NO_PARTITION, Window, keep_rejects
 from vitrina.sources.delimited import parse_records, read_lines
 from vitrina.specs import PLAN, PRICE, SALES, Column, TableSpec
@@ -254,7 +255,9 @@ def upsert(
     Only partitions that lose or gain rows are rewritten: the partitions gaining rows
     are those of the valid batch rows, those losing rows come from a semi join of the
     table's keys with the batch keys; both are short lists of partition names. Keys
-    compare as exact text; repeats of a key inside the batch are all inserted. A batch
+    compare as exact text; repeats of a key inside the batch are all inserted. If the table's
+    keys are indexed (``vitrina.plans.key_index``), partitions that cannot hold a key of the
+    batch are not read, and the index is brought up to date. A batch
     with a ``name`` that runs again right after itself quarantines its rejects once.
     Returns the table's total row count.
     """
@@ -275,7 +278,9 @@ def upsert(
     # The batch's keys meet the table twice: which months lose rows, and which rows stay.
     keys = staged.select(*key).distinct()
     table = wh.table(spec.name)
-    losing = [r[0] for r in table.join(keys, key, "left_semi").select("part_id").distinct().collect()]
+    indexed = key_index.is_indexed(wh, spec, key)
+    within = table.where(F.col("part_id").isin(key_index.partitions_with_keys(wh, spec, key, keys))) if indexed else table
+    losing = [r[0] for r in within.join(keys, key, "left_semi").select("part_id").distinct().collect()]
     touched = sorted(set(losing) | set(got.get("parts") or []))
     kept = table.where(F.col("part_id").isin(touched)).join(keys, key, "left_anti")
     new_rows = kept.select(*spec.names).unionByName(staged.select(*spec.names))
@@ -284,6 +289,8 @@ def upsert(
     )
     wh.swap_partitions(spec, stats.path, stats.partitions, touched)
     _keep_rejects(wh, spec, stage_path, got, name=name)
+    if indexed:
+        wh.when_switched(lambda: key_index.index_keys(wh, spec, key))
     total = wh.table(spec.name).count()
     if log:
         log.info(location, f"{spec.name} rows after upsert: {total}", f"end upsert into {spec.name}")

@@ -4,7 +4,8 @@ The changes carry no time, so no row of a key is newer than another: as in one b
 upsert, all changes of a key stand side by side and replace the rows that the table had.
 To give that result however the changes are split into micro-batches, every batch is
 first kept in the table ``sales_changes``, and each key it names is then set to all
-changes received for that key so far. A batch that runs again after a stop finds its
+changes received for that key so far. An index of their keys names the earlier batches that
+can share one, and only those are read. A batch that runs again after a stop finds its
 changes kept and leaves the same table. The batch numbers belong to one checkpoint.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitrina.operators.quality import rule_reasons
 from vitrina.plans import loads
+from vitrina.plans.key_index import index_keys, partitions_with_keys
 from vitrina.specs import SALES, Column, TableSpec
 from vitrina.warehouse import Warehouse
 
@@ -34,8 +36,10 @@ def start_upsert_stream(wh: Warehouse, batches: DataFrame, checkpoint: str, once
         changes = wh.table(CHANGES.name)
         now = changes.where(F.col("batch_id") == batch_id)
         valid = rule_reasons(SALES).isNull()
-        earlier = changes.where((F.col("batch_id") < batch_id) & valid)
-        again = earlier.join(now.where(valid).select(*KEY).distinct(), KEY, "left_semi")
+        keys = now.where(valid).select(*KEY).distinct()
+        index_keys(wh, CHANGES, KEY, written_once=True)
+        sharing = [int(b) for b in partitions_with_keys(wh, CHANGES, KEY, keys, written_once=True) if int(b) < batch_id]
+        again = changes.where(F.col("batch_id").isin(sharing) & valid).join(keys, KEY, "left_semi")
         loads.upsert(wh, None, loads.SALES_TABLE, now.unionByName(again), KEY, name=f"{checkpoint} batch {batch_id}")
 
     writer = batches.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

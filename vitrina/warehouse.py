@@ -312,6 +312,12 @@ class Warehouse:
             added = " ".join(f"PARTITION (`{spec.partition_by}` = {_lit(p)}) LOCATION {_lit(f)}" for p, f in folders.items())
             self.spark.sql(f"ALTER TABLE {_q(self.name(stored))} ADD IF NOT EXISTS {added}")
 
+    def drop_partitions(self, spec: TableSpec, values: list[str]) -> None:
+        """Take partitions out of a table's catalog entry; their files stay."""
+        if values:
+            gone = ", ".join(f"PARTITION (`{spec.partition_by}` = {_lit(v)})" for v in values)
+            self.spark.sql(f"ALTER TABLE {_q(self.name(self.stored(spec.name)))} DROP IF EXISTS {gone}")
+
     def swap_partitions(
         self,
         spec: TableSpec,
