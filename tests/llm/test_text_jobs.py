@@ -94,6 +94,13 @@ def test_near_fingerprints_connect_what_is_near(spark, crowded):
     assert {p: roots.get(p, p) for p in signed} == expected
 
 
+def test_unrelated_fingerprints_hardly_meet(spark):
+    prints = spark.range(200_000).select(F.xxhash64("id").alias("fingerprint"))
+    masks = near_texts._cells(4)
+    met = sum(prints.groupBy(F.col("fingerprint").bitwiseAND(F.lit(m))).count().agg(F.sum("count") - 1.0 * F.count("*")).first()[0] for m in masks[::7])
+    assert met / 200_000 < 0.05
+
+
 def test_near_text_groups_cover_every_row(docs, rows):
     groups = {r["doc_id"]: r for r in near_texts.near_text_groups(docs).collect()}
     assert len(groups) == len(rows)
@@ -202,6 +209,13 @@ def test_personal_data_and_revealing_terms(spark):
     assert "[EMAIL]" in clean[0] and "Quillon" not in clean[0] and clean[100] == filler[0][1] and clean[200] is None
 
 
+def test_texts_with_very_many_spans_are_cut_in_one_pass():
+    assert disclosure.replaced("aé@b.c, Bo x", [(0, 6, "email"), (3, 5, "term"), (8, 10, "term")]) == "[EMAIL],  x"
+    unit = "x@y.example "  # made up
+    spans = [(i * len(unit), i * len(unit) + 11, "email") for i in range(100_000)]
+    assert disclosure.replaced(unit * 100_000, spans) == "[EMAIL] " * 100_000
+
+
 def test_names_reveal_an_address_anywhere_in_the_text(spark):
     # made-up people and addresses
     people = {"Élodie": "e@mail.example", "Kim": "k@mail.example", "Борис": "b@mail.example", "李明": "l@mail.example"}

@@ -155,28 +155,22 @@ def find_disclosures(docs: DataFrame, key: str = "doc_id", share: float = 0.9, s
     return found.join(told, "row_no", "left").select(F.col("key").alias(key), "spans", F.coalesce(terms, none).alias("terms"))
 
 
+def replaced(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """The text with its spans, in the order of their starts, replaced by their kinds; terms go."""
+    pieces, at = [], 0
+    for start, end, kind in spans:
+        if end > at:
+            pieces += text[at:start], "" if kind == "term" else f"[{kind.upper()}]"
+            at = end
+    return "".join([*pieces, text[at:]])
+
+
 def sanitise(docs: DataFrame, found: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents with personal data replaced by its kind and revealing terms removed.
 
     ``found`` is what ``find_disclosures`` returns for them; keys must be unique.
     """
     spans = found.where(F.size("spans") > 0).select(F.col(key).alias("found_key"), F.array_sort(F.concat("spans", "terms")).alias("found"))
-
-    def replace(text, found):
-        # each step appends what lies between the last span and this one
-        start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-
-        def step(state, span):
-            label = F.when(span["kind"] == "term", F.lit("")).otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-            between = F.substring(text, state["at"] + 1, F.greatest(F.lit(0), span["start"] - state["at"]))
-            seen = span["end"] <= state["at"]
-            return F.struct(
-                F.when(seen, state["done"]).otherwise(F.concat(state["done"], between, label)).alias("done"),
-                F.greatest(state["at"], span["end"]).alias("at"),
-            )
-
-        return F.aggregate(found, start, step, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
-
     joined = docs.select(F.struct("*").alias("row")).join(spans, F.col("row").getField(key) == F.col("found_key"), "left")
-    clean = F.when(F.col("found").isNull(), F.col("row.text")).otherwise(replace(F.col("row.text"), F.col("found")))
+    clean = F.udf(lambda text, found: text if found is None else replaced(text, found), "string")(F.col("row.text"), F.col("found"))
     return joined.select(*[clean.alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])

@@ -4,9 +4,10 @@ Two texts are linked if their 64-bit fingerprints differ in few bits. To find su
 without comparing all, every fingerprint is mapped to the number of bits set in each of
 its two-bit segments. The Manhattan distance of two such count vectors never exceeds the
 number of differing bits, so pairs beyond the limit there need no further look. The grid
-over the counts makes this a join: the segments form a few groups, and as a difference
-of d counts leaves all but d groups untouched, near pairs share the cell of some choice
-of the others.
+over the counts makes this a join: the segments form a few groups, and as d differing bits
+leave all but d groups untouched, near pairs share the cell of some choice of the others.
+Untouched segments have the same count and also the same high bit. Cells are told apart by
+both, so that among a billion unrelated fingerprints each meets only about 300 others.
 """
 
 from __future__ import annotations
@@ -67,7 +68,10 @@ def segment_counts(fp: str) -> Column:
 
 
 def _cells(distance: int) -> list[int]:
-    """Masks of the segments that make up each cell key: all but ``distance`` groups."""
+    """Masks of the segments that make up each cell key: all but ``distance`` groups.
+
+    A masked fingerprint holds the count and the high bit of each of these segments.
+    """
     groups = max(GROUPS, distance + 2)
     spans = [sum(3 << (2 * s) for s in range(32) if s * groups // 32 == g) for g in range(groups)]
     signed = lambda m: m - (1 << 64) if m >> 63 else m
@@ -89,7 +93,7 @@ def near_fingerprints(prints: DataFrame, distance: int = 4, crowded: int = 5000)
     masks = _cells(distance)
     numbered = F.array(*[F.struct(F.lit(i).alias("cell"), F.lit(m).alias("mask")) for i, m in enumerate(masks)])
     placed = keep(distinct, "fingerprints").withColumn("of", F.explode(numbered)).select(
-        "fingerprint", "counts", F.col("of.cell").alias("cell"), F.col("counts").bitwiseAND(F.col("of.mask")).alias("place")
+        "fingerprint", "counts", F.col("of.cell").alias("cell"), F.col("fingerprint").bitwiseAND(F.col("of.mask")).alias("place")
     )
     if distance % 2 == 0:
         full = keep(placed.groupBy("cell", "place").count().where(F.col("count") > crowded).drop("count"), "crowded")
@@ -105,9 +109,9 @@ def near_fingerprints(prints: DataFrame, distance: int = 4, crowded: int = 5000)
 def _pairs(placed: DataFrame, masks: list[int], distance: int, all_cells: bool = True) -> DataFrame:
     left = placed.select("cell", "place", F.col("fingerprint").alias("a"), F.col("counts").alias("a_counts"))
     right = placed.select("cell", "place", F.col("fingerprint").alias("b"), F.col("counts").alias("b_counts"))
-    apart = F.col("a_counts").bitwiseXOR(F.col("b_counts"))
-    near = (F.col("a") < F.col("b")) & (F.bit_count(apart) <= distance)
-    near &= F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
+    apart = F.col("a").bitwiseXOR(F.col("b"))
+    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a_counts").bitwiseXOR(F.col("b_counts"))) <= distance)
+    near &= F.bit_count(apart) <= distance
     if all_cells:  # a pair that shares several cells counts in the first
         first = F.lit(len(masks))
         for i in range(len(masks) - 1, -1, -1):
