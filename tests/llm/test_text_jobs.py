@@ -94,6 +94,15 @@ def test_near_fingerprints_connect_what_is_near(spark, crowded):
     assert {p: roots.get(p, p) for p in signed} == expected
 
 
+def test_copied_fingerprints_are_never_broadcast(spark, capsys):
+    prints = spark.createDataFrame([(0,), (1,), (3,)], "fingerprint long")
+    links = near_texts.near_fingerprints(prints, 4)
+    capsys.readouterr()
+    links.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_unrelated_fingerprints_hardly_meet(spark):
     prints = spark.range(200_000).select(F.xxhash64("id").alias("fingerprint"))
     masks = near_texts._cells(4)

@@ -117,7 +117,8 @@ def _pairs(placed: DataFrame, masks: list[int], distance: int, all_cells: bool =
         for i in range(len(masks) - 1, -1, -1):
             first = F.when(apart.bitwiseAND(F.lit(masks[i])) == 0, i).otherwise(first)
         near &= F.col("cell") == first
-    pairs = left.join(right, ["cell", "place"]).where(near).select("a", "b")
+    # each fingerprint stands here once for every cell, which size estimates miss: never broadcast
+    pairs = left.join(right.hint("merge"), ["cell", "place"]).where(near).select("a", "b")
     return pairs if all_cells else pairs.distinct()
 
 
