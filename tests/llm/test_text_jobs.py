@@ -94,11 +94,12 @@ def test_near_fingerprints_connect_what_is_near(spark, crowded):
     assert {p: roots.get(p, p) for p in signed} == expected
 
 
-def test_copied_fingerprints_are_never_broadcast(spark, capsys):
+@pytest.mark.parametrize("crowded", [5000, 1])
+def test_copied_fingerprints_are_never_broadcast(spark, capsys, crowded):
     prints = spark.createDataFrame([(0,), (1,), (3,)], "fingerprint long")
-    links = near_texts.near_fingerprints(prints, 4)
+    links = near_texts.near_fingerprints(prints, 4, crowded)
     capsys.readouterr()
-    links.explain()
+    (links if crowded > 1 else near_texts._through_midpoints(prints, 2)).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 

@@ -128,7 +128,7 @@ def _through_midpoints(members: DataFrame, radius: int) -> DataFrame:
     signed = F.array(*[F.lit(f - (1 << 64) if f >> 63 else f) for f in flips])
     around = members.withColumn("flip", F.explode(signed)).withColumn("middle", F.expr("fingerprint ^ flip"))
     smallest = around.groupBy("middle").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1")
-    linked = around.join(smallest, "middle").where("fingerprint != b")
+    linked = around.join(smallest.hint("merge"), "middle").where("fingerprint != b")
     return linked.select(F.col("fingerprint").alias("a"), "b").distinct()
 
 
