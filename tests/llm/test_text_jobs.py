@@ -290,6 +290,13 @@ def test_vectors_link_like_brute_force(spark):
     assert all(found[i]["kept"] and found[i]["n_links"] == 0 for i, _ in odd)
 
 
+def test_many_vectors_are_copied_to_few_blocks():
+    for count in (50_000, 600_000):
+        shards, blocks = vectors.split(count, 64)
+        assert shards + blocks <= 20 and shards * blocks >= 7
+    assert vectors.split(600_000, 4096)[1] == 74  # long vectors keep small blocks
+
+
 def test_rare_links_are_found_where_the_search_fails():
     import numpy as np
     import pandas as pd

@@ -1,6 +1,7 @@
 """Near-duplicate embeddings by cosine, found in a navigable graph for each shard.
 
-All vectors search every shard in blocks, so a task holds one shard and one block. Each
+All vectors search every shard in blocks, so a task holds one shard and one block. A shard is
+copied for each block and a block for each shard, so both are as large as a task can hold. Each
 search is audited on noisy copies of the shard's members and on some vectors of the block:
 it must find nearly all of the links that a comparison with the whole shard finds, or its
 beam widens. Every link is judged in double precision.
@@ -16,9 +17,12 @@ from .components import components
 from .graphs import Graph
 from .store import keep
 
-#: Vectors in a shard and in a block of queries, about.
+#: Vectors in a shard and in the smallest block of queries, about.
 SHARD = 65_536
 BLOCK = 8_192
+#: Blocks grow up to so many numbers once there are so many tasks.
+BLOCK_NUMBERS = 1 << 22
+TASKS = 64
 #: So many noisy copies and as many real vectors test a search, which must find this share of their links.
 AUDITED = 200
 RECALL = 0.99
@@ -103,6 +107,13 @@ def _join(roots, a, b) -> None:
             roots[:] = roots[roots]
 
 
+def split(count: int, length: int, shard: int = SHARD, block: int = BLOCK) -> tuple[int, int]:
+    """Numbers of shards and of blocks for ``count`` vectors of ``length`` numbers."""
+    shards = -(-count // shard)
+    largest = max(block, min(shard, BLOCK_NUMBERS // length))
+    return shards, max(-(-count // largest), min(-(-count // block), -(-TASKS // shards)))
+
+
 def link_vectors(vectors: DataFrame, least: float = 0.9, shard: int = SHARD, block: int = BLOCK) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row of ``vectors``.
 
@@ -120,7 +131,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, shard: int = SHARD, blo
     sizes = unit.groupBy(F.size("unit").alias("length")).count().collect()  # one row for each vector length
     results = []
     for length, count in sorted(map(tuple, sizes)):
-        shards, blocks = -(-count // shard), -(-count // block)
+        shards, blocks = split(count, length, shard, block)
         same = unit.where(F.size("unit") == length)
         order = F.xxhash64("vec_id")
         members = same.withColumn("shard", F.pmod(order, F.lit(shards)).cast("int")).withColumn("order", order)
