@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from vitrina.specs import TableSpec
 
 ZSTD_LEVEL = 1
+#: Files that a task writes at a time; rows of further partitions are sorted first.
+OPEN_FILES = 40
 STORED_IN = "vitrina.stored_in"  # property of a public view: the stored table it shows
 
 
@@ -71,6 +73,21 @@ def _buckets_clause(spec: TableSpec) -> str:
     return f" CLUSTERED BY ({cols}) SORTED BY ({cols}) INTO {spec.buckets} BUCKETS"
 
 
+@contextmanager
+def open_together(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write the files of up to ``OPEN_FILES`` partitions side by side."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    earlier = spark.conf.get(name, None)
+    spark.conf.set(name, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)
+
+
 class Warehouse:
     """A Spark database whose tables live under one root folder on shared storage."""
 
@@ -136,8 +153,7 @@ class Warehouse:
         aggs = [F.count(F.lit(1)).alias("rows")]
         if parts:
             aggs.append(F.collect_set(F.col(count_by or parts[-1]).cast("string")).alias("parts"))
-        # counted where the rows are written: a task that runs again counts once
-        observed = self.one_task_a_partition(df, parts, buckets).observe(observation, *aggs)
+        observed = df.observe(observation, *aggs)
         if count_by:
             observed = observed.drop(count_by)
         if sort_within:
@@ -146,15 +162,6 @@ class Warehouse:
         got = observation.get
         return WriteStats(int(got.get("rows", 0)), sorted(got.get("parts", []) or []), path)
 
-    @staticmethod
-    def one_task_a_partition(df: DataFrame, parts: list[str], buckets: int = 0) -> DataFrame:
-        """Bring the rows of a table partition together, so that it gets few files.
-
-        Adaptive execution splits large partitions over several tasks. Bucketed writes
-        are dealt out by their buckets instead.
-        """
-        return df.hint("rebalance", *parts) if parts and not buckets else df
-
     def write_files(
         self,
         df: DataFrame,
@@ -166,6 +173,8 @@ class Warehouse:
     ) -> None:
         """Write Parquet files into a new folder, optionally hash-bucketed.
 
+        Each task writes its rows where they are, with a file open for each partition it
+        meets: they are neither shuffled nor sorted, which would cost more than the write.
         A bucketed write first shuffles rows by the bucket columns into exactly
         ``buckets`` tasks (the same hash Spark uses for bucket ids), so every bucket of
         every partition is one file; later joins on those columns then read the table
@@ -180,7 +189,8 @@ class Warehouse:
         if parts:
             writer = writer.partitionBy(*parts)
         if not buckets:
-            writer.parquet(path)
+            with open_together(df.sparkSession):
+                writer.parquet(path)
             return
         holder = self.name(f"write_{uuid.uuid4().hex[:12]}")
         writer.format("parquet").option("path", path).bucketBy(buckets, *bucket_by).sortBy(*bucket_by).saveAsTable(
@@ -355,7 +365,7 @@ class Warehouse:
     def insert(self, spec: TableSpec, df: DataFrame) -> None:
         """Add rows to the partitions of a table as new files, all of them or none."""
         stored = self.name(self.stored(spec.name))
-        self.one_task_a_partition(df.select(*spec.names), [spec.partition_by]).write.insertInto(stored)
+        df.select(*spec.names).hint("rebalance", spec.partition_by).write.insertInto(stored)
         self.spark.sql(f"REFRESH TABLE {_q(self.name(spec.name))}")
 
     def location(self, table: str, partition: str = "") -> str:
