@@ -30,3 +30,10 @@ def test_loads_write_rows_where_they_were_read(spark, warehouse):
     load_sales_full(wh, log, _lines(spark))
     assert wh.table("sales").count() == 400 and _tasks_in_a_file(wh.table(wh.stored("sales"))) == 1
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0") == "0"
+
+
+def test_partitioned_tables_are_written_without_a_shuffle(spark, warehouse):
+    wh, _ = warehouse
+    spec = TableSpec("by_month", (*SALES.columns, Column("month", "string")), partition_by="month")
+    wh.replace(spec, _lines(spark).withColumn("month", F.date_format("date", "yyyyMM")))
+    assert sorted(wh.partitions("by_month")) == ["202101", "202102"] and _tasks_in_a_file(wh.table(wh.stored("by_month"))) == 1
