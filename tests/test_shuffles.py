@@ -37,3 +37,7 @@ def test_partitioned_tables_are_written_without_a_shuffle(spark, warehouse):
     spec = TableSpec("by_month", (*SALES.columns, Column("month", "string")), partition_by="month")
     wh.replace(spec, _lines(spark).withColumn("month", F.date_format("date", "yyyyMM")))
     assert sorted(wh.partitions("by_month")) == ["202101", "202102"] and _tasks_in_a_file(wh.table(wh.stored("by_month"))) == 1
+
+
+def test_tasks_grow_in_number_with_the_lines(spark):
+    assert deal_out(spark.range(10), 20_000_000, "id").rdd.getNumPartitions() == 40

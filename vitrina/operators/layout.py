@@ -181,3 +181,19 @@ def partition_profile(spark: SparkSession, spec: RangeSpec, table: DataFrame, pa
     return declared.join(F.broadcast(counts), "part_id", "left").select(
         "part_id", "range_start", "range_end", "is_default", F.coalesce("row_count", F.lit(0)).alias("row_count")
     )
+
+
+#: Lines that one task groups by receipt; copied to four months they still fit its memory.
+LINES_A_TASK = 500_000
+
+
+def deal_out(rows: DataFrame, lines: int, *columns: str) -> DataFrame:
+    """Bring rows with equal ``columns`` together, in tasks whose number grows with the ``lines``.
+
+    A grouping that hardly any row shares is done after this at once: combining rows before
+    the shuffle would only fill the memory of the tasks and spill to disk.
+    """
+    tasks = -(-lines // LINES_A_TASK)
+    if tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(*columns)
+    return rows.repartition(tasks, *columns)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.months import month_first_day, month_range, shift_months
 from vitrina.functions.numbers import code_as_int, percent_achieved
+from vitrina.operators.layout import deal_out
 
 # Bestseller text for rows whose region sold nothing ("absent").
 NO_BESTSELLER = "Отсутствует"
@@ -326,10 +327,9 @@ def sales_trailing_by_month(sales: DataFrame, first_month: str, last_month: str)
     first_after = F.when(F.dayofmonth(d) == 1, F.trunc(d, "month")).otherwise(F.add_months(F.trunc(d, "month"), 1))
     months = F.sequence(first_after, F.add_months(F.trunc(d, "month"), 3), F.expr("INTERVAL 1 MONTH"))
     spread = F.when(F.col("check_nm").isNull(), F.hash("date", "quantity")).otherwise(0).alias("spread")
+    lines = sales.where((d >= F.lit(shift_months(lo, -3))) & (d <= F.lit(hi))).select("date", *group, "quantity", "check_nm", spread)
     exploded = (
-        sales.where((d >= F.lit(shift_months(lo, -3))) & (d <= F.lit(hi)))
-        .select("date", *group, "quantity", "check_nm", spread)
-        .repartition(*group, "check_nm", "spread")
+        deal_out(lines, sales.count(), *group, "check_nm", "spread")
         .select(*group, "quantity", "check_nm", "spread", F.explode(months).alias("m"))
         .where((F.col("m") >= F.lit(lo)) & (F.col("m") <= F.lit(hi)))
     )
