@@ -41,3 +41,8 @@ def test_partitioned_tables_are_written_without_a_shuffle(spark, warehouse):
 
 def test_tasks_grow_in_number_with_the_lines(spark):
     assert deal_out(spark.range(10), 20_000_000, "id").rdd.getNumPartitions() == 40
+
+
+def test_keys_are_shuffled_once(spark, capsys):
+    duplicate_keys(_lines(spark), ["check_nm", "check_pos"]).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions.numbers import code_as_int
+from vitrina.operators.layout import deal_out
 from vitrina.specs import TableSpec
 
 
@@ -57,10 +58,10 @@ def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Key values carried by two or more rows, with ``copies`` and ``distinct_rows``.
 
     Rows with a NULL key part are left out (they break NOT NULL instead). Two
-    aggregations, both combined map-side: whole rows first, then keys.
+    aggregations after one shuffle by key: whole rows first, then keys.
     """
     cols = df.columns
-    keyed = df.where(_no_null(key))
+    keyed = deal_out(df.where(_no_null(key)), df.count(), *key)
     per_row = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_row.groupBy(*key)
