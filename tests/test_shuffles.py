@@ -46,3 +46,14 @@ def test_tasks_grow_in_number_with_the_lines(spark):
 def test_keys_are_shuffled_once(spark, capsys):
     duplicate_keys(_lines(spark), ["check_nm", "check_pos"]).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_baskets_are_shuffled_once_for_their_pairs(spark):
+    earlier = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = analysis.products_bought_together(_lines(spark), spark.createDataFrame([(0,), (1,), (2,)], "material int"))
+        found.collect()
+        assert re.search(r"ReusedExchange \[[^]]*check_nm", found._jdf.queryExecution().executedPlan().toString())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", earlier)

@@ -56,8 +56,9 @@ def products_bought_together(sales: DataFrame, product: DataFrame, top: int = 5)
     receipts = F.lit(baskets.agg(F.count_distinct("check_nm")).first()[0]).cast("decimal(38,0)")
     per_product = baskets.groupBy("product").agg(F.count("*").alias("n"))
 
-    other = baskets.select("check_nm", F.col("product").alias("companion"))
-    pairs = baskets.join(other, "check_nm").where("product < companion").groupBy("product", "companion").agg(F.count("*").alias("receipts"))
+    # both sides are the same rows, so that they are shuffled once
+    met = baskets.alias("a").join(baskets.alias("b"), "check_nm").where("a.product < b.product")
+    pairs = met.groupBy(F.col("a.product").alias("product"), F.col("b.product").alias("companion")).agg(F.count("*").alias("receipts"))
     both = pairs.unionByName(pairs.select(F.col("companion").alias("product"), F.col("product").alias("companion"), "receipts"))
     counted = both.join(per_product, "product").join(per_product.select(F.col("product").alias("companion"), F.col("n").alias("m")), "companion")
     shared, by_chance = F.col("receipts") * receipts, F.col("n").cast("decimal(19,0)") * F.col("m").cast("decimal(19,0)")
