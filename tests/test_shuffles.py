@@ -48,6 +48,12 @@ def test_keys_are_shuffled_once(spark, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
 
 
+def test_repeated_lines_are_combined_after_the_shuffle(spark, capsys):
+    checks.sales_duplicate_lines(_lines(spark)).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "HashAggregate" not in plan.split("Exchange hashpartitioning")[1]
+
+
 def test_baskets_are_shuffled_once_for_their_pairs(spark):
     earlier = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

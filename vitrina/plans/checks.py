@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.operators import quality
+from vitrina.operators.layout import deal_out
 from vitrina.sources.delimited import parse_records
 from vitrina.specs import CHANEL, PRICE, PRODUCT, REGION, SALES
 
@@ -42,7 +43,7 @@ def sales_orphan_lines(lines: DataFrame, product: DataFrame) -> DataFrame:
 def sales_duplicate_lines(lines: DataFrame) -> DataFrame:
     """Identical rows occurring more than once (NULLs equal), with their count."""
     return (
-        lines.select(*SALES.names)
+        deal_out(lines.select(*SALES.names), lines.count(), *SALES.names)
         .groupBy(*SALES.names)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
