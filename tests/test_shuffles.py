@@ -25,14 +25,16 @@ def _tasks_in_a_file(table):
     return table.groupBy(F.col("_metadata.file_path")).agg(F.count_distinct("quantity").alias("n")).agg(F.max("n")).first()[0]
 
 
-def test_loads_write_rows_where_they_were_read(spark, warehouse):
+def test_loads_write_rows_where_they_were_read(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("vitrina.warehouse.SMALL_TABLE", 0)
     wh, log = warehouse
     load_sales_full(wh, log, _lines(spark))
     assert wh.table("sales").count() == 400 and _tasks_in_a_file(wh.table(wh.stored("sales"))) == 1
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0") == "0"
 
 
-def test_partitioned_tables_are_written_without_a_shuffle(spark, warehouse):
+def test_partitioned_tables_are_written_without_a_shuffle(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("vitrina.warehouse.SMALL_TABLE", 0)
     wh, _ = warehouse
     spec = TableSpec("by_month", (*SALES.columns, Column("month", "string")), partition_by="month")
     wh.replace(spec, _lines(spark).withColumn("month", F.date_format("date", "yyyyMM")))

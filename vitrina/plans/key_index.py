@@ -100,7 +100,7 @@ def index_keys(wh: Warehouse, spec: TableSpec, key: list[str], written_once: boo
         bits = together.select("entry", "bitmap_no", F.explode("places").alias("places"))
         bits = bits.select("entry", "bitmap_no", F.explode(F.array(*_four_bits(F.col("places")))).alias("bit"))
         built = bits.groupBy("entry", "bitmap_no").agg(F.bitmap_construct_agg("bit").alias("bits"))
-        written = wh.write_version(index.name, built.select(*index.names), index.partition_by)
+        written = wh.write_version(index.name, built.select(*index.names), index.partition_by, lines=0)
         wh.add_partitions(index, {n: f"{written.path}/entry={n}" for n in names.values()}, wh.stored(index.name))
     wh.drop_partitions(index, [entry for mark, entry in entries.items() if mark not in marks.values()])
     return missing

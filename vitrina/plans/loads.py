@@ -100,7 +100,7 @@ def _write_classified(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> tuple[
     if part:
         aggs.append(F.collect_set(F.when(ok, F.col(part))).alias("parts"))
         aggs.append(F.collect_set(F.when(~ok, F.coalesce(F.col(part), F.lit(NO_PARTITION)))).alias("refused_parts"))
-    out = rows.withColumn("is_valid", ok).observe(obs, *aggs)
+    out = wh.gathered(rows.withColumn("is_valid", ok), ["is_valid", *([part] if part else [])], spec.buckets).observe(obs, *aggs)
     wh.write_files(out, path, ["is_valid", *([part] if part else [])], "zstd", spec.bucket_by, spec.buckets)
     return path, obs.get
 
@@ -284,7 +284,7 @@ def upsert(
     kept = table.where(F.col("part_id").isin(touched)).join(keys, key, "left_anti")
     new_rows = kept.select(*spec.names).unionByName(staged.select(*spec.names))
     stats = wh.write_version(
-        spec.name, new_rows, spec.partition_by, bucket_by=spec.bucket_by, buckets=spec.buckets
+        spec.name, new_rows, spec.partition_by, bucket_by=spec.bucket_by, buckets=spec.buckets, lines=table.count()
     )
     wh.swap_partitions(spec, stats.path, stats.partitions, touched)
     _keep_rejects(wh, spec, stage_path, got, name=name)

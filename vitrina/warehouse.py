@@ -32,6 +32,8 @@ from vitrina.specs import TableSpec
 ZSTD_LEVEL = 1
 #: Files that a task writes at a time; rows of further partitions are sorted first.
 OPEN_FILES = 40
+#: Tables of up to so many rows are shuffled by partition, so that each gets few files.
+SMALL_TABLE = 1_000_000
 STORED_IN = "vitrina.stored_in"  # property of a public view: the stored table it shows
 
 
@@ -141,11 +143,13 @@ class Warehouse:
         bucket_by: tuple[str, ...] = (),
         buckets: int = 0,
         count_by: str | None = None,
+        lines: int | None = None,
     ) -> WriteStats:
         """Write ``df`` once into a new version folder; count rows and partitions on the way.
 
         ``count_by`` names a column that identifies a partition (default: the last one of
-        ``partition_by``); it is not stored.
+        ``partition_by``); it is not stored. ``lines`` is about how many rows there are, if
+        counting them would take long.
         """
         path = path or self.new_path(table)
         parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
@@ -153,7 +157,7 @@ class Warehouse:
         aggs = [F.count(F.lit(1)).alias("rows")]
         if parts:
             aggs.append(F.collect_set(F.col(count_by or parts[-1]).cast("string")).alias("parts"))
-        observed = df.observe(observation, *aggs)
+        observed = self.gathered(df, parts, buckets, lines).observe(observation, *aggs)
         if count_by:
             observed = observed.drop(count_by)
         if sort_within:
@@ -162,6 +166,13 @@ class Warehouse:
         got = observation.get
         return WriteStats(int(got.get("rows", 0)), sorted(got.get("parts", []) or []), path)
 
+    @staticmethod
+    def gathered(df: DataFrame, parts: list[str], buckets: int = 0, lines: int | None = None) -> DataFrame:
+        """Bring the rows of each partition of a small table together; leave large tables as they are."""
+        if not parts or buckets or (df.count() if lines is None else lines) > SMALL_TABLE:
+            return df
+        return df.hint("rebalance", *parts)
+
     def write_files(
         self,
         df: DataFrame,
