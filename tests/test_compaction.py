@@ -12,7 +12,7 @@ from vitrina.specs import SALES, Column, TableSpec
 from vitrina.streaming import compaction
 from vitrina.streaming.ingest import start_ingest
 from vitrina.streaming.sources import stream_files
-from vitrina.warehouse import Warehouse
+from vitrina.warehouse import Warehouse, setting
 
 
 @pytest.fixture()
@@ -60,6 +60,15 @@ def test_packing_keeps_rows_and_leaves_few_files(spark, arrived, monkeypatch):
     assert {r.part_id: r.files_before for r in compaction.pack_arrivals(wh).collect()}["202105"] == 2
 
 
+def test_packing_shuffles_no_rows(arrived):
+    wh, _, _ = arrived
+    due = {("true", "202105"): 1, ("true", "202106"): 1, ("true", "def"): 2}
+    with setting(wh.spark, "spark.sql.unionOutputPartitioning", "false"):
+        rows = compaction.packed_rows(wh.table(wh.stored("sales")), due)
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.rdd.getNumPartitions() in (3, 4)  # a partition with few files may be read whole
+
+
 def test_only_unused_folders_are_listed_and_only_own_ones_removed(spark, warehouse):
     wh, _ = warehouse
     spec = TableSpec("small", (Column("id", "bigint"),))

@@ -13,6 +13,7 @@ starts of the stream. ``vitrina.cleanup`` removes what is superseded.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from vitrina.plans.loads import fact_partitions
 from vitrina.specs import SALES
 from vitrina.streaming.ingest import STORED, create_stored, show_arrivals
-from vitrina.warehouse import Warehouse, _lit, _q
+from vitrina.warehouse import Warehouse, _lit, _q, setting
 
 #: Bytes for each file of a packed partition; files are smaller than their parts were.
 FILE_BYTES = 192 * 1024 * 1024
@@ -61,17 +62,29 @@ def pack_arrivals(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame(rows, "part_id string, row_count bigint, files_before bigint, files_after bigint, bytes_after bigint")
 
 
+def packed_rows(stored: DataFrame, due: dict[tuple[str, str], int]) -> DataFrame:
+    """The rows of the partitions in ``due``, each read by as many tasks as it gets files.
+
+    A task reads whole parts of one partition, so no row is shuffled.
+    """
+    parts = [
+        stored.where((F.col("is_valid") == valid) & (F.col("part_id") == name)).drop("batch_id").coalesce(int(n))
+        for (valid, name), n in due.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _pack(wh: Warehouse, due: dict[tuple[str, str], int]) -> None:
     old = wh.stored(SALES.name)
-    part = F.concat_ws("/", "is_valid", "part_id")
-    files_of = F.create_map(*[F.lit(v) for (valid, name), n in due.items() for v in (f"{valid}/{name}", n)])
-    rows = wh.table(old).select("*", part.alias("part"), F.col("_metadata.file_path").alias("file")).where(files_of[F.col("part")].isNotNull())
-    dealt = rows.withColumn("file_no", F.pmod(F.xxhash64("file"), files_of[F.col("part")]))
     path = wh.new_path(STORED)
-    wh.write_files(dealt.repartition("part", "file_no").drop("part", "file", "file_no", "batch_id"), path, ["is_valid", "part_id"])
-
-    # the partitions are few beside their rows, and the catalog holds them all
-    known = arrival_files(wh).groupBy("is_valid", "part_id", "batch_id").agg(F.min("file").alias("file")).collect()
+    # Spark would otherwise let one task write the first file of every partition
+    with setting(wh.spark, "spark.sql.unionOutputPartitioning", "false"):
+        wh.write_files(packed_rows(wh.table(old), due), path, ["is_valid", "part_id"])
+
+    # The partitions are few beside their rows, and the catalog holds them all. The sum keeps
+    # the rows counted by file first; the least name alone would be sought by sorting them all.
+    named = [F.min("file").alias("file"), F.sum("n").alias("n")]
+    known = arrival_files(wh).groupBy("is_valid", "part_id", "batch_id").agg(*named).collect()
     folders, last = {}, {}
     for r in known:
         if (r.is_valid, r.part_id) in due:

@@ -21,7 +21,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -76,11 +76,10 @@ def _buckets_clause(spec: TableSpec) -> str:
 
 
 @contextmanager
-def open_together(spark: SparkSession) -> Iterator[None]:
-    """Let tasks write the files of up to ``OPEN_FILES`` partitions side by side."""
-    name = "spark.sql.maxConcurrentOutputFileWriters"
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session another value inside the block."""
     earlier = spark.conf.get(name, None)
-    spark.conf.set(name, str(OPEN_FILES))
+    spark.conf.set(name, value)
     try:
         yield
     finally:
@@ -90,6 +89,11 @@ def open_together(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, earlier)
 
 
+def open_together(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let tasks write the files of up to ``OPEN_FILES`` partitions side by side."""
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES))
+
+
 class Warehouse:
     """A Spark database whose tables live under one root folder on shared storage."""
 
