@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrina.operators.layout import deal_out
 from vitrina.operators.quality import duplicate_keys
 from vitrina.plans import analysis, checks
+from vitrina.plans.backfill import fingerprints
 from vitrina.plans.loads import load_sales_full
 from vitrina.specs import SALES, Column, TableSpec
 
@@ -41,6 +42,13 @@ def test_partitioned_tables_are_written_without_a_shuffle(spark, warehouse, monk
     assert sorted(wh.partitions("by_month")) == ["202101", "202102"] and _tasks_in_a_file(wh.table(wh.stored("by_month"))) == 1
 
 
+def test_fingerprints_add_up_whole_hashes(spark):
+    rows = _lines(spark)
+    values = [v for c in rows.columns for v in (F.col(c), F.col(c).isNull())]
+    hashes = rows.select(*[F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]).collect()
+    assert fingerprints(rows, F.lit("all")) == {"all": (400, f"400:{sum(r[0] for r in hashes)}:{sum(r[1] for r in hashes)}")}
+
+
 def test_tasks_grow_in_number_with_the_lines(spark):
     assert deal_out(spark.range(10), 20_000_000, "id").rdd.getNumPartitions() == 40
 

@@ -46,9 +46,18 @@ NOTHING = (0, "0")
 def fingerprints(rows: DataFrame, by: Column) -> dict[str, tuple[int, str]]:
     """Number of rows and fingerprint of each group; the groups are few, such as months."""
     values = [v for c in rows.columns for v in (F.col(c), F.col(c).isNull())]  # a hash skips NULLs
-    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38,0)")).alias(f"h{seed}") for seed in (1, 2)]
-    found = rows.groupBy(by.alias("_group")).agg(F.count("*").alias("n"), *sums).collect()
-    return {r["_group"]: (r.n, f"{r.n}:{r.h1}:{r.h2}") for r in found}
+    hashed = rows.select(by.alias("_group"), *[F.xxhash64(F.lit(seed), *values).alias(f"h{seed}") for seed in (1, 2)])
+    # sums of 22 bits at a time stay within a long, which is much faster to add up than a decimal
+    sums = [F.sum(_bits(F.col(f"h{seed}"), i)).alias(f"h{seed}_{i}") for seed in (1, 2) for i in range(3)]
+    found = hashed.groupBy("_group").agg(F.count("*").alias("n"), *sums).collect()
+    total = lambda r, seed: sum(r[f"h{seed}_{i}"] << (22 * i) for i in range(3))
+    return {r["_group"]: (r.n, f"{r.n}:{total(r, 1)}:{total(r, 2)}") for r in found}
+
+
+def _bits(number: Column, i: int) -> Column:
+    """Bits ``22 * i`` and up of a long; the last piece has its sign."""
+    piece = F.shiftright(number, 22 * i)
+    return piece if i == 2 else piece.bitwiseAND(F.lit((1 << 22) - 1))
 
 
 class StepBook:
