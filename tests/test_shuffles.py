@@ -9,7 +9,7 @@ from vitrina.operators.layout import deal_out
 from vitrina.operators.quality import duplicate_keys
 from vitrina.plans import analysis, checks
 from vitrina.plans.backfill import fingerprints
-from vitrina.plans.loads import load_sales_full
+from vitrina.plans.loads import load_sales_full, losing_partitions
 from vitrina.specs import SALES, Column, TableSpec
 
 
@@ -42,6 +42,16 @@ def test_partitioned_tables_are_written_without_a_shuffle(spark, warehouse, monk
     assert sorted(wh.partitions("by_month")) == ["202101", "202102"] and _tasks_in_a_file(wh.table(wh.stored("by_month"))) == 1
 
 
+def test_partitions_that_gain_rows_are_not_searched_for_keys(spark, warehouse):
+    wh, log = warehouse
+    load_sales_full(wh, log, _lines(spark))
+    keys = _lines(spark).select("check_nm", "check_pos").where("check_pos < 10").distinct()
+    found = losing_partitions(wh.table("sales"), keys, ["check_nm", "check_pos"], ["202101"])
+    assert [r.part_id for r in found.collect()] == ["202102"]
+    files = found.inputFiles()
+    assert files and not any("part_id=202101" in f for f in files)
+
+
 def test_fingerprints_add_up_whole_hashes(spark):
     rows = _lines(spark)
     values = [v for c in rows.columns for v in (F.col(c), F.col(c).isNull())]

@@ -246,14 +246,20 @@ def replace_months(
     return total
 
 
+def losing_partitions(table: DataFrame, keys: DataFrame, key: list[str], gaining: list[str]) -> DataFrame:
+    """Partitions with a row of ``keys``, besides those in ``gaining``, which are not read."""
+    others = table.where(~F.col("part_id").isin(gaining))
+    return others.join(keys, key, "left_semi").select("part_id").distinct()
+
+
 def upsert(
     wh: Warehouse, log: AuditLog | None, spec: TableSpec, batch: DataFrame, key: list[str], name: str | None = None
 ) -> int:
     """Delete table rows whose key is in the valid batch, then insert the batch.
 
     Only partitions that lose or gain rows are rewritten: the partitions gaining rows
-    are those of the valid batch rows, those losing rows come from a semi join of the
-    table's keys with the batch keys; both are short lists of partition names. Keys
+    are those of the valid batch rows, others that lose rows come from a semi join of
+    their keys with the batch keys; both are short lists of partition names. Keys
     compare as exact text; repeats of a key inside the batch are all inserted. If the table's
     keys are indexed (``vitrina.plans.key_index``), partitions that cannot hold a key of the
     batch are not read, and the index is brought up to date. A batch
@@ -274,13 +280,14 @@ def upsert(
         _keep_rejects(wh, spec, stage_path, got, name=name)
         return wh.table(spec.name).count()
     staged = staged.select(*base.names, F.col("part_id").cast("string"))
-    # The batch's keys meet the table twice: which months lose rows, and which rows stay.
+    # The batch's keys meet the other partitions, to see which lose rows, and then the rows to rewrite.
     keys = staged.select(*key).distinct()
     table = wh.table(spec.name)
     indexed = key_index.is_indexed(wh, spec, key)
+    gaining = list(got.get("parts") or [])
     within = table.where(F.col("part_id").isin(key_index.partitions_with_keys(wh, spec, key, keys))) if indexed else table
-    losing = [r[0] for r in within.join(keys, key, "left_semi").select("part_id").distinct().collect()]
-    touched = sorted(set(losing) | set(got.get("parts") or []))
+    losing = [r[0] for r in losing_partitions(within, keys, key, gaining).collect()]
+    touched = sorted({*losing, *gaining})
     kept = table.where(F.col("part_id").isin(touched)).join(keys, key, "left_anti")
     new_rows = kept.select(*spec.names).unionByName(staged.select(*spec.names))
     stats = wh.write_version(
