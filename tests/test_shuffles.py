@@ -9,8 +9,10 @@ from vitrina.operators.layout import deal_out
 from vitrina.operators.quality import duplicate_keys
 from vitrina.plans import analysis, checks
 from vitrina.plans.backfill import fingerprints
-from vitrina.plans.loads import load_sales_full, losing_partitions
+from vitrina.plans.key_index import index_keys
+from vitrina.plans.loads import SALES_TABLE, load_sales_full, losing_partitions
 from vitrina.specs import SALES, Column, TableSpec
+from vitrina.warehouse import Warehouse
 
 
 def _lines(spark):
@@ -52,6 +54,29 @@ def test_partitions_that_gain_rows_are_not_searched_for_keys(spark, warehouse):
     assert files and not any("part_id=202101" in f for f in files)
 
 
+def _written_plans(monkeypatch, run_first=False):
+    """Notes the plan of every partitioned write from now on, as run if ``run_first``."""
+    plans, write = [], Warehouse.write_files
+
+    def noted(wh, df, *args, **kwargs):
+        if run_first:
+            df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(wh, df, *args, **kwargs)
+
+    monkeypatch.setattr(Warehouse, "write_files", noted)
+    return plans
+
+
+def test_keys_are_indexed_with_one_shuffle_and_no_sort(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("vitrina.warehouse.SMALL_TABLE", 0)
+    wh, log = warehouse
+    load_sales_full(wh, log, _lines(spark))
+    plans = _written_plans(monkeypatch)
+    index_keys(wh, SALES_TABLE, ["check_nm", "check_pos"])
+    assert len(plans) == 1 and plans[0].count("Exchange") == 1 and "Sort" not in plans[0]
+
+
 def test_fingerprints_add_up_whole_hashes(spark):
     rows = _lines(spark)
     values = [v for c in rows.columns for v in (F.col(c), F.col(c).isNull())]

@@ -13,16 +13,21 @@ partition counts as holding every key until ``index_keys`` has run again.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.operators.layout import deal_out
 from vitrina.specs import Column as SpecColumn
 from vitrina.specs import TableSpec
 from vitrina.warehouse import Warehouse
 
 BITS = 32768  # what Spark's bitmap functions hold in one value
 KEYS_A_BITMAP = 256
+BITMAPS_TOGETHER = 11  # as a power of two: one task builds so many neighbours, for few files
 KEY_PROPERTY = "vitrina.indexed_key"
 
 
@@ -71,6 +76,24 @@ def _four_bits(places: Column) -> list[Column]:
     return [F.shiftright(places, 15 * i).bitwiseAND(F.lit(BITS - 1)) for i in range(4)]
 
 
+def _set_bits() -> Callable[[str], Column]:
+    """A function that makes the bitmap of a list of places, as ``bitmap_construct_agg`` would.
+
+    That aggregate would first have to sort four rows for each key.
+    """
+
+    def bitmap(places: np.ndarray) -> bytes:
+        marked = np.zeros(BITS, np.bool_)
+        for i in range(4):
+            marked[places >> 15 * i & BITS - 1] = True
+        return np.packbits(marked, bitorder="little").tobytes()
+
+    def bitmaps(places: pd.Series) -> pd.Series:
+        return places.map(bitmap)
+
+    return F.pandas_udf(bitmaps, "binary")
+
+
 def index_keys(wh: Warehouse, spec: TableSpec, key: list[str], written_once: bool = False) -> list[str]:
     """Bring the index of a partitioned table up to date; returns the partitions it read.
 
@@ -86,21 +109,22 @@ def index_keys(wh: Warehouse, spec: TableSpec, key: list[str], written_once: boo
         part = F.col(spec.partition_by).cast("string")
         rows = wh.table(spec.name).where(part.isin(missing))
         counts = {r[0]: r[1] for r in rows.groupBy(part).count().collect()}  # one for each partition
+        lines = sum(counts.values())
         # powers of two, so that few different numbers of bitmaps are in use
         sizes = {p: 1 << (counts.get(p, 0) // KEYS_A_BITMAP).bit_length() for p in missing}
         names = {p: f"{marks[p]}-{sizes[p]}" for p in missing}
         chosen, places = _places(key)
+        numbers = {p: i for i, p in enumerate(missing)}  # travel in place of the long names
         placed = rows.dropna(subset=key).select(
-            _by_name(names, part).alias("entry"), F.pmod(chosen, _by_name(sizes, part)).cast("bigint").alias("bitmap_no"), places.alias("places")
+            _by_name(numbers, part).alias("part_no"), F.pmod(chosen, _by_name(sizes, part)).cast("bigint").alias("bitmap_no"), places.alias("places")
         )
         # gives every partition an entry, also one without any key
-        marker = wh.spark.createDataFrame([(n, 0, 0) for n in names.values()], placed.schema)
-        # a key that many rows share travels once from each task
-        together = placed.unionByName(marker).groupBy("entry", "bitmap_no").agg(F.collect_set("places").alias("places"))
-        bits = together.select("entry", "bitmap_no", F.explode("places").alias("places"))
-        bits = bits.select("entry", "bitmap_no", F.explode(F.array(*_four_bits(F.col("places")))).alias("bit"))
-        built = bits.groupBy("entry", "bitmap_no").agg(F.bitmap_construct_agg("bit").alias("bits"))
-        written = wh.write_version(index.name, built.select(*index.names), index.partition_by, lines=0)
+        marker = wh.spark.createDataFrame([(i, 0, 0) for i in numbers.values()], placed.schema)
+        stretch = F.shiftright("bitmap_no", BITMAPS_TOGETHER).alias("stretch")
+        together = deal_out(placed.unionByName(marker).select("*", stretch), lines, "part_no", "stretch")
+        held = together.distinct().groupBy("part_no", "stretch", "bitmap_no").agg(F.collect_list("places").alias("places"))
+        built = held.select("bitmap_no", _set_bits()("places").alias("bits"), _by_name({numbers[p]: n for p, n in names.items()}, F.col("part_no")).alias("entry"))
+        written = wh.write_version(index.name, built.select(*index.names), index.partition_by, lines=lines)
         wh.add_partitions(index, {n: f"{written.path}/entry={n}" for n in names.values()}, wh.stored(index.name))
     wh.drop_partitions(index, [entry for mark, entry in entries.items() if mark not in marks.values()])
     return missing
