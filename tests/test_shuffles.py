@@ -10,9 +10,9 @@ from vitrina.operators.quality import duplicate_keys
 from vitrina.plans import analysis, checks
 from vitrina.plans.backfill import fingerprints
 from vitrina.plans.key_index import index_keys
-from vitrina.plans.loads import SALES_TABLE, load_sales_full, losing_partitions
+from vitrina.plans.loads import SALES_TABLE, load_sales_full, losing_partitions, upsert
 from vitrina.specs import SALES, Column, TableSpec
-from vitrina.warehouse import Warehouse
+from vitrina.warehouse import Warehouse, setting
 
 
 def _lines(spark):
@@ -77,6 +77,15 @@ def test_keys_are_indexed_with_one_shuffle_and_no_sort(spark, warehouse, monkeyp
     assert len(plans) == 1 and plans[0].count("Exchange") == 1 and "Sort" not in plans[0]
 
 
+def test_upserts_hash_many_keys_instead_of_sorting_the_table(spark, warehouse, monkeypatch):
+    wh, log = warehouse
+    load_sales_full(wh, log, _lines(spark))
+    plans = _written_plans(monkeypatch, run_first=True)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), setting(spark, "spark.sql.adaptive.autoBroadcastJoinThreshold", "-1"):
+        upsert(wh, log, SALES_TABLE, _lines(spark).where("check_pos < 10"), ["check_nm", "check_pos"])
+    assert "ShuffledHashJoin" in plans[-1].split("Initial Plan")[0] and wh.table("sales").count() == 400
+
+
 def test_fingerprints_add_up_whole_hashes(spark):
     rows = _lines(spark)
     values = [v for c in rows.columns for v in (F.col(c), F.col(c).isNull())]

@@ -27,7 +27,7 @@ from vitrina.plans import key_index
 from vitrina.plans.rejects import NO_PARTITION, Window, keep_rejects
 from vitrina.sources.delimited import parse_records, read_lines
 from vitrina.specs import PLAN, PRICE, SALES, Column, TableSpec
-from vitrina.warehouse import Warehouse, _lit
+from vitrina.warehouse import Warehouse, _lit, hashed_joins
 
 # Declared partitions of the fact tables: the months of 2021 and a default.
 FACT_YEAR_START = dt.date(2021, 1, 1)
@@ -281,18 +281,20 @@ def upsert(
         return wh.table(spec.name).count()
     staged = staged.select(*base.names, F.col("part_id").cast("string"))
     # The batch's keys meet the other partitions, to see which lose rows, and then the rows to rewrite.
-    keys = staged.select(*key).distinct()
+    keys = staged.select(*key)
     table = wh.table(spec.name)
     indexed = key_index.is_indexed(wh, spec, key)
     gaining = list(got.get("parts") or [])
     within = table.where(F.col("part_id").isin(key_index.partitions_with_keys(wh, spec, key, keys))) if indexed else table
-    losing = [r[0] for r in losing_partitions(within, keys, key, gaining).collect()]
+    with hashed_joins(wh.spark):
+        losing = [r[0] for r in losing_partitions(within, keys, key, gaining).collect()]
     touched = sorted({*losing, *gaining})
     kept = table.where(F.col("part_id").isin(touched)).join(keys, key, "left_anti")
     new_rows = kept.select(*spec.names).unionByName(staged.select(*spec.names))
-    stats = wh.write_version(
-        spec.name, new_rows, spec.partition_by, bucket_by=spec.bucket_by, buckets=spec.buckets, lines=table.count()
-    )
+    with hashed_joins(wh.spark):
+        stats = wh.write_version(
+            spec.name, new_rows, spec.partition_by, bucket_by=spec.bucket_by, buckets=spec.buckets, lines=table.count()
+        )
     wh.swap_partitions(spec, stats.path, stats.partitions, touched)
     _keep_rejects(wh, spec, stage_path, got, name=name)
     if indexed:

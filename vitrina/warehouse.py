@@ -94,6 +94,16 @@ def open_together(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES))
 
 
+def hashed_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let joins of a large table with a few keys hash the keys instead of sorting the table.
+
+    It holds for keys too many to broadcast, if each task gets few enough; the join has to
+    read them as they are, not grouped.
+    """
+    few = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", few)
+
+
 class Warehouse:
     """A Spark database whose tables live under one root folder on shared storage."""
 
