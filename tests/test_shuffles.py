@@ -86,6 +86,30 @@ def test_upserts_hash_many_keys_instead_of_sorting_the_table(spark, warehouse, m
     assert "ShuffledHashJoin" in plans[-1].split("Initial Plan")[0] and wh.table("sales").count() == 400
 
 
+def test_upserts_shuffle_only_rows_that_may_have_a_key_of_the_batch(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("vitrina.plans.loads.SMALL_TABLE", 0)
+    monkeypatch.setattr("vitrina.plans.key_filter.FEW_KEYS", 0)
+    wh, log = warehouse
+    lines = _lines(spark).unionByName(_lines(spark).where("check_pos < 30"))
+    load_sales_full(wh, log, lines)
+    batch = _lines(spark).where("check_pos < 10").withColumn("date", F.lit(dt.date(2021, 1, 7)))
+    frame = type(batch)
+    joined, join = [], frame.join
+
+    def noted(left, right, on=None, how=None):
+        if how == "left_anti":
+            joined.append(left.count())
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(frame, "join", noted)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), setting(spark, "spark.sql.adaptive.autoBroadcastJoinThreshold", "-1"):
+        upsert(wh, log, SALES_TABLE, batch, ["check_nm", "check_pos"])
+    assert joined == [20]
+    expected = lines.where("check_pos >= 10").unionByName(batch)
+    found = wh.table("sales").drop("part_id")
+    assert found.count() == 420 and found.exceptAll(expected).isEmpty()
+
+
 def test_fingerprints_add_up_whole_hashes(spark):
     rows = _lines(spark)
     values = [v for c in rows.columns for v in (F.col(c), F.col(c).isNull())]

@@ -76,22 +76,24 @@ def _four_bits(places: Column) -> list[Column]:
     return [F.shiftright(places, 15 * i).bitwiseAND(F.lit(BITS - 1)) for i in range(4)]
 
 
-def _set_bits() -> Callable[[str], Column]:
+def _set_bits(dtype: str = "binary") -> Callable[[str], Column]:
     """A function that makes the bitmap of a list of places, as ``bitmap_construct_agg`` would.
 
-    That aggregate would first have to sort four rows for each key.
+    That aggregate would first have to sort four rows for each key. With the ``dtype``
+    ``array<bigint>`` the same bits come as 64-bit words, in which single bits are found faster.
     """
 
-    def bitmap(places: np.ndarray) -> bytes:
+    def bitmap(places: np.ndarray) -> bytes | np.ndarray:
         marked = np.zeros(BITS, np.bool_)
         for i in range(4):
             marked[places >> 15 * i & BITS - 1] = True
-        return np.packbits(marked, bitorder="little").tobytes()
+        packed = np.packbits(marked, bitorder="little")
+        return packed.tobytes() if dtype == "binary" else packed.view("<i8")
 
     def bitmaps(places: pd.Series) -> pd.Series:
         return places.map(bitmap)
 
-    return F.pandas_udf(bitmaps, "binary")
+    return F.pandas_udf(bitmaps, dtype)
 
 
 def index_keys(wh: Warehouse, spec: TableSpec, key: list[str], written_once: bool = False) -> list[str]:

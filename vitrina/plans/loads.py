@@ -24,10 +24,11 @@ from vitrina.functions.months import month_first_day, months_between_keys, shift
 from vitrina.operators.layout import DEFAULT_PART, RangeSpec, route_by_list
 from vitrina.operators.quality import conform, fill_omitted, rule_reasons
 from vitrina.plans import key_index
+from vitrina.plans.key_filter import split_by_keys
 from vitrina.plans.rejects import NO_PARTITION, Window, keep_rejects
 from vitrina.sources.delimited import parse_records, read_lines
 from vitrina.specs import PLAN, PRICE, SALES, Column, TableSpec
-from vitrina.warehouse import Warehouse, _lit, hashed_joins
+from vitrina.warehouse import SMALL_TABLE, Warehouse, _lit, hashed_joins
 
 # Declared partitions of the fact tables: the months of 2021 and a default.
 FACT_YEAR_START = dt.date(2021, 1, 1)
@@ -286,14 +287,16 @@ def upsert(
     indexed = key_index.is_indexed(wh, spec, key)
     gaining = list(got.get("parts") or [])
     within = table.where(F.col("part_id").isin(key_index.partitions_with_keys(wh, spec, key, keys))) if indexed else table
-    with hashed_joins(wh.spark):
-        losing = [r[0] for r in losing_partitions(within, keys, key, gaining).collect()]
-    touched = sorted({*losing, *gaining})
-    kept = table.where(F.col("part_id").isin(touched)).join(keys, key, "left_anti")
-    new_rows = kept.select(*spec.names).unionByName(staged.select(*spec.names))
-    with hashed_joins(wh.spark):
+    lines = table.count()
+    # A small table is joined as it is; of a large one, only rows that may have one of the keys are.
+    with hashed_joins(wh.spark), split_by_keys(keys, key, int(got["valid"]) if lines > SMALL_TABLE else 0) as split:
+        losing = [r[0] for r in losing_partitions(split(within)[0], keys, key, gaining).collect()]
+        touched = sorted({*losing, *gaining})
+        possible, others = split(table.where(F.col("part_id").isin(touched)))
+        kept = possible.join(keys, key, "left_anti").select(*spec.names).unionByName(others.select(*spec.names))
+        new_rows = kept.unionByName(staged.select(*spec.names))
         stats = wh.write_version(
-            spec.name, new_rows, spec.partition_by, bucket_by=spec.bucket_by, buckets=spec.buckets, lines=table.count()
+            spec.name, new_rows, spec.partition_by, bucket_by=spec.bucket_by, buckets=spec.buckets, lines=lines
         )
     wh.swap_partitions(spec, stats.path, stats.partitions, touched)
     _keep_rejects(wh, spec, stage_path, got, name=name)
